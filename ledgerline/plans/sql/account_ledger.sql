@@ -1,45 +1,7 @@
--- Account ledger, computed the direct way: join every measure update to every matching
--- (link, keyed create) pair, then take the previous value per product over the joined rows.
-WITH links AS (
-    SELECT id AS accountId, "set".savings_account_id AS link_value, 'saving_account' AS account_type
-    FROM account_events WHERE op = 'u' AND "set".savings_account_id IS NOT NULL
-    UNION ALL
-    SELECT id, "set".card_id, 'credit_card'
-    FROM account_events WHERE op = 'u' AND "set".card_id IS NOT NULL
-),
-creates AS (
-    SELECT id AS bank_acc_id, data.savings_account_id AS key_value, 'saving_account' AS account_type
-    FROM savings_events WHERE op = 'c' AND data.savings_account_id IS NOT NULL
-    UNION ALL
-    SELECT id, data.card_id, 'credit_card'
-    FROM card_events WHERE op = 'c' AND data.card_id IS NOT NULL
-),
-owners AS (
-    SELECT l.accountId, c.bank_acc_id, c.account_type
-    FROM links l JOIN creates c
-      ON l.link_value = c.key_value AND l.account_type = c.account_type AND l.link_value <> ''
-),
-measure_updates AS (
-    SELECT id AS bank_acc_id, ts, "set".balance AS value, 'saving_account' AS account_type
-    FROM savings_events WHERE op = 'u' AND "set".balance IS NOT NULL
-    UNION ALL
-    SELECT id, ts, "set".credit_used, 'credit_card'
-    FROM card_events WHERE op = 'u' AND "set".credit_used IS NOT NULL
-),
-owned AS (
-    SELECT o.accountId, u.bank_acc_id, u.ts, u.value, u.account_type
-    FROM measure_updates u JOIN owners o
-      ON u.bank_acc_id = o.bank_acc_id AND u.account_type = o.account_type
-),
-deltas AS (
-    SELECT *, value - coalesce(lag(value) OVER (
-        PARTITION BY account_type, bank_acc_id ORDER BY ts, value, accountId), 0) AS delta
-    FROM owned
-)
-SELECT accountId,
-       bank_acc_id,
-       ts AS transaction_time,
-       strftime(make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS friendly_date,
-       CASE WHEN account_type = 'credit_card' THEN delta ELSE 0 END AS card_used_diff,
-       CASE WHEN account_type = 'saving_account' THEN delta ELSE 0 END AS balance_diff
-FROM deltas
+-- Account ledger: savings and card movements with their owner.
+WITH acc AS (SELECT * FROM account_events),
+     crd AS (SELECT * FROM card_events),
+     sav AS (SELECT * FROM savings_events),
+/*ledger_rows*/
+SELECT accountId, bank_acc_id, transaction_time, friendly_date, card_used_diff, balance_diff
+FROM ledger
