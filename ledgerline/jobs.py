@@ -309,3 +309,18 @@ def dedup_change_events(spark: SparkSession, tables_root: str) -> DataFrame:
         write_parquet(quality.deduplicated_log(log), root)
         frames.append(quality.dedup_report(name, read_parquet_output(spark, root)))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# --- time-bounded ownership ------------------------------------------------------------
+
+
+def ownership_intervals(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.ownership import ownership_intervals as intervals
+
+    return intervals(_logs(spark, tables_root))
+
+
+def time_bounded_ledger(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.ownership import time_bounded_ledger as bounded
+
+    return bounded(_logs(spark, tables_root))
