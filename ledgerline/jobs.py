@@ -324,3 +324,32 @@ def time_bounded_ledger(spark: SparkSession, tables_root: str) -> DataFrame:
     from ledgerline.plans.ownership import time_bounded_ledger as bounded
 
     return bounded(_logs(spark, tables_root))
+
+
+# --- incremental -----------------------------------------------------------------------
+
+# Arrival cuts of the incremental job unless given: the first of each month.
+DEFAULT_MERGE_CUTS = [
+    "2025-02-01 00:00:00",
+    "2025-03-01 00:00:00",
+    "2025-04-01 00:00:00",
+    "2025-05-01 00:00:00",
+]
+
+
+def ledger_incremental_merge(
+    spark: SparkSession, tables_root: str, cuts: list[str] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Apply the logs in arrival batches to a persisted ledger table and return the table.
+
+    With the same ``store_root``, a rerun resumes after the last committed batch; by default
+    each call starts a new store.
+    """
+    import uuid
+
+    from ledgerline.plans.incremental import merge_in_batches
+
+    root = store_root or work_dir(
+        spark, "ledger_incremental_merge", os.path.basename(tables_root.rstrip("/")), uuid.uuid4().hex
+    )
+    return merge_in_batches(spark, _logs(spark, tables_root), root, cuts or DEFAULT_MERGE_CUTS)

@@ -92,3 +92,25 @@ def compact(spark: SparkSession, root: str, group_cols: Sequence[str], schema) -
     """Write the current view as a snapshot run, so later reads skip the older runs."""
     current = read_current(spark, root, group_cols, schema)
     return write_groups(current, root, group_cols, snapshot=True)
+
+
+def commits_of(spark: SparkSession, root: str) -> DataFrame:
+    """The commit records of a grouped table (run_id, committed_at_ms, note)."""
+    return commits(spark, root)
+
+
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Every committed row of every run, superseded versions and tombstones included."""
+    from pyspark.sql import types as T
+
+    struct = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    full = T.StructType(
+        list(struct.fields)
+        + [T.StructField(TOMBSTONE, T.BooleanType()), T.StructField("run", T.StringType())]
+    )
+    base = f"{root.rstrip('/')}/runs"
+    data = spark.read.schema(full).option("basePath", base).parquet(base)
+    runs = commits(spark, root).select("run_id").distinct()
+    return data.join(F.broadcast(runs), data["run"] == runs["run_id"], "left_semi").where(
+        ~F.col(TOMBSTONE)
+    ).drop(TOMBSTONE, "run")
