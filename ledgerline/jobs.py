@@ -353,3 +353,32 @@ def ledger_incremental_merge(
         spark, "ledger_incremental_merge", os.path.basename(tables_root.rstrip("/")), uuid.uuid4().hex
     )
     return merge_in_batches(spark, _logs(spark, tables_root), root, cuts or DEFAULT_MERGE_CUTS)
+
+
+# --- daily partitions and models -------------------------------------------------------
+
+
+def ledger_daily_partitions(
+    spark: SparkSession, tables_root: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Store the ledger partitioned by UTC day (only the given days, if a range is given) and
+    return per-day totals read back from the table."""
+    from ledgerline.plans.daily import daily_summary, write_ledger_days
+
+    root = _out(spark, "ledger_daily_partitions", tables_root)
+    led = ledger.account_ledger(_logs(spark, tables_root))
+    table = write_ledger_days(led, root, first_day, last_day)
+    return daily_summary(table)
+
+
+def customer_spend_segments(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.analytics import spend_features, spend_segments
+
+    monthly = reports.monthly_account_summary(ledger.account_ledger(_logs(spark, tables_root)))
+    return spend_segments(spend_features(monthly))
+
+
+def unusual_transaction_flags(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.analytics import unusual_movements
+
+    return unusual_movements(ledger.account_ledger(_logs(spark, tables_root), with_type=True))

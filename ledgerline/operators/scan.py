@@ -96,28 +96,40 @@ def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
-    out: str = "running_total",
+    value: str | Sequence[str],
+    out: str | Sequence[str] = "running_total",
     bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one.
+
+    ``value`` and ``out`` may be lists, to sum several columns in one pass.
+    """
     keys, order = list(keys), list(order)
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     d = bucketize(df, keys, order[0], bucket_ms)
     w, upto, whole = _windows(keys, order)
-    d = (
-        d.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_run_in", F.sum(value).over(upto))
-        .withColumn("_tot", F.sum(value).over(whole))
-    )
+    d = d.withColumn("_rn", F.row_number().over(w))
+    for i, v in enumerate(values):
+        d = d.withColumn(f"_run_in{i}", F.sum(v).over(upto)).withColumn(
+            f"_tot{i}", F.sum(v).over(whole)
+        )
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = d.where(F.col("_rn") == 1).select(
-        *keys, BUCKET, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_carry")
-    )
-    return (
-        _carry_join(d, summary, keys)
-        .withColumn(out, F.col("_carry") + F.col("_run_in"))
-        .drop("_rn", "_run_in", "_tot", "_carry", BUCKET)
+        *keys,
+        BUCKET,
+        *[
+            F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_carry{i}")
+            for i in range(len(values))
+        ],
     )
+    joined = _carry_join(d, summary, keys)
+    for i, o in enumerate(outs):
+        joined = joined.withColumn(o, F.col(f"_carry{i}") + F.col(f"_run_in{i}"))
+    helpers = ["_rn", BUCKET] + [
+        f"{p}{i}" for i in range(len(values)) for p in ("_run_in", "_tot", "_carry")
+    ]
+    return joined.drop(*helpers)
 
 
 def running_max(

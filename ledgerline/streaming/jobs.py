@@ -17,10 +17,11 @@ from ledgerline.functions.time import HOUR_MS, utc_day
 from ledgerline.operators.changelog import applied_events, measure_updates
 from ledgerline.operators.series import measure_history
 from ledgerline.operators.state import _keyed
-from ledgerline.plans.incremental import LedgerStore, daily_flows_for
+from ledgerline.plans.incremental import LedgerStore, daily_flows_for, recompute
 from ledgerline.plans.state import CARD_STATE_FIELDS
-from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS
+from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, SAVINGS
 from ledgerline.sources import grouped_table
+from ledgerline.sources.sinks import commit_run, commits, new_run_id
 from ledgerline.streaming.sources import read_log_stream, split_logs, union_logs
 
 DAILY_GROUP = ["day"]
@@ -257,3 +258,110 @@ def start_card_spend_velocity(
 
 def card_spend_velocity_table(spark: SparkSession, state_root: str) -> DataFrame:
     return grouped_table.read_current(spark, f"{state_root}/windows", ["bank_acc_id"], VELOCITY_SCHEMA)
+
+
+# --- watermarked ledger ------------------------------------------------------------------
+
+EMITTED_SCHEMA = (
+    "accountId string, bank_acc_id string, transaction_time bigint, friendly_date string, "
+    "card_used_diff bigint, balance_diff bigint, account_type string, _emission string"
+)
+
+
+def start_watermarked_ledger(
+    spark: SparkSession,
+    feeds: dict[str, str],
+    state_root: str,
+    delay_ms: int = 7 * 86_400_000,
+    max_files_per_trigger: int | None = None,
+    trigger_available_now: bool = True,
+) -> StreamingQuery:
+    """A ledger that is final as soon as it is emitted, at the price of dropping late events.
+
+    The watermark is the greatest event time seen so far minus ``delay_ms``. An event whose
+    ts is below the watermark when it arrives is dropped (and counted in ``dropped/``).
+    After each micro-batch, the ledger rows with the previous watermark <= time < the new
+    watermark are emitted once, appended to ``emitted/``; no later event can change them.
+    Ownership is what is known when a row is emitted: a link arriving later only affects
+    rows not yet emitted.
+    """
+    store = LedgerStore(spark, f"{state_root}/store")
+    emitted = f"{state_root}/emitted"
+    dropped = f"{state_root}/dropped"
+    marks = f"{state_root}/watermarks"
+
+    def state():
+        """Finished batch ids, the current watermark and the greatest ts seen (or None)."""
+        done, w, seen = set(), None, None
+        for r in commits(spark, marks).select("note").collect():
+            batch_id, mark, top = r["note"].split(":")
+            done.add(batch_id)
+            if mark:
+                w = int(mark) if w is None else max(w, int(mark))
+            if top:
+                seen = int(top) if seen is None else max(seen, int(top))
+        return done, w, seen
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        done, w_prev, seen = state()
+        if str(batch_id) in done:
+            return
+        batch = batch.persist()
+        try:
+            on_time = batch if w_prev is None else batch.where(F.col("ts") >= F.lit(w_prev))
+            late = batch if w_prev is None else batch.where(F.col("ts") < F.lit(w_prev))
+            grouped_table.write_groups(
+                late.groupBy("log").agg(F.count(F.lit(1)).alias("dropped")).withColumn(
+                    "_batch", F.lit(str(batch_id))
+                ),
+                dropped,
+                ["_batch"],
+            )
+            store.store_events(split_logs(on_time), f"stream:{batch_id}")
+            top = on_time.agg(F.max("ts")).first()[0]
+            seen_now = max((x for x in (seen, top) if x is not None), default=None)
+            w_new = None if seen_now is None else seen_now - delay_ms
+            if w_new is not None and (w_prev is None or w_new > w_prev):
+                everything = store.events()
+                low = F.lit(w_prev if w_prev is not None else -(2**62))
+                window = (F.col("ts") >= low) & (F.col("ts") < F.lit(w_new))
+                affected = _products_with_updates(everything, window).checkpoint()
+                rows = recompute(everything, affected).where(
+                    (F.col("transaction_time") >= low) & (F.col("transaction_time") < F.lit(w_new))
+                )
+                grouped_table.write_groups(
+                    rows.withColumn("_emission", F.lit(str(batch_id))), emitted, ["_emission"]
+                )
+            marks_now = [m for m in (w_prev, w_new) if m is not None]
+            mark = "" if not marks_now else str(max(marks_now))
+            top_text = "" if seen_now is None else str(seen_now)
+            commit_run(spark, marks, new_run_id(), note=f"{batch_id}:{mark}:{top_text}")
+        finally:
+            batch.unpersist()
+
+    return _start(
+        _feeds(spark, feeds, max_files_per_trigger),
+        per_batch,
+        f"{state_root}/checkpoint",
+        trigger_available_now,
+        "watermarked_ledger",
+    )
+
+
+def _products_with_updates(everything, window) -> DataFrame:
+    frames = []
+    for spec in (CARD, SAVINGS):
+        frames.append(
+            measure_updates(everything.product(spec).where(window), spec)
+            .select("bank_acc_id")
+            .distinct()
+            .withColumn("account_type", F.lit(spec.label))
+        )
+    return frames[0].unionByName(frames[1]).select("account_type", "bank_acc_id")
+
+
+def watermarked_ledger_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """All rows emitted so far (final), with the ledger columns."""
+    return grouped_table.read_current(
+        spark, f"{state_root}/emitted", ["_emission"], EMITTED_SCHEMA
+    ).select(*LEDGER_COLUMNS)
