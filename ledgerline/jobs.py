@@ -382,3 +382,160 @@ def unusual_transaction_flags(spark: SparkSession, tables_root: str) -> DataFram
     from ledgerline.plans.analytics import unusual_movements
 
     return unusual_movements(ledger.account_ledger(_logs(spark, tables_root), with_type=True))
+
+
+# --- the ledger's steps one by one -------------------------------------------------------
+
+
+def filter_updates(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import update_events
+
+    return update_events(_logs(spark, tables_root))
+
+
+def filter_keyed_creates(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import keyed_create_events
+
+    return keyed_create_events(_logs(spark, tables_root))
+
+
+def filter_any_link(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import any_link_events
+
+    return any_link_events(_logs(spark, tables_root))
+
+
+def filter_product_links(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import product_link_events
+
+    return product_link_events(_logs(spark, tables_root))
+
+
+def filter_measure_updates(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import measure_update_events
+
+    return measure_update_events(_logs(spark, tables_root))
+
+
+def project_nested_fields(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import nested_fields
+
+    return nested_fields(_logs(spark, tables_root))
+
+
+def resolve_savings_links(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import resolved_links
+
+    return resolved_links(_logs(spark, tables_root), SAVINGS)
+
+
+def resolve_card_links(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import resolved_links
+
+    return resolved_links(_logs(spark, tables_root), CARD)
+
+
+def project_aliases(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Resolved links of both lines under the aliases accountId, id and ac_ts."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans.steps import resolved_links
+
+    logs = _logs(spark, tables_root)
+    return resolved_links(logs, SAVINGS).withColumn("account_type", F.lit(SAVINGS.label)).unionByName(
+        resolved_links(logs, CARD).withColumn("account_type", F.lit(CARD.label))
+    )
+
+
+def attribute_savings_updates(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import attributed_updates
+
+    return attributed_updates(_logs(spark, tables_root), SAVINGS)
+
+
+def attribute_card_updates(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import attributed_updates
+
+    return attributed_updates(_logs(spark, tables_root), CARD)
+
+
+def tag_account_type(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Attributed updates of both lines tagged saving_account or credit_card."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans.steps import attributed_updates
+
+    logs = _logs(spark, tables_root)
+    return attributed_updates(logs, SAVINGS).withColumn("account_type", F.lit(SAVINGS.label)).unionByName(
+        attributed_updates(logs, CARD).withColumn("account_type", F.lit(CARD.label))
+    )
+
+
+def previous_value(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import with_previous
+
+    return with_previous(_logs(spark, tables_root))
+
+
+def value_delta(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import with_delta
+
+    return with_delta(_logs(spark, tables_root))
+
+
+def epoch_ms_to_seconds(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import event_seconds
+
+    return event_seconds(_logs(spark, tables_root))
+
+
+def format_event_time(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import formatted_times
+
+    return formatted_times(_logs(spark, tables_root))
+
+
+def zero_fill_deltas(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import zero_filled
+
+    return zero_filled(_logs(spark, tables_root))
+
+
+def rename_output_columns(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import renamed_output
+
+    return renamed_output(_logs(spark, tables_root))
+
+
+def union_ledgers(spark: SparkSession, tables_root: str) -> DataFrame:
+    return ledger.account_ledger(_logs(spark, tables_root))
+
+
+def sort_product_history(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Both lines' measure updates, each product's history in time order."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans.steps import product_history_sorted
+
+    logs = _logs(spark, tables_root)
+    return product_history_sorted(logs, SAVINGS).withColumn("account_type", F.lit(SAVINGS.label)).unionByName(
+        product_history_sorted(logs, CARD).withColumn("account_type", F.lit(CARD.label))
+    )
+
+
+def sort_ledger(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import sorted_ledger
+
+    return sorted_ledger(_logs(spark, tables_root))
+
+
+def sink_single_file(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.steps import single_partition_ledger
+
+    return single_partition_ledger(_logs(spark, tables_root))
+
+
+def sink_csv_overwrite(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The ledger written as CSV part files in parallel (no single-file collapse), read back."""
+    led = ledger.account_ledger(_logs(spark, tables_root), with_type=True)
+    return ledger.export_ledger(led, _out(spark, "sink_csv_overwrite", tables_root), single_file=False)

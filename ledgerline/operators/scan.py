@@ -88,7 +88,7 @@ def previous_value(
         .withColumn(
             out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
         )
-        .drop("_rn", "_prev_in", "_last_in", "_carry", BUCKET)
+        .select(*[c for c in df.columns if c != BUCKET], out)
     )
 
 
@@ -126,10 +126,7 @@ def running_total(
     joined = _carry_join(d, summary, keys)
     for i, o in enumerate(outs):
         joined = joined.withColumn(o, F.col(f"_carry{i}") + F.col(f"_run_in{i}"))
-    helpers = ["_rn", BUCKET] + [
-        f"{p}{i}" for i in range(len(values)) for p in ("_run_in", "_tot", "_carry")
-    ]
-    return joined.drop(*helpers)
+    return joined.select(*[c for c in df.columns if c != BUCKET], *outs)
 
 
 def running_max(
@@ -163,7 +160,4 @@ def running_max(
     joined = _carry_join(d, summary, keys)
     for i, o in enumerate(outs):
         joined = joined.withColumn(o, F.greatest(F.col(f"_carry{i}"), F.col(f"_max_in{i}")))
-    helpers = ["_rn", BUCKET] + [
-        f"{p}{i}" for i in range(len(values)) for p in ("_max_in", "_top", "_carry")
-    ]
-    return joined.drop(*helpers)
+    return joined.select(*[c for c in df.columns if c != BUCKET], *outs)
