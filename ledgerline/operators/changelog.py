@@ -57,8 +57,14 @@ def link_events(accounts: DataFrame, key: str) -> DataFrame:
 
 
 def measure_updates(products: DataFrame, spec: ProductSpec) -> DataFrame:
-    """Updates that set the product's running total: (bank_acc_id, ts, value), repeats kept."""
-    return products.where(is_update() & F.col(f"set.{spec.measure}").isNotNull()).select(
+    """Updates that set the product's running total: (bank_acc_id, ts, value), repeats kept.
+
+    Record ids are never null; saying so here keeps the filters of every branch that reads
+    the updates the same, so Spark can share one scan and shuffle between them.
+    """
+    return products.where(
+        is_update() & F.col(f"set.{spec.measure}").isNotNull() & F.col("id").isNotNull()
+    ).select(
         F.col("id").alias("bank_acc_id"),
         F.col("ts"),
         F.col(f"set.{spec.measure}").alias("value"),

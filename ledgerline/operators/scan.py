@@ -58,7 +58,21 @@ def _windows(keys: Sequence[str], order: Sequence[str]):
 
 
 def _carry_join(d: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return d.join(summary, [*keys, BUCKET], "inner")
+    """Attach each row's bucket summary.
+
+    Every row's (key, bucket) has a summary row. The join is null-safe and outer, so the
+    optimizer infers no extra filters on either branch: both branches then stay identical up
+    to their shared (key, bucket) shuffle, and Spark reads that shuffle once for both.
+    """
+    cols = [*keys, BUCKET]
+    renamed = summary.select(
+        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)],
+        *[c for c in summary.columns if c not in cols],
+    )
+    cond = d[cols[0]].eqNullSafe(renamed["_s0"])
+    for i, c in enumerate(cols[1:], start=1):
+        cond = cond & d[c].eqNullSafe(renamed[f"_s{i}"])
+    return d.join(renamed, cond, "left").drop(*[f"_s{i}" for i in range(len(cols))])
 
 
 def previous_value(

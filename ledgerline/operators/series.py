@@ -1,10 +1,8 @@
 """Running totals turned into movements.
 
 ``credit_used`` and ``balance`` are running totals, so a transaction is the difference from
-the previous value of the same product. Repeated update rows are first collapsed into
-distinct points ``(bank_acc_id, ts, value)`` with a copy count (a map-side combine), the
-previous value is found with a skew-safe scan over those points, and copies are expanded
-again only at the end. Within one product the order is ts, then value.
+the previous value of the same product. The previous value is found with a skew-safe scan
+over the product's updates in (ts, value) order.
 """
 
 from __future__ import annotations
@@ -13,28 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import keyed_creates, measure_updates
-from ledgerline.operators.scan import BUCKET, DEFAULT_BUCKET_MS, bucketize, previous_value
+from ledgerline.operators.scan import DEFAULT_BUCKET_MS, bucketize, previous_value
 from ledgerline.schemas import ProductSpec
 
 
 def measure_points(
     products: DataFrame, spec: ProductSpec, bucket_ms: int = DEFAULT_BUCKET_MS
 ) -> DataFrame:
-    """Distinct measure updates per product: (bank_acc_id, ts, value, copies) plus the scan bucket.
+    """Measure updates per product, partitioned by (product, time bucket) for the scan.
 
-    The updates are shuffled once by (product, time bucket); the de-duplication and the scan
-    that follows both run on that partitioning.
+    Repeated update rows stay as they are: in (ts, value) order a repeat directly follows its
+    twin, so its previous value is its own value and its change is 0, exactly as if it were
+    counted separately. The updates are shuffled once, by (product, bucket).
     """
-    updates = bucketize(measure_updates(products, spec), ["bank_acc_id"], "ts", bucket_ms)
-    return updates.groupBy("bank_acc_id", BUCKET, "ts", "value").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    return bucketize(measure_updates(products, spec), ["bank_acc_id"], "ts", bucket_ms)
 
 
 def points_with_previous(
     products: DataFrame, spec: ProductSpec, bucket_ms: int = DEFAULT_BUCKET_MS
 ) -> DataFrame:
-    """Measure points with ``previous``: the value of the product's previous distinct point."""
+    """Measure updates with ``previous``: the value of the product's previous update in
+    (ts, value) order (null for the first)."""
     return previous_value(
         measure_points(products, spec, bucket_ms),
         keys=["bank_acc_id"],
@@ -58,15 +55,14 @@ def measure_history(
     Columns: account_type, bank_acc_id, transaction_time, value, previous_value, delta.
     Repeated rows are kept; the second copy of a repeated value has a change of 0.
     """
-    pts = expand_copies(points_with_previous(products, spec, bucket_ms), "copies")
-    prev = F.when(F.col("copy") == 1, F.col("previous")).otherwise(F.col("value"))
+    pts = points_with_previous(products, spec, bucket_ms)
     return pts.select(
         F.lit(spec.label).alias("account_type"),
         "bank_acc_id",
         F.col("ts").alias("transaction_time"),
         "value",
-        prev.alias("previous_value"),
-        (F.col("value") - F.coalesce(prev, F.lit(0))).alias("delta"),
+        F.col("previous").alias("previous_value"),
+        (F.col("value") - F.coalesce(F.col("previous"), F.lit(0))).alias("delta"),
     )
 
 

@@ -3,13 +3,14 @@ each with the owning account, on one timeline.
 
 For each product line (savings, cards):
 
-1. measure updates are collapsed to distinct points and their previous value is found with a
-   skew-safe scan per product (``operators.series``);
-2. owners come from account link events matched to keyed creates (``operators.links``);
-3. points join their owners and are expanded back to one row per (update row x link x create)
-   match, so repeats are kept exactly as they occur. Within one product the rows are ordered
-   by ts, value and owner id, so when an update is repeated only the first copy (least owner
-   id) carries the change and the other copies carry 0.
+1. the previous value of every measure update is found with a skew-safe scan per product
+   (``operators.series``);
+2. owners come from account link events matched to keyed creates (``operators.links``), one
+   row per (account, product) with its number of (link, create) matches;
+3. updates join their owners and are expanded to one row per (update x link x create) match,
+   so repeats are kept exactly as they occur. Within one product the rows are ordered by ts,
+   value and owner id, so when an update is repeated only the first copy (least owner id)
+   carries the change and the other copies carry 0.
 
 The first movement of a product is measured from 0, not from the opening value in its create,
 unless ``from_opening`` is set. The per-product deltas therefore add up to the last value.
@@ -47,12 +48,7 @@ def product_movements(
     if from_opening:
         owners = owners.join(opening_values(products, spec), "bank_acc_id", "left")
         start = F.coalesce(F.col("opening"), start)
-    rows = expand_copies(
-        points.join(owners, "bank_acc_id", "inner").withColumn(
-            "_n", F.col("copies") * F.col("matches")
-        ),
-        "_n",
-    )
+    rows = expand_copies(points.join(owners, "bank_acc_id", "inner"), "matches")
     change = F.col("value") - F.coalesce(F.col("previous"), start)
     delta = F.when(F.col("is_first") & (F.col("copy") == 1), change).otherwise(F.lit(0).cast("long"))
     return rows.select(

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import friendly_date
-from ledgerline.operators.changelog import keyed_creates, link_events
+from ledgerline.operators.changelog import keyed_creates, link_events, measure_updates
 from ledgerline.operators.scan import previous_value
-from ledgerline.operators.series import points_with_previous
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, PRODUCTS, SAVINGS, ProductSpec
 from ledgerline.sources.tables import Logs
 
@@ -57,9 +56,10 @@ def time_bounded_ledger(logs: Logs, zone: str = "UTC") -> DataFrame:
     zero = F.lit(0).cast("long")
     for spec in PRODUCTS:
         products = logs.product(spec)
-        points = points_with_previous(products, spec).withColumn(
-            "delta", F.col("value") - F.coalesce(F.col("previous"), zero)
-        )
+        distinct_updates = measure_updates(products, spec).distinct()
+        points = previous_value(
+            distinct_updates, ["bank_acc_id"], ["ts", "value"], "value", "previous"
+        ).withColumn("delta", F.col("value") - F.coalesce(F.col("previous"), zero))
         iv = product_intervals(logs.accounts, products, spec).withColumnRenamed(
             "bank_acc_id", "_pid"
         )
