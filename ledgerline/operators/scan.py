@@ -37,17 +37,83 @@ def bucket_of(time_col: str, bucket_ms: int) -> Column:
     return F.expr(f"`{time_col}` div {int(bucket_ms)}")
 
 
+# A key with more rows than this is hot: its rows are spread over time buckets.
+DEFAULT_HOT_ROWS = 1_000_000
+# The single bucket of a key that is not hot.
+WHOLE_KEY = -(2**62)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with more than ``threshold`` rows (a partial aggregation, combined map-side).
+
+    There are at most (rows / threshold) of them, which bounds the broadcast in ``bucketize``.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > threshold
+    ).select(*keys)
+
+
 def bucketize(
-    df: DataFrame, keys: Sequence[str], time_col: str, bucket_ms: int = DEFAULT_BUCKET_MS
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add the bucket column and hash-partition by (keys, bucket), unless already done.
 
-    Aggregations grouped by ``keys + [BUCKET, ...]`` and the scans below then run on this
-    partitioning without another shuffle.
+    Without ``hot``, every key's timeline is cut into buckets. With ``hot`` (a frame of hot
+    keys, see ``hot_keys``), only hot keys are cut; every other key keeps one bucket, so its
+    scan is a plain window and its summary is one row. Rows with a null key or bucket are
+    left out (keys of the change logs are never null). Aggregations grouped by
+    ``keys + [BUCKET, ...]``, the scans below, and joins on ``keys + [BUCKET]`` then run on
+    this partitioning without another shuffle of the rows.
     """
     if BUCKET in df.columns:
         return df
-    return df.withColumn(BUCKET, bucket_of(time_col, bucket_ms)).repartition(*keys, BUCKET)
+    cols = df.columns
+    bucket = bucket_of(time_col, bucket_ms)
+    if hot is not None:
+        flags = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+        df = df.join(flags, list(keys), "left")
+        bucket = F.when(F.col("_hot"), bucket).otherwise(F.lit(WHOLE_KEY))
+    not_null = F.col(BUCKET).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return (
+        df.withColumn(BUCKET, bucket)
+        .where(not_null)
+        .select(*cols, BUCKET)
+        .repartition(*keys, BUCKET)
+    )
+
+
+def spread_over_buckets(
+    small: DataFrame,
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    bucket_ms: int,
+    hot: DataFrame,
+) -> DataFrame:
+    """``small`` (a few rows per key) with the bucket column of ``bucketize(df, ..., hot)``.
+
+    A key that is not hot has one bucket, so its rows get that bucket once; a hot key's rows
+    are repeated for each of its buckets, which are found from the hot keys' rows only (a
+    semi-join and a partial aggregation). ``df`` joined to the result on (keys, bucket)
+    then needs no shuffle of ``df``: this is the salting of hot keys with the small side
+    replicated.
+    """
+    flags = F.broadcast(hot.select(*keys).distinct())
+    cold = small.join(flags, list(keys), "left_anti").withColumn(BUCKET, F.lit(WHOLE_KEY))
+    hot_buckets = (
+        df.join(flags, list(keys), "left_semi")
+        .select(*keys, bucket_of(time_col, bucket_ms).alias(BUCKET))
+        .where(F.col(BUCKET).isNotNull())
+        .distinct()
+    )
+    warm = small.join(hot_buckets, list(keys), "inner")
+    return cold.unionByName(warm)
 
 
 def _windows(keys: Sequence[str], order: Sequence[str]):
@@ -58,21 +124,13 @@ def _windows(keys: Sequence[str], order: Sequence[str]):
 
 
 def _carry_join(d: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each row's bucket summary.
+    """Attach each row's bucket summary (every row's (key, bucket) has one).
 
-    Every row's (key, bucket) has a summary row. The join is null-safe and outer, so the
-    optimizer infers no extra filters on either branch: both branches then stay identical up
-    to their shared (key, bucket) shuffle, and Spark reads that shuffle once for both.
+    ``d`` is already hash-partitioned by (key, bucket), so only the small summary moves. Both
+    branches read the same (key, bucket) shuffle, and Spark reuses it instead of shuffling
+    twice.
     """
-    cols = [*keys, BUCKET]
-    renamed = summary.select(
-        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)],
-        *[c for c in summary.columns if c not in cols],
-    )
-    cond = d[cols[0]].eqNullSafe(renamed["_s0"])
-    for i, c in enumerate(cols[1:], start=1):
-        cond = cond & d[c].eqNullSafe(renamed[f"_s{i}"])
-    return d.join(renamed, cond, "left").drop(*[f"_s{i}" for i in range(len(cols))])
+    return d.join(summary, [*keys, BUCKET], "left")
 
 
 def previous_value(
@@ -82,8 +140,13 @@ def previous_value(
     value: str,
     out: str = "previous",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
-    """Add ``out`` = ``value`` of the previous row of the same key in ``order``; null on the first."""
+    """Add ``out`` = ``value`` of the previous row of the same key in ``order``; null on the first.
+
+    ``keep_bucket`` keeps the bucket column, so that a following join on (key, bucket) can use
+    the existing partitioning.
+    """
     keys, order = list(keys), list(order)
     d = bucketize(df, keys, order[0], bucket_ms)
     w, _, whole = _windows(keys, order)
@@ -102,7 +165,7 @@ def previous_value(
         .withColumn(
             out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
         )
-        .select(*[c for c in df.columns if c != BUCKET], out)
+        .select(*[c for c in df.columns if c != BUCKET], out, *([BUCKET] if keep_bucket else []))
     )
 
 

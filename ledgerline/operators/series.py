@@ -11,34 +11,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import keyed_creates, measure_updates
-from ledgerline.operators.scan import DEFAULT_BUCKET_MS, bucketize, previous_value
+from ledgerline.operators.scan import (
+    DEFAULT_BUCKET_MS,
+    DEFAULT_HOT_ROWS,
+    bucketize,
+    hot_keys,
+    previous_value,
+)
 from ledgerline.schemas import ProductSpec
 
 
 def measure_points(
-    products: DataFrame, spec: ProductSpec, bucket_ms: int = DEFAULT_BUCKET_MS
+    products: DataFrame,
+    spec: ProductSpec,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Measure updates per product, partitioned by (product, time bucket) for the scan.
 
-    Repeated update rows stay as they are: in (ts, value) order a repeat directly follows its
-    twin, so its previous value is its own value and its change is 0, exactly as if it were
-    counted separately. The updates are shuffled once, by (product, bucket).
+    Only products with more than ``hot_rows`` updates are cut into time buckets (found with a
+    cheap count over the scanned column); the others keep one bucket. Repeated update rows stay
+    as they are: in (ts, value) order a repeat directly follows its twin, so its previous
+    value is its own value and its change is 0. The updates are shuffled once.
     """
-    return bucketize(measure_updates(products, spec), ["bank_acc_id"], "ts", bucket_ms)
+    updates = measure_updates(products, spec)
+    return bucketize(updates, ["bank_acc_id"], "ts", bucket_ms, hot_products(products, spec, hot_rows))
+
+
+def hot_products(products: DataFrame, spec: ProductSpec, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Products with more than ``hot_rows`` measure updates."""
+    return hot_keys(measure_updates(products, spec), ["bank_acc_id"], hot_rows)
 
 
 def points_with_previous(
-    products: DataFrame, spec: ProductSpec, bucket_ms: int = DEFAULT_BUCKET_MS
+    products: DataFrame,
+    spec: ProductSpec,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Measure updates with ``previous``: the value of the product's previous update in
     (ts, value) order (null for the first)."""
     return previous_value(
-        measure_points(products, spec, bucket_ms),
+        measure_points(products, spec, bucket_ms, hot_rows),
         keys=["bank_acc_id"],
         order=["ts", "value"],
         value="value",
         out="previous",
         bucket_ms=bucket_ms,
+        keep_bucket=keep_bucket,
     )
 
 
@@ -48,14 +69,17 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "copy") -> Dat
 
 
 def measure_history(
-    products: DataFrame, spec: ProductSpec, bucket_ms: int = DEFAULT_BUCKET_MS
+    products: DataFrame,
+    spec: ProductSpec,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Every measure update of every product, owned or not, with previous value and change.
 
     Columns: account_type, bank_acc_id, transaction_time, value, previous_value, delta.
     Repeated rows are kept; the second copy of a repeated value has a change of 0.
     """
-    pts = points_with_previous(products, spec, bucket_ms)
+    pts = points_with_previous(products, spec, bucket_ms, hot_rows)
     return pts.select(
         F.lit(spec.label).alias("account_type"),
         "bank_acc_id",

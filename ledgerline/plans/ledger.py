@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import friendly_date
 from ledgerline.operators.links import owner_multipliers, product_owners
-from ledgerline.operators.scan import DEFAULT_BUCKET_MS
-from ledgerline.operators.series import expand_copies, opening_values, points_with_previous
+from ledgerline.operators.changelog import measure_updates
+from ledgerline.operators.scan import BUCKET, DEFAULT_BUCKET_MS, DEFAULT_HOT_ROWS, spread_over_buckets
+from ledgerline.operators.series import (
+    expand_copies,
+    hot_products,
+    opening_values,
+    points_with_previous,
+)
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, PRODUCTS, SAVINGS, ProductSpec
 from ledgerline.sources.tables import Logs
 
@@ -37,18 +43,32 @@ def product_movements(
     spec: ProductSpec,
     from_opening: bool = False,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Owned movements of one product line.
 
     Columns: accountId, bank_acc_id, transaction_time, value, delta, account_type.
+
+    The updates are shuffled once, by (product, bucket), where only hot products have more
+    than one bucket. The small owner table is repeated for each bucket of its product and
+    joined on (product, bucket), so the updates join their owners where they already are
+    and only the owner table moves.
     """
     owners = owner_multipliers(product_owners(accounts, products, spec))
-    points = points_with_previous(products, spec, bucket_ms)
+    points = points_with_previous(products, spec, bucket_ms, hot_rows, keep_bucket=True)
     start = F.lit(0).cast("long")
     if from_opening:
         owners = owners.join(opening_values(products, spec), "bank_acc_id", "left")
         start = F.coalesce(F.col("opening"), start)
-    rows = expand_copies(points.join(owners, "bank_acc_id", "inner"), "matches")
+    owners_by_bucket = spread_over_buckets(
+        owners,
+        measure_updates(products, spec),
+        ["bank_acc_id"],
+        "ts",
+        bucket_ms,
+        hot_products(products, spec, hot_rows),
+    )
+    rows = expand_copies(points.join(owners_by_bucket, ["bank_acc_id", BUCKET], "inner"), "matches")
     change = F.col("value") - F.coalesce(F.col("previous"), start)
     delta = F.when(F.col("is_first") & (F.col("copy") == 1), change).otherwise(F.lit(0).cast("long"))
     return rows.select(
@@ -80,15 +100,19 @@ def account_ledger(
     from_opening: bool = False,
     with_type: bool = False,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """One ledger of both product lines with the columns of ``schemas.LEDGER_COLUMNS``.
 
     ``zone`` is the IANA zone of ``friendly_date``; ``from_opening`` measures each product's
     first change from the opening value of its create; ``with_type`` keeps ``account_type``.
+    Products with more than ``hot_rows`` updates are spread over ``bucket_ms`` time buckets.
     """
     parts = [
         _as_ledger(
-            product_movements(logs.accounts, logs.product(spec), spec, from_opening, bucket_ms),
+            product_movements(
+                logs.accounts, logs.product(spec), spec, from_opening, bucket_ms, hot_rows
+            ),
             spec,
             zone,
         )

@@ -71,3 +71,16 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     plan = account_ledger(logs)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(op), EqualTo(op,u)" in plan
     assert "ReadSchema: struct<id:string,op:string,ts:bigint,set:struct<balance:bigint>>" in plan
+
+
+def test_hot_product_path_matches_reference_sql(spark, data_dir):
+    """With a low threshold many products are hot and spread over time buckets; the ledger
+    must not change."""
+    from ledgerline.plans.sql import reference_sql
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    expected = duckdb_rows(reference_sql()["account_ledger"], root)
+    logs = read_logs(spark, root)
+    assert spark_rows(account_ledger(logs, hot_rows=20, bucket_ms=3_600_000)) == expected
+    assert spark_rows(account_ledger(logs, hot_rows=5, bucket_ms=60_000)) == expected
