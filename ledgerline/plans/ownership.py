@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import friendly_date
 from ledgerline.operators.changelog import keyed_creates, link_events, measure_updates
-from ledgerline.operators.scan import previous_value
+from ledgerline.operators.scan import (
+    BUCKET,
+    DEFAULT_BUCKET_MS,
+    DEFAULT_HOT_ROWS,
+    bucketize,
+    previous_value,
+    spread_over_buckets,
+)
+from ledgerline.operators.series import hot_products
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, PRODUCTS, SAVINGS, ProductSpec
 from ledgerline.sources.tables import Logs
 
@@ -50,21 +58,36 @@ def ownership_intervals(logs: Logs) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def time_bounded_ledger(logs: Logs, zone: str = "UTC") -> DataFrame:
-    """Each distinct measure change credited to every account owning the product at its ts."""
+def time_bounded_ledger(
+    logs: Logs, zone: str = "UTC", hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Each distinct measure change credited to every account owning the product at its ts.
+
+    Products with more than ``hot_rows`` updates are spread over time buckets.
+    """
     frames = []
     zero = F.lit(0).cast("long")
     for spec in PRODUCTS:
         products = logs.product(spec)
-        distinct_updates = measure_updates(products, spec).distinct()
+        updates = measure_updates(products, spec)
+        hot = hot_products(products, spec, hot_rows)
+        distinct_updates = bucketize(updates, ["bank_acc_id"], "ts", DEFAULT_BUCKET_MS, hot).distinct()
         points = previous_value(
-            distinct_updates, ["bank_acc_id"], ["ts", "value"], "value", "previous"
+            distinct_updates, ["bank_acc_id"], ["ts", "value"], "value", "previous", keep_bucket=True
         ).withColumn("delta", F.col("value") - F.coalesce(F.col("previous"), zero))
-        iv = product_intervals(logs.accounts, products, spec).withColumnRenamed(
-            "bank_acc_id", "_pid"
-        )
+        # Intervals are few per product; a hot product's are repeated over its buckets so the
+        # updates meet them without being shuffled again.
+        iv = spread_over_buckets(
+            product_intervals(logs.accounts, products, spec),
+            updates,
+            ["bank_acc_id"],
+            "ts",
+            DEFAULT_BUCKET_MS,
+            hot,
+        ).withColumnRenamed("bank_acc_id", "_pid").withColumnRenamed(BUCKET, "_pb")
         cond = (
             (points["bank_acc_id"] == iv["_pid"])
+            & (points[BUCKET] == iv["_pb"])
             & (iv["start_ts"] <= points["ts"])
             & (iv["end_ts"].isNull() | (points["ts"] < iv["end_ts"]))
         )

@@ -84,3 +84,13 @@ def test_hot_product_path_matches_reference_sql(spark, data_dir):
     logs = read_logs(spark, root)
     assert spark_rows(account_ledger(logs, hot_rows=20, bucket_ms=3_600_000)) == expected
     assert spark_rows(account_ledger(logs, hot_rows=5, bucket_ms=60_000)) == expected
+
+
+def test_hot_product_path_of_time_bounded_ledger(spark, data_dir):
+    from ledgerline.plans.ownership import time_bounded_ledger
+    from ledgerline.plans.sql import reference_sql
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    expected = duckdb_rows(reference_sql()["time_bounded_ledger"], root)
+    assert spark_rows(time_bounded_ledger(read_logs(spark, root), hot_rows=5)) == expected
