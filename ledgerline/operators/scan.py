@@ -169,6 +169,37 @@ def previous_value(
     )
 
 
+def next_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str = "next",
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    keep_bucket: bool = False,
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row of the same key in ``order``; null on the last."""
+    keys, order = list(keys), list(order)
+    d = bucketize(df, keys, order[0], bucket_ms)
+    w, _, whole = _windows(keys, order)
+    d = (
+        d.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+        .withColumn("_next_in", F.lead(value).over(w))
+        .withColumn("_first_in", F.first(value).over(whole))
+    )
+    summary = d.where(F.col("_rn") == 1).select(
+        *keys,
+        BUCKET,
+        F.lead("_first_in").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"),
+    )
+    return (
+        _carry_join(d, summary, keys)
+        .withColumn(out, F.when(F.col("_is_last"), F.col("_carry")).otherwise(F.col("_next_in")))
+        .select(*[c for c in df.columns if c != BUCKET], out, *([BUCKET] if keep_bucket else []))
+    )
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -213,6 +244,7 @@ def running_max(
     value: str | Sequence[str],
     out: str | Sequence[str] = "running_max",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``out`` = greatest non-null ``value`` over the key's rows up to and including this one.
 
@@ -237,4 +269,6 @@ def running_max(
     joined = _carry_join(d, summary, keys)
     for i, o in enumerate(outs):
         joined = joined.withColumn(o, F.greatest(F.col(f"_carry{i}"), F.col(f"_max_in{i}")))
-    return joined.select(*[c for c in df.columns if c != BUCKET], *outs)
+    return joined.select(
+        *[c for c in df.columns if c != BUCKET], *outs, *([BUCKET] if keep_bucket else [])
+    )

@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import CREATE, applied_events
-from ledgerline.operators.scan import previous_value, running_max
+from ledgerline.operators.scan import (
+    BUCKET,
+    DEFAULT_BUCKET_MS,
+    DEFAULT_HOT_ROWS,
+    bucketize,
+    hot_keys,
+    next_value,
+    previous_value,
+    running_max,
+)
 
 
 def field_value(field: str) -> Column:
@@ -64,27 +73,45 @@ def current_state(log: DataFrame, fields: Sequence[str], count_events: bool = Fa
     return state
 
 
-def state_after_each_ts(log: DataFrame, fields: Sequence[str]) -> DataFrame:
+def state_after_each_ts(
+    log: DataFrame,
+    fields: Sequence[str],
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    keep_bucket: bool = False,
+) -> DataFrame:
     """Per id and distinct ts: the value of each field after all events up to that ts.
 
-    Columns: id, ts, and per field ``_k_{field}`` (the order-keyed struct) and ``field``.
+    Columns: id, ts and the fields. The events are shuffled once, by (id, bucket), where
+    only ids with more than ``hot_rows`` events are cut into time buckets.
     """
     ev = applied_events(log)
-    per_ts = ev.groupBy("id", "ts").agg(*[F.max(_keyed(f)).alias(f"_t_{f}") for f in fields])
+    hot = hot_keys(ev, ["id"], hot_rows)
+    per_ts = bucketize(ev, ["id"], "ts", DEFAULT_BUCKET_MS, hot).groupBy("id", BUCKET, "ts").agg(
+        *[F.max(_keyed(f)).alias(f"_t_{f}") for f in fields]
+    )
     out = running_max(
-        per_ts, ["id"], ["ts"], [f"_t_{f}" for f in fields], [f"_k_{f}" for f in fields]
+        per_ts,
+        ["id"],
+        ["ts"],
+        [f"_t_{f}" for f in fields],
+        [f"_k_{f}" for f in fields],
+        keep_bucket=True,
+    )
+    return out.select(
+        "id", "ts", *[F.col(f"_k_{f}.v").alias(f) for f in fields], *([BUCKET] if keep_bucket else [])
     )
-    return out.select("id", "ts", *[F.col(f"_k_{f}.v").alias(f) for f in fields])
 
 
-def versions(log: DataFrame, fields: Sequence[str]) -> DataFrame:
+def versions(log: DataFrame, fields: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Slowly changing dimension (type 2) of ``fields`` per id.
 
     After each ts, a new version starts if any tracked value differs from the previous version
-    (null differs from a value; before the first event every field is null). Columns: id, valid_from,
-    valid_to (next version's valid_from, null for the latest) and the fields.
+    (null differs from a value; before the first event every field is null). Columns: id,
+    valid_from, valid_to (next version's valid_from, null for the latest) and the fields.
+    All three steps (state after each ts, change detection, next start) run on one
+    (id, bucket) partitioning.
     """
-    states = state_after_each_ts(log, fields).withColumn(
+    states = state_after_each_ts(log, fields, hot_rows, keep_bucket=True).withColumn(
         "_vals", F.struct(*[F.col(f) for f in fields])
     )
     differs = [~F.col(f).eqNullSafe(F.col("_prev_vals")[f]) for f in fields]
@@ -92,12 +119,11 @@ def versions(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     for d in differs[1:]:
         any_differs = any_differs | d
     # Before an id's first ts every field is null, so its first version starts at the first
-    # ts that sets a tracked field. The next version's start is the previous value in
-    # reverse time order.
-    changed = previous_value(states, ["id"], ["ts"], "_vals", "_prev_vals").where(any_differs)
-    starts = changed.select("id", F.col("ts").alias("valid_from"), *fields).withColumn(
-        "_rev", -F.col("valid_from")
-    )
-    return previous_value(starts, ["id"], ["_rev"], "valid_from", "valid_to").select(
+    # ts that sets a tracked field.
+    changed = previous_value(
+        states, ["id"], ["ts"], "_vals", "_prev_vals", keep_bucket=True
+    ).where(any_differs)
+    starts = changed.select("id", F.col("ts").alias("valid_from"), *fields, BUCKET)
+    return next_value(starts, ["id"], ["valid_from"], "valid_from", "valid_to").select(
         "id", "valid_from", "valid_to", *fields
     )

@@ -81,3 +81,12 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "node string, grp string")
     got = {r.node: (r.component, r.component_size) for r in connected_components(df, "node", "grp").collect()}
     assert got == exp
+
+
+def test_next_value_matches_lead(spark):
+    from ledgerline.operators.scan import next_value
+
+    df = _series(spark, 13)
+    got = next_value(df, ["key"], ["ts", "v"], "v", "n", bucket_ms=60_000)
+    exp = df.withColumn("n", F.lead("v").over(Window.partitionBy("key").orderBy("ts", "v")))
+    assert sorted(got.collect()) == sorted(exp.collect())

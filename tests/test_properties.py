@@ -94,3 +94,20 @@ def test_hot_product_path_of_time_bounded_ledger(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     expected = duckdb_rows(reference_sql()["time_bounded_ledger"], root)
     assert spark_rows(time_bounded_ledger(read_logs(spark, root), hot_rows=5)) == expected
+
+
+def test_hot_id_path_of_version_histories(spark, data_dir):
+    from ledgerline.operators.state import versions
+    from ledgerline.plans.sql import reference_sql
+    from ledgerline.plans.state import CARD_TERMS_FIELDS, PROFILE_FIELDS
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    logs = read_logs(spark, root)
+    sql = reference_sql()
+    assert spark_rows(versions(logs.accounts, PROFILE_FIELDS, hot_rows=3)) == duckdb_rows(
+        sql["account_profile_history"], root
+    )
+    assert spark_rows(versions(logs.cards, CARD_TERMS_FIELDS, hot_rows=10)) == duckdb_rows(
+        sql["card_terms_history"], root
+    )
