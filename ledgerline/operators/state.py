@@ -34,7 +34,7 @@ def field_value(field: str) -> Column:
     return F.when(F.col("op") == CREATE, F.col(f"data.{field}")).otherwise(F.col(f"set.{field}"))
 
 
-def _keyed(field: str) -> Column:
+def order_keyed(field: str) -> Column:
     """struct(order, value) when the event sets ``field``, else null."""
     v = field_value(field)
     return F.when(
@@ -54,7 +54,7 @@ def current_state(log: DataFrame, fields: Sequence[str], count_events: bool = Fa
     ``events`` (distinct applied events; rows equal apart from received_at count once).
     """
     ev = applied_events(log)
-    aggs = [F.max(_keyed(f)).alias(f"_k_{f}") for f in fields]
+    aggs = [F.max(order_keyed(f)).alias(f"_k_{f}") for f in fields]
     aggs += [
         F.min(F.when(F.col("op") == CREATE, F.col("ts"))).alias("created_ts"),
         F.max("ts").alias("last_ts"),
@@ -87,7 +87,7 @@ def state_after_each_ts(
     ev = applied_events(log)
     hot = hot_keys(ev, ["id"], hot_rows)
     per_ts = bucketize(ev, ["id"], "ts", DEFAULT_BUCKET_MS, hot).groupBy("id", BUCKET, "ts").agg(
-        *[F.max(_keyed(f)).alias(f"_t_{f}") for f in fields]
+        *[F.max(order_keyed(f)).alias(f"_t_{f}") for f in fields]
     )
     out = running_max(
         per_ts,

@@ -9,7 +9,7 @@ from ledgerline.functions.time import DAY_MS, utc_month
 from ledgerline.operators.changelog import applied_events, distinct_events, is_update
 from ledgerline.operators.scan import running_max
 from ledgerline.operators.series import measure_history
-from ledgerline.operators.state import _keyed, current_state, versions
+from ledgerline.operators.state import order_keyed, current_state, versions
 from ledgerline.schemas import (
     ACCOUNT_FIELDS,
 
@@ -182,7 +182,7 @@ def savings_interest_accrual(savings: DataFrame) -> DataFrame:
     )
     rates_per_day = (
         applied_events(savings)
-        .withColumn("_k", _keyed("interest_rate_percent"))
+        .withColumn("_k", order_keyed("interest_rate_percent"))
         .where(F.col("_k").isNotNull())
         .groupBy("id", _day_number("ts").alias("d"))
         .agg(F.max("_k").alias("_k"))
@@ -219,7 +219,7 @@ def limits_in_force(cards: DataFrame) -> DataFrame:
     """
     limit_events = (
         applied_events(cards)
-        .withColumn("_k", _keyed("monthly_limit"))
+        .withColumn("_k", order_keyed("monthly_limit"))
         .where(F.col("_k").isNotNull())
         .select(
             F.col("id").alias("bank_acc_id"),

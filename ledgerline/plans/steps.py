@@ -23,7 +23,7 @@ from ledgerline.operators.scan import previous_value
 from ledgerline.operators.series import expand_copies
 from ledgerline.operators.links import product_owners
 from ledgerline.plans.ledger import account_ledger, sort_ledger
-from ledgerline.schemas import CARD, PRODUCTS, SAVINGS, ProductSpec
+from ledgerline.schemas import PRODUCTS, ProductSpec
 from ledgerline.sources.tables import Logs
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.time import HOUR_MS, utc_day
 from ledgerline.operators.changelog import applied_events, measure_updates
 from ledgerline.operators.series import measure_history
-from ledgerline.operators.state import _keyed
+from ledgerline.operators.state import order_keyed
 from ledgerline.plans.incremental import LedgerStore, daily_flows_for, recompute
 from ledgerline.plans.state import CARD_STATE_FIELDS
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, SAVINGS
@@ -126,7 +126,7 @@ def start_card_state(
     """
     cards = applied_events(read_log_stream(spark, feed, "card_events", max_files_per_trigger))
     agg = cards.groupBy("id").agg(
-        *[F.max(_keyed(f)).alias(f"_k_{f}") for f in CARD_STATE_FIELDS],
+        *[F.max(order_keyed(f)).alias(f"_k_{f}") for f in CARD_STATE_FIELDS],
         F.min(F.when(F.col("op") == "c", F.col("ts"))).alias("created_ts"),
         F.max("ts").alias("last_ts"),
     )
