@@ -104,12 +104,14 @@ def dormant_accounts(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def transaction_gaps(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.transaction_gaps(ledger.account_ledger(_logs(spark, tables_root)))
+    logs = _logs(spark, tables_root)
+    return reports.transaction_gaps(ledger.account_ledger(logs), ledger.hot_accounts(logs))
 
 
 def running_net_position(spark: SparkSession, tables_root: str) -> DataFrame:
+    logs = _logs(spark, tables_root)
     return reports.running_net_position(
-        ledger.account_ledger(_logs(spark, tables_root), with_type=True)
+        ledger.account_ledger(logs, with_type=True), ledger.hot_accounts(logs)
     )
 
 
@@ -381,7 +383,10 @@ def customer_spend_segments(spark: SparkSession, tables_root: str) -> DataFrame:
 def unusual_transaction_flags(spark: SparkSession, tables_root: str) -> DataFrame:
     from ledgerline.plans.analytics import unusual_movements
 
-    return unusual_movements(ledger.account_ledger(_logs(spark, tables_root), with_type=True))
+    logs = _logs(spark, tables_root)
+    return unusual_movements(
+        ledger.account_ledger(logs, with_type=True), hot=ledger.hot_accounts(logs)
+    )
 
 
 # --- the ledger's steps one by one -------------------------------------------------------

@@ -193,3 +193,32 @@ def export_ledger(ledger_with_type: DataFrame, out_root: str, single_file: bool
     spark = ledger_with_type.sparkSession
     write_csv(sort_ledger(ledger_with_type), out_root, single_file=single_file)
     return read_csv_output(spark, out_root, LEDGER_SCHEMA_DDL)
+
+
+def hot_accounts(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Accounts with more than ``hot_rows`` ledger rows, found without building the ledger.
+
+    An account's ledger rows are the sum over its products of (measure updates x matches);
+    this is a join of two product-level tables, so per-account scans over the ledger can
+    spread only these accounts over time buckets.
+    """
+    frames = []
+    for spec in PRODUCTS:
+        products = logs.product(spec)
+        counts = measure_updates(products, spec).groupBy("bank_acc_id").agg(
+            F.count(F.lit(1)).alias("_u")
+        )
+        owners = product_owners(logs.accounts, products, spec).select("accountId", "bank_acc_id", "matches")
+        frames.append(
+            owners.join(counts, "bank_acc_id").select(
+                "accountId", (F.col("_u") * F.col("matches")).alias("_rows")
+            )
+        )
+    return (
+        frames[0]
+        .unionByName(frames[1])
+        .groupBy("accountId")
+        .agg(F.sum("_rows").alias("_rows"))
+        .where(F.col("_rows") > hot_rows)
+        .select("accountId")
+    )
