@@ -16,8 +16,14 @@ from ledgerline.operators.changelog import (
     measure_updates,
 )
 from ledgerline.operators.links import product_owners
-from ledgerline.operators.scan import previous_value, running_max
-from ledgerline.operators.series import measure_history
+from ledgerline.operators.scan import (
+    DEFAULT_BUCKET_MS,
+    DEFAULT_HOT_ROWS,
+    bucketize,
+    previous_value,
+    running_max,
+)
+from ledgerline.operators.series import hot_products, measure_history
 from ledgerline.operators.topk import top_k_per_group
 from ledgerline.schemas import CARD, PRODUCTS
 from ledgerline.sources.tables import Logs
@@ -256,11 +262,25 @@ def product_lifetime_stats(logs: Logs) -> DataFrame:
     return _union(frames)
 
 
-def card_activity_sessions(cards: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Bursts of card activity: runs of credit updates no more than ``gap_ms`` apart."""
-    history = measure_history(cards, CARD)
-    times = history.select("bank_acc_id", F.col("transaction_time").alias("ts")).distinct()
-    starts = previous_value(times, ["bank_acc_id"], ["ts"], "ts", "_prev").withColumn(
+def card_activity_sessions(
+    cards: DataFrame, gap_ms: int = SESSION_GAP_MS, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Bursts of card activity: runs of credit updates no more than ``gap_ms`` apart.
+
+    Session starts come from two scans (previous time, then the latest start so far) on one
+    (card, bucket) partitioning, where only hot cards are cut into time buckets.
+    """
+    history = measure_history(cards, CARD, hot_rows=hot_rows)
+    times = bucketize(
+        measure_updates(cards, CARD).select("bank_acc_id", "ts"),
+        ["bank_acc_id"],
+        "ts",
+        DEFAULT_BUCKET_MS,
+        hot_products(cards, CARD, hot_rows),
+    ).distinct()
+    starts = previous_value(
+        times, ["bank_acc_id"], ["ts"], "ts", "_prev", keep_bucket=True
+    ).withColumn(
         "_start",
         F.when(
             F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > gap_ms), F.col("ts")

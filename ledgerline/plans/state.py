@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import DAY_MS, utc_month
 from ledgerline.operators.changelog import applied_events, distinct_events, is_update
-from ledgerline.operators.scan import running_max
+from ledgerline.operators.scan import DEFAULT_BUCKET_MS, bucketize, hot_keys, running_max
 from ledgerline.operators.series import measure_history
 from ledgerline.operators.state import order_keyed, current_state, versions
 from ledgerline.schemas import (
@@ -241,7 +241,13 @@ def limits_in_force(cards: DataFrame) -> DataFrame:
             F.lit(None).cast(limit_events.schema["_k"].dataType).alias("_k"),
         )
     )
-    timeline = limit_events.unionByName(updates)
+    timeline = bucketize(
+        limit_events.unionByName(updates),
+        ["bank_acc_id"],
+        "ts",
+        DEFAULT_BUCKET_MS,
+        hot_keys(applied_events(cards).select(F.col("id").alias("bank_acc_id")), ["bank_acc_id"]),
+    )
     scanned = running_max(timeline, ["bank_acc_id"], ["ts", "_kind", "value"], "_k", "_limit")
     return scanned.where(F.col("_kind") == 1).select(
         "bank_acc_id", "ts", "value", F.col("_limit.v").alias("monthly_limit")

@@ -111,3 +111,13 @@ def test_hot_id_path_of_version_histories(spark, data_dir):
     assert spark_rows(versions(logs.cards, CARD_TERMS_FIELDS, hot_rows=10)) == duckdb_rows(
         sql["card_terms_history"], root
     )
+
+
+def test_hot_card_path_of_activity_sessions(spark, data_dir):
+    from ledgerline.plans.products import card_activity_sessions
+    from ledgerline.plans.sql import reference_sql
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    expected = duckdb_rows(reference_sql()["card_activity_sessions"], root)
+    assert spark_rows(card_activity_sessions(read_logs(spark, root).cards, hot_rows=5)) == expected
