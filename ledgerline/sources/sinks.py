@@ -71,14 +71,15 @@ def write_csv(
 ) -> str:
     """Write ``df`` as CSV with a header into a new run folder and commit it; returns the folder.
 
-    ``single_file`` collapses the (already sorted) result into one part file without a
-    shuffle; Spark keeps the sort order through ``coalesce(1)``. Without it, the part files
-    are written in parallel and their names follow the sort order.
+    ``single_file`` writes one part file. The (already sorted) frame is checkpointed first, so
+    its range sort runs in parallel; the single writer then only streams the sorted partitions
+    in order (``coalesce(1)`` keeps their order) instead of doing the whole sort in one task.
+    Without it, the part files are written in parallel and their names follow the sort order.
     """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
     path = run_path(root, run_id)
-    out = df.coalesce(1) if single_file else df
+    out = df.checkpoint(eager=True).coalesce(1) if single_file else df
     out.write.option("header", True).csv(path)
     commit_run(spark, root, run_id, note="csv")
     return path
