@@ -121,3 +121,20 @@ def test_hot_card_path_of_activity_sessions(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     expected = duckdb_rows(reference_sql()["card_activity_sessions"], root)
     assert spark_rows(card_activity_sessions(read_logs(spark, root).cards, hot_rows=5)) == expected
+
+
+def test_hot_account_path_of_per_account_scans(spark, data_dir):
+    from ledgerline.plans import ledger as ledger_plan
+    from ledgerline.plans import reports
+    from ledgerline.plans.sql import reference_sql
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    logs = read_logs(spark, root)
+    hot = ledger_plan.hot_accounts(logs, hot_rows=10)
+    assert hot.count() > 0
+    sql = reference_sql()
+    running = reports.running_net_position(account_ledger(logs, with_type=True), hot)
+    assert spark_rows(running) == duckdb_rows(sql["running_net_position"], root)
+    gaps = reports.transaction_gaps(account_ledger(logs), hot)
+    assert spark_rows(gaps) == duckdb_rows(sql["transaction_gaps"], root)
