@@ -138,3 +138,15 @@ def test_hot_account_path_of_per_account_scans(spark, data_dir):
     assert spark_rows(running) == duckdb_rows(sql["running_net_position"], root)
     gaps = reports.transaction_gaps(account_ledger(logs), hot)
     assert spark_rows(gaps) == duckdb_rows(sql["transaction_gaps"], root)
+
+
+def test_unusual_movements_do_not_depend_on_hot_accounts(spark, data_dir):
+    from ledgerline.plans import ledger as ledger_plan
+    from ledgerline.plans.analytics import unusual_movements
+    from tests.compare import spark_rows
+
+    logs = read_logs(spark, os.path.join(data_dir, "sf0.001"))
+    led = account_ledger(logs, with_type=True)
+    plain = spark_rows(unusual_movements(led))
+    hot = spark_rows(unusual_movements(led, hot=ledger_plan.hot_accounts(logs, hot_rows=5)))
+    assert plain == hot
