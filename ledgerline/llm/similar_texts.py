@@ -36,6 +36,7 @@ WORDS = 5
 PERCENT = 80
 GROUP = 64  # texts in a group
 SLICE = 1024  # texts that one task row compares with a group
+MOST_BROADCAST = 4_000_000  # ids, of 8 bytes each
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -141,7 +142,7 @@ def similar_links(sets: DataFrame) -> DataFrame:
     """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
     rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     known = rows.join(_shared(rows), F.col("shingle") == F.col("shared")).groupBy("doc_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("known"))
+        F.sort_array(F.array_distinct(F.collect_list(F.struct("texts", "shingle")))).alias("known"))
     need = F.expr(f"(n * {PERCENT} + 99) div 100").cast("int")
     # 5-grams of one text only can be left out: they are never common to two.
     close = known.where(F.size("known") >= need).select(
@@ -187,12 +188,16 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     signed = documents.mapInArrow(_signatures, "doc_id long, n long, digest binary, head array<long>, least int").checkpoint()
-    heads = signed.select("doc_id", "least", F.explode("head").alias("shingle"))
-    hopeful = heads.join(_shared(heads), F.col("shingle") == F.col("shared"), "left_semi").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("hits"), F.min("least").alias("least")).where("hits >= least").select("doc_id")
-    hopeful = signed.select("doc_id", "digest").join(hopeful, "doc_id", "left_semi").checkpoint()
+    heads = signed.select("doc_id", F.explode("head").alias("shingle"))
+    hits = heads.join(_shared(heads), F.col("shingle") == F.col("shared"), "left_semi").groupBy(F.col("doc_id").alias("of")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    hopeful = signed.join(hits, (F.col("doc_id") == F.col("of")) & (F.col("hits") >= F.col("least")), "left_semi").select(
+        "doc_id", "digest").checkpoint()
     classes = hopeful.groupBy("digest").agg(F.min("doc_id").alias("first")).checkpoint()
-    sets = documents.join(classes, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+    chosen = classes.select("first")
+    if chosen.count() <= MOST_BROADCAST:  # else all texts are shuffled to find the chosen ones
+        chosen = F.broadcast(chosen)
+    sets = documents.join(chosen, F.col("doc_id") == F.col("first"), "left_semi").mapInArrow(
         _sets, "doc_id long, shingles array<long>").checkpoint()
     labels = component_labels(similar_links(sets))
     found = hopeful.join(classes, "digest").join(labels, F.col("first") == F.col("node"), "left").select(
