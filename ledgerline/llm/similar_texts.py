@@ -21,6 +21,7 @@ looked up last.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,17 +139,36 @@ def _opened(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def similar_links(sets: DataFrame) -> DataFrame:
-    """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
+def _freed(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished phases.
+
+    It does so when the driver's garbage is collected, which may otherwise be long after; the
+    files of a phase are about as large as the texts.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def _close(sets: DataFrame) -> DataFrame:
+    """The ``sets`` (doc_id, shingles) that share enough with others together to link to one.
+
+    Returns doc_id, n (size of the set), shingles (those that others have too), rare (as many of
+    the rarest as a partner must hit) and kin (the least one).
+    """
     rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     known = rows.join(_shared(rows), F.col("shingle") == F.col("shared")).groupBy("doc_id", "n").agg(
-        F.sort_array(F.array_distinct(F.collect_list(F.struct("texts", "shingle")))).alias("known"))
+        F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("known"))
     need = F.expr(f"(n * {PERCENT} + 99) div 100").cast("int")
     # 5-grams of one text only can be left out: they are never common to two.
-    close = known.where(F.size("known") >= need).select(
+    return known.where(F.size("known") >= need).select(
         "doc_id", "n", F.col("known.shingle").alias("shingles"), F.slice("known.shingle", F.lit(1), F.size("known") - need + 1).alias("rare"),
         F.array_min("known.shingle").alias("kin")).checkpoint()
 
+
+def similar_links(sets: DataFrame) -> DataFrame:
+    """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
+    close = _close(sets)
+    _freed(sets.sparkSession)
     hubs = close.groupBy(F.col("kin").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     hubs = hubs.join(close.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs")), "hub")
     common = F.size(F.array_intersect("shingles", "hubs"))
@@ -177,6 +197,15 @@ def similar_links(sets: DataFrame) -> DataFrame:
     return found.applyInPandas(_opened, "a long, b long").union(tied.where("star < doc_id").select("doc_id", "star"))
 
 
+def _hopeful(signed: DataFrame) -> DataFrame:
+    """(doc_id, digest) of the texts that share enough of their least-hashed 5-grams with others."""
+    heads = signed.select("doc_id", F.explode("head").alias("shingle"))
+    hits = heads.join(_shared(heads), F.col("shingle") == F.col("shared"), "left_semi").groupBy(F.col("doc_id").alias("of")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    return signed.join(hits, (F.col("doc_id") == F.col("of")) & (F.col("hits") >= F.col("least")), "left_semi").select(
+        "doc_id", "digest").checkpoint()
+
+
 def similar_texts(documents: DataFrame) -> DataFrame:
     """The component of near-duplicate texts that each row of ``documents`` (doc_id, text) is in.
 
@@ -188,11 +217,8 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     signed = documents.mapInArrow(_signatures, "doc_id long, n long, digest binary, head array<long>, least int").checkpoint()
-    heads = signed.select("doc_id", F.explode("head").alias("shingle"))
-    hits = heads.join(_shared(heads), F.col("shingle") == F.col("shared"), "left_semi").groupBy(F.col("doc_id").alias("of")).agg(
-        F.count(F.lit(1)).alias("hits"))
-    hopeful = signed.join(hits, (F.col("doc_id") == F.col("of")) & (F.col("hits") >= F.col("least")), "left_semi").select(
-        "doc_id", "digest").checkpoint()
+    hopeful = _hopeful(signed)
+    _freed(documents.sparkSession)
     classes = hopeful.groupBy("digest").agg(F.min("doc_id").alias("first")).checkpoint()
     chosen = classes.select("first")
     if chosen.count() <= MOST_BROADCAST:  # else all texts are shuffled to find the chosen ones
