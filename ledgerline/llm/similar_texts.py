@@ -21,7 +21,6 @@ looked up last.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,29 +68,35 @@ def extra(size: int) -> int:
     return max(1, size // 10)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper 48 bits, which keep the order: enough to compare by, and a quarter less to shuffle."""
+    return (hashes >> np.uint64(16)).astype(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text: its set's size and digest, and the least-hashed 5-grams that a link must share.
+    for batch in batches:
+        sets = [shingles(text.as_py()) for text in batch.column(1)]
+        yield pa.record_batch({
+            "doc_id": batch.column(0), "n": pa.array([len(x) for x in sets], pa.int64()),
+            "digest": pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
+            "least": pa.array([extra(needed(len(x))) for x in sets], pa.int32())})
+
+
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least-hashed 5-grams of each text, as many as must show a link.
 
     If two sets have n 5-grams in common, the first (size - n + k) of each, in any order that
     all sets follow, have k in common.
     """
     for batch in batches:
-        sizes, digests, heads, least = [], [], [], []
-        for text in batch.column(1):
-            own = shingles(text.as_py())
-            n = len(own)
-            sizes.append(n)
-            digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-            heads.append(own[:n - needed(n) + extra(n)].view(np.int64) if n else [])
-            least.append(extra(needed(n)))
-        yield pa.record_batch({
-            "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
-            "head": pa.array(heads, pa.list_(pa.int64())), "least": pa.array(least, pa.int32())})
+        sets = [shingles(text.as_py()) for text in batch.column(1)]
+        heads = [_short(x[:len(x) - needed(len(x)) + extra(len(x))]) for x in sets]
+        yield pa.record_batch({"doc_id": batch.column(0), "head": pa.array(heads, pa.list_(pa.int64()))})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(text.as_py()).view(np.int64) for text in batch.column(1)]
+        sets = [_short(shingles(text.as_py())) for text in batch.column(1)]
         yield pa.record_batch({"doc_id": batch.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
@@ -139,16 +144,6 @@ def _opened(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _freed(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished phases.
-
-    It does so when the driver's garbage is collected, which may otherwise be long after; the
-    files of a phase are about as large as the texts.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def _close(sets: DataFrame) -> DataFrame:
     """The ``sets`` (doc_id, shingles) that share enough with others together to link to one.
 
@@ -168,7 +163,6 @@ def _close(sets: DataFrame) -> DataFrame:
 def similar_links(sets: DataFrame) -> DataFrame:
     """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
     close = _close(sets)
-    _freed(sets.sparkSession)
     hubs = close.groupBy(F.col("kin").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     hubs = hubs.join(close.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs")), "hub")
     common = F.size(F.array_intersect("shingles", "hubs"))
@@ -197,9 +191,11 @@ def similar_links(sets: DataFrame) -> DataFrame:
     return found.applyInPandas(_opened, "a long, b long").union(tied.where("star < doc_id").select("doc_id", "star"))
 
 
-def _hopeful(signed: DataFrame) -> DataFrame:
+def _hopeful(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """(doc_id, digest) of the texts that share enough of their least-hashed 5-grams with others."""
-    heads = signed.select("doc_id", F.explode("head").alias("shingle"))
+    # Hashing the texts again for each use is cheaper than keeping the hashes, which are as large.
+    heads = documents.mapInArrow(_heads, "doc_id long, head array<long>")
+    heads = heads.select("doc_id", F.explode("head").alias("shingle"))
     hits = heads.join(_shared(heads), F.col("shingle") == F.col("shared"), "left_semi").groupBy(F.col("doc_id").alias("of")).agg(
         F.count(F.lit(1)).alias("hits"))
     return signed.join(hits, (F.col("doc_id") == F.col("of")) & (F.col("hits") >= F.col("least")), "left_semi").select(
@@ -216,15 +212,14 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     an empty result.
     """
     documents = documents.select("doc_id", "text")
-    signed = documents.mapInArrow(_signatures, "doc_id long, n long, digest binary, head array<long>, least int").checkpoint()
-    hopeful = _hopeful(signed)
-    _freed(documents.sparkSession)
+    signed = documents.mapInArrow(_signatures, "doc_id long, n long, digest binary, least int").checkpoint()
+    hopeful = _hopeful(documents, signed)
     classes = hopeful.groupBy("digest").agg(F.min("doc_id").alias("first")).checkpoint()
     chosen = classes.select("first")
     if chosen.count() <= MOST_BROADCAST:  # else all texts are shuffled to find the chosen ones
         chosen = F.broadcast(chosen)
     sets = documents.join(chosen, F.col("doc_id") == F.col("first"), "left_semi").mapInArrow(
-        _sets, "doc_id long, shingles array<long>").checkpoint()
+        _sets, "doc_id long, shingles array<long>")
     labels = component_labels(similar_links(sets))
     found = hopeful.join(classes, "digest").join(labels, F.col("first") == F.col("node"), "left").select(
         F.col("doc_id").alias("of"), F.coalesce("component", "first").alias("component")).groupBy("of").agg(F.min("component").alias("component"))
