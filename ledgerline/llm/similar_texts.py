@@ -163,11 +163,17 @@ def _close(sets: DataFrame) -> DataFrame:
 def similar_links(sets: DataFrame) -> DataFrame:
     """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
     close = _close(sets)
-    hubs = close.groupBy(F.col("kin").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    hubs = hubs.join(close.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs")), "hub")
-    common = F.size(F.array_intersect("shingles", "hubs"))
-    tied = close.join(hubs, F.col("kin") == F.col("of"), "left").withColumn(
-        "star", F.when(_similar(common, F.col("n"), F.col("m")), F.col("hub"))).select("doc_id", "n", "shingles", "rare", "kin", "star").checkpoint()
+    tied = close.withColumn("star", F.lit(None).cast("long"))
+    for kin in (F.array_min("shingles"), F.array_max("shingles")):  # copies of one text mostly agree in either
+        keyed = tied.withColumn("key", kin)
+        hubs = keyed.groupBy(F.col("key").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        hubs = hubs.join(tied.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs"),
+                                     F.coalesce("star", "doc_id").alias("its")), "hub")
+        alike = _similar(F.size(F.array_intersect("shingles", "hubs")), F.col("n"), F.col("m"))
+        tied = keyed.join(hubs, F.col("key") == F.col("of"), "left").withColumn(
+            "star", F.when(F.col("star").isNull() & alike, F.col("its")).otherwise(F.col("star"))
+        ).select(close.columns + ["star"]).checkpoint()
+    tied = tied.withColumn("kin", F.when(F.col("star").isNull(), F.col("kin")).otherwise(F.lit(0)))
 
     parts = tied.groupBy("kin", "star").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts")).select(
         F.col("kin").alias("k"), F.col("star").alias("s"), "parts")
