@@ -114,7 +114,8 @@ def judge_documents(
     columns are ignored. Rows that share a doc_id are judged by the boilerplate of them all.
     An empty table gives an empty result.
     """
-    base = base_measures(documents)
+    # Kept as rows: a filter on the result would otherwise work out each measure many times over.
+    base = base_measures(documents).checkpoint()
     common = common_lines(documents, line_share, least_documents).select(
         F.col("doc_id").alias("of"), F.col("lines").alias("common_lines"), F.col("share").alias("removed_share"))
     failed = (F.col("n_words") < least_words) | (
