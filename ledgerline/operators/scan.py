@@ -32,15 +32,20 @@ DEFAULT_BUCKET_MS = 60_000
 BUCKET = "_scan_bucket"
 
 
+# The single bucket of a key that is not hot, and the first bucket of one that is.
+WHOLE_KEY = -(2**62)
+
+
 def bucket_of(time_col: str, bucket_ms: int) -> Column:
-    """Bucket number of a bigint time: monotone in time, so bucket order is time order."""
-    return F.expr(f"`{time_col}` div {int(bucket_ms)}")
+    """Bucket number of a bigint time: monotone in time, so bucket order is time order.
+
+    A null time sorts before all others, so it goes to the lowest bucket.
+    """
+    return F.coalesce(F.expr(f"`{time_col}` div {int(bucket_ms)}"), F.lit(WHOLE_KEY))
 
 
 # A key with more rows than this is hot: its rows are spread over time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
-# The single bucket of a key that is not hot.
-WHOLE_KEY = -(2**62)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -64,8 +69,8 @@ def bucketize(
 
     Without ``hot``, every key's timeline is cut into buckets. With ``hot`` (a frame of hot
     keys, see ``hot_keys``), only hot keys are cut; every other key keeps one bucket, so its
-    scan is a plain window and its summary is one row. Rows with a null key or bucket are
-    left out (keys of the change logs are never null). Aggregations grouped by
+    scan is a plain window and its summary is one row. Rows with a null key are left out
+    (keys of the change logs are never null). Aggregations grouped by
     ``keys + [BUCKET, ...]``, the scans below, and joins on ``keys + [BUCKET]`` then run on
     this partitioning without another shuffle of the rows.
     """
@@ -77,7 +82,7 @@ def bucketize(
         flags = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
         df = df.join(flags, list(keys), "left")
         bucket = F.when(F.col("_hot"), bucket).otherwise(F.lit(WHOLE_KEY))
-    not_null = F.col(BUCKET).isNotNull()
+    not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     return (

@@ -163,19 +163,19 @@ def start_late_event_monitor(
     """Events and late events (over an hour after ts) per log and arrival hour.
 
     A streaming aggregation over one-hour arrival windows; the watermark on ``received_at``
-    lets Spark drop the state of closed hours, since the feeds arrive in arrival order.
+    lets Spark drop the state of closed hours, since the feeds arrive in arrival order. Each
+    feed has a watermark of its own and the slowest one counts, so a feed that lags loses nothing.
     """
     frames = []
     for log, folder in feeds.items():
         s = read_log_stream(spark, folder, log, max_files_per_trigger)
-        frames.append(s.select(F.lit(log).alias("log"), "ts", "received_at"))
+        frames.append(s.select(F.lit(log).alias("log"), "ts", "received_at").withWatermark("received_at", watermark))
     events = frames[0]
     for f in frames[1:]:
         events = events.unionByName(f)
     late = (F.unix_millis("received_at") - F.col("ts")) > HOUR_MS
     agg = (
-        events.withWatermark("received_at", watermark)
-        .groupBy("log", F.window("received_at", "1 hour").alias("w"))
+        events.groupBy("log", F.window("received_at", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"))
     )
     table = f"{state_root}/table"

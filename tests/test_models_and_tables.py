@@ -88,10 +88,20 @@ def test_unusual_movement_scores_match_brute_force(spark):
             if len(prior) > 1:
                 m = sum(prior) / len(prior)
                 sd = math.sqrt(sum((v - m) ** 2 for v in prior) / (len(prior) - 1))
-                score = abs(x - m) / sd if sd > 0 else None
+                score = abs(x - m) / max(sd, 0.01 * abs(m), 1)
             s, flagged = got[(f"acc{a}", t)]
             assert (s is None) == (score is None)
             if score is not None:
                 assert abs(s - score) < 1e-6
             assert flagged == (len(prior) >= 5 and score is not None and score >= 3.0)
         assert got[(f"acc{a}", 30_000 + a)][1]
+
+
+def test_break_from_a_constant_history_is_flagged(spark):
+    rows = [("acc", "sav", 1000 * i, "x", 0, 5_000 if i < 20 else 5_000_000, "saving_account") for i in range(21)]
+    ledger = spark.createDataFrame(
+        rows,
+        "accountId string, bank_acc_id string, transaction_time long, friendly_date string, "
+        "card_used_diff long, balance_diff long, account_type string",
+    )
+    assert [r.transaction_time for r in unusual_movements(ledger).where("flagged").collect()] == [20_000]
