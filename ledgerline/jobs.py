@@ -3,12 +3,13 @@
 ``tables_root`` holds ``account_events.parquet``, ``card_events.parquet``,
 ``savings_events.parquet`` and ``log_files.parquet``. Jobs that must leave files behind
 (CSV exports, current-state tables, histories) write under the session's shared checkpoint
-folder, in ``ledgerline/<job>/<name of tables_root>``; a rerun there replaces the previous
+folder, in ``ledgerline/<job>/<name and hash of tables_root>``; a rerun there replaces the previous
 result. Every job returns a DataFrame and leaves the action to the caller.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ DEFAULT_ZONE = "Asia/Singapore"
 
 
 def _out(spark: SparkSession, job: str, tables_root: str) -> str:
-    return work_dir(spark, job, os.path.basename(tables_root.rstrip("/")) or "tables")
+    """The job's output folder for these tables; other tables, even of the same name, have another."""
+    root = tables_root.rstrip("/")
+    return work_dir(spark, job, f"{os.path.basename(root) or 'tables'}-{hashlib.sha256(root.encode()).hexdigest()[:12]}")
 
 
 def _logs(spark: SparkSession, tables_root: str) -> Logs:

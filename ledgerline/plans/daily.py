@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_day
 from ledgerline.schemas import LEDGER_COLUMNS
-from ledgerline.sources.sinks import read_partitions, write_partitions
+from ledgerline.sources.sinks import commits, read_partitions, write_partitions
 
 DAY_TABLE_SCHEMA = (
     "accountId string, bank_acc_id string, transaction_time bigint, friendly_date string, "
@@ -28,14 +28,16 @@ def write_ledger_days(
     """Write the ledger rows of days ``first_day..last_day`` (all days if not given) as a new
     committed run partitioned by day, and return the table's current view.
 
-    Days of the range without rows become empty; days outside it keep their earlier run.
+    Days of the range without rows become empty; days outside it keep their earlier run. A side
+    left open reaches to the last day that the ledger or the table has there.
     """
     spark = ledger.sparkSession
     rows = ledger.select(*LEDGER_COLUMNS).withColumn("day", utc_day("transaction_time"))
     if first_day is None or last_day is None:
-        bounds = rows.agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
-        first_day = first_day or bounds["a"].isoformat()
-        last_day = last_day or bounds["b"].isoformat()
+        stored = commits(spark, root).select(F.explode("partitions").alias("day")).select(F.col("day").cast("date"))
+        bounds = rows.select("day").union(stored).agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
+        known = [str(d) for d in bounds if d] or [first_day or last_day or "1970-01-01"]
+        first_day, last_day = first_day or known[0], last_day or known[-1]
     rows = rows.where(
         (F.col("day") >= F.lit(first_day).cast("date")) & (F.col("day") <= F.lit(last_day).cast("date"))
     )

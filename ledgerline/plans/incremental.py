@@ -5,7 +5,7 @@ A ``LedgerStore`` under one root folder holds:
 * ``events/``   every batch's events, one group per batch (append-only runs),
 * ``ledger/``   the ledger, one group per product (all of a product's rows are replaced
                 together whenever anything about that product changes),
-* ``progress/`` one commit per finished batch, naming the batch and its arrival cut.
+* ``progress/`` one commit per finished batch, naming the batch or the arrival time it ends at.
 
 Applying a batch stores its events, finds the affected products (new measure updates, new
 keyed creates, and products whose key a new link event names), recomputes those products'
@@ -17,6 +17,7 @@ died half-way is simply applied again (its runs were never committed, or are rep
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,10 @@ from ledgerline.plans.ledger import product_movements
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, PRODUCTS, SAVINGS
 from ledgerline.sources import grouped_table
 from ledgerline.sources.sinks import commit_run, commits, new_run_id
-from ledgerline.sources.tables import Logs
+from ledgerline.sources.tables import Logs, utc_millis
 
 BATCH = "_batch"
+CUT = "cut:"
 LEDGER_GROUP = ["account_type", "bank_acc_id"]
 LEDGER_ROW_SCHEMA = (
     "accountId string, bank_acc_id string, transaction_time bigint, friendly_date string, "
@@ -62,12 +64,23 @@ class LedgerStore:
         rows = commits(self.spark, self.progress_root).select("note").distinct().collect()
         return {r["note"] for r in rows if r["note"]}
 
+    def is_committed(self, batch_id: str) -> bool:
+        return not commits(self.spark, self.progress_root).where(F.col("note") == batch_id).isEmpty()
+
+    def last_cut(self) -> int | None:
+        """Arrival time (epoch ms) up to which events have been applied, if by arrival time."""
+        ends = commits(self.spark, self.progress_root).where(F.col("note").startswith(CUT))
+        last = ends.agg(F.max("note").alias("note")).first()["note"]
+        return None if last is None else int(last[len(CUT):])
+
     # --- events --------------------------------------------------------------------------
 
     def store_events(self, batch: Logs, batch_id: str) -> None:
+        # Naming the batch as a group that may be empty clears what a run that died has left of it.
+        group = self.spark.range(1).select(F.lit(batch_id).alias(BATCH))
         for log, df in batch.by_name().items():
             grouped_table.write_groups(
-                df.withColumn(BATCH, F.lit(batch_id)), self._events_root(log), [BATCH]
+                df.withColumn(BATCH, F.lit(batch_id)), self._events_root(log), [BATCH], empty_groups=group
             )
 
     def events(self) -> Logs:
@@ -87,11 +100,23 @@ class LedgerStore:
             self.spark, self.ledger_root, LEDGER_GROUP, LEDGER_ROW_SCHEMA
         )
 
-    def apply(self, batch: Logs, batch_id: str, zone: str = "UTC") -> DataFrame | None:
-        """Apply one batch; returns the affected products (None if it was applied before)."""
-        if batch_id in self.committed_batches():
+    def apply(
+        self,
+        batch: Logs,
+        batch_id: str,
+        zone: str = "UTC",
+        events_id: str | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame | None:
+        """Apply one batch; returns the affected products (None if it was applied before).
+
+        ``events_id`` names the batch's stored events if a retry may come under another
+        ``batch_id``. ``before_commit`` is called with the affected products once the ledger
+        is written: what it derives from the ledger is redone with the batch if a run dies.
+        """
+        if self.is_committed(batch_id):
             return None
-        self.store_events(batch, batch_id)
+        self.store_events(batch, events_id or batch_id)
         everything = self.events()
         affected = affected_products(batch, everything)
         affected = affected.checkpoint()
@@ -99,6 +124,8 @@ class LedgerStore:
         rows = rows.checkpoint()
         empty = affected.join(rows.select(*LEDGER_GROUP).distinct(), LEDGER_GROUP, "left_anti")
         grouped_table.write_groups(rows, self.ledger_root, LEDGER_GROUP, empty_groups=empty)
+        if before_commit is not None:
+            before_commit(affected)
         commit_run(self.spark, self.progress_root, new_run_id(), note=batch_id)
         return affected
 
@@ -146,30 +173,36 @@ def recompute(everything: Logs, affected: DataFrame, zone: str = "UTC") -> DataF
     return frames[0].unionByName(frames[1])
 
 
+def cut_id(end) -> str:
+    """Id of the batch that ends at an arrival time; ids sort by time."""
+    return f"{CUT}{utc_millis(end):015d}"
+
+
 def merge_in_batches(
     spark: SparkSession, logs: Logs, store_root: str, cuts: list[str]
 ) -> DataFrame:
-    """Apply the events batch by batch: batch i holds events received in (cut[i-1], cut[i]],
-    and a final batch takes everything after the last cut. Committed batches are skipped,
-    so a restart resumes after the last committed cut. Returns the ledger table."""
+    """Apply the events that arrived since the last committed batch; returns the ledger table.
+
+    Each batch holds the events received after the one before it and up to its own end: the
+    ``cuts`` still ahead, then the latest arrival in ``logs``. The end is committed with the
+    batch, so a later call, with the same cuts or others, goes on exactly there. Events are
+    expected in order of arrival: none may turn up later with an arrival time already passed.
+    """
     store = LedgerStore(spark, store_root)
-    bounds = [None, *cuts]
-    for i, start in enumerate(bounds):
-        end = bounds[i + 1] if i + 1 < len(bounds) else None
-        batch_id = f"cut:{end or 'end'}"
-        if end is None:
-            batch = logs if start is None else _after(logs, start)
-        else:
-            batch = logs.received_between(start, end)
-        store.apply(batch, batch_id)
+    start, latest = store.last_cut(), _latest_arrival(logs)
+    ends = {utc_millis(c) for c in cuts} | {latest}
+    for end in sorted(e for e in ends if latest is not None and e <= latest and (start is None or e > start)):
+        # A batch that died is retried from the same start, maybe with another end.
+        store.apply(logs.received_between(start, end), cut_id(end), events_id=f"after:{start}")
+        start = end
     return store.ledger().select(*LEDGER_COLUMNS)
 
 
-def _after(logs: Logs, start) -> Logs:
-    from ledgerline.sources.tables import utc_instant
-
-    cond = F.col("received_at") > utc_instant(start)
-    return Logs(logs.accounts.where(cond), logs.cards.where(cond), logs.savings.where(cond))
+def _latest_arrival(logs: Logs) -> int | None:
+    """The latest ``received_at`` of the three logs in epoch ms, rounded up; None without events."""
+    arrivals = [df.select("received_at") for df in logs.by_name().values()]
+    micros = arrivals[0].union(arrivals[1]).union(arrivals[2]).agg(F.unix_micros(F.max("received_at")).alias("t")).first()["t"]
+    return None if micros is None else -(-micros // 1000)
 
 
 def daily_flows_for(ledger: DataFrame, days: DataFrame) -> DataFrame:

@@ -43,10 +43,11 @@ def savings_current_state(savings: DataFrame) -> DataFrame:
     return current_state(savings, SAVINGS_STATE_FIELDS)
 
 
-def upsert_current_state(state: DataFrame, table_root: str, full: bool = True) -> DataFrame:
+def upsert_current_state(state: DataFrame, table_root: str, full: bool = False) -> DataFrame:
     """Upsert state rows into the current-state table keyed by ``id`` and return its view.
 
-    ``full`` marks the rows as the complete state (a snapshot), so later reads skip older runs.
+    Ids without a row in ``state`` keep the one they have. ``full`` marks the rows as the
+    complete state (a snapshot) instead: other ids go, and later reads skip older runs.
     """
     spark = state.sparkSession
     schema = state.schema

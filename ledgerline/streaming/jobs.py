@@ -61,14 +61,14 @@ def start_account_ledger(
     recomputed and replaced in ``{state_root}/daily``; nothing is dropped for lateness.
     """
     store = LedgerStore(spark, f"{state_root}/store")
-    daily_root = f"{state_root}/daily"
+
+    def refresh(affected: DataFrame) -> None:
+        _refresh_days(store, affected, f"{state_root}/daily")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            affected = store.apply(split_logs(batch), f"stream:{batch_id}")
-            if affected is not None and with_daily_flow:
-                _refresh_days(store, affected, daily_root)
+            store.apply(split_logs(batch), f"stream:{batch_id}", before_commit=refresh if with_daily_flow else None)
         finally:
             batch.unpersist()
 

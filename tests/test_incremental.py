@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from ledgerline.plans.incremental import LedgerStore, merge_in_batches
+from ledgerline.plans.incremental import LedgerStore, cut_id, merge_in_batches
 from ledgerline.plans.ledger import account_ledger
 from ledgerline.schemas import LEDGER_COLUMNS
 from ledgerline.sources.tables import read_logs
@@ -19,14 +19,28 @@ def test_each_batch_matches_batch_ledger_and_restart(spark, data_dir):
     logs = read_logs(spark, os.path.join(data_dir, "odd"))
     root = tempfile.mkdtemp(prefix="incremental-")
     store = LedgerStore(spark, root)
-    store.apply(logs.received_by(CUTS[0]), f"cut:{CUTS[0]}")
+    store.apply(logs.received_by(CUTS[0]), cut_id(CUTS[0]))
     assert _rows(store.ledger()) == _rows(account_ledger(logs.received_by(CUTS[0])))
     # Stop here; a restart with all cuts resumes after the committed batch.
     final = merge_in_batches(spark, logs, root, CUTS)
     assert _rows(final) == _rows(account_ledger(logs))
     committed = store.committed_batches()
-    assert committed == {f"cut:{CUTS[0]}", f"cut:{CUTS[1]}", "cut:end"}
+    assert len(committed) == 3 and {cut_id(c) for c in CUTS} < committed
     # Re-running committed batches changes nothing.
     again = merge_in_batches(spark, logs, root, CUTS)
     assert _rows(again) == _rows(final)
     assert store.committed_batches() == committed
+
+
+def test_later_calls_read_what_arrived_since_and_nothing_twice(spark, data_dir):
+    logs = read_logs(spark, os.path.join(data_dir, "odd"))
+    root = tempfile.mkdtemp(prefix="incremental-")
+    early = logs.received_by("2025-02-20 00:00:00")
+    assert _rows(merge_in_batches(spark, early, root, CUTS)) == _rows(account_ledger(early))
+    # A run that died after storing its events: the retry ends earlier and stores them again.
+    store = LedgerStore(spark, root)
+    start = store.last_cut()
+    store.store_events(logs.received_between(start, "2025-04-01 00:00:00"), f"after:{start}")
+    assert _rows(merge_in_batches(spark, logs, root, CUTS)) == _rows(account_ledger(logs))
+    stored, given = store.events().by_name(), logs.by_name()
+    assert {log: df.count() for log, df in stored.items()} == {log: df.count() for log, df in given.items()}

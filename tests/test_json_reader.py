@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from ledgerline.sources.files import read_multiline_json
+from ledgerline.sources.files import inspect_files, read_change_files, read_multiline_json, validation
 
 GOOD_CARD = '{\n  "id": "crd_1",\n  "op": "c",\n  "ts": 1000,\n  "data": {"card_id": "CD1", "credit_used": 0}\n}'
 GOOD_UPDATE = '{"id": "crd_1", "op": "u", "ts": 2000, "set": {"credit_used": 150}}'
@@ -46,3 +46,21 @@ def test_malformed_file_fails_by_default_and_can_be_dropped(spark):
         read_multiline_json(spark, root).collect()
     rows = read_multiline_json(spark, root, mode="DROPMALFORMED").collect()
     assert [(r.id, r.ts) for r in rows] == [("crd_1", 1000)]
+
+
+def test_permissive_mode_keeps_a_row_for_each_file(spark):
+    root = _landing({"cards/1000.json": GOOD_CARD, "cards/3000.json": TRUNCATED})
+    found = read_multiline_json(spark, root, mode="PERMISSIVE")
+    assert found.count() == len(found.collect()) == 2
+    assert [r.malformed for r in found.where("malformed is not null").collect()] == [TRUNCATED]
+
+
+def test_landing_names_and_bytes_that_need_care(spark):
+    # Made-up files: a blank and a percent sign in names, and bytes that are not UTF-8.
+    root = _landing({"cards/a b.json": GOOD_CARD, "cards/5%25.json": "", "cards/bad.json": ""})
+    with open(os.path.join(root, "cards/bad.json"), "wb") as fh:
+        fh.write(GOOD_CARD.encode().replace(b"crd_1", b"crd_\xff"))
+    found = validation(inspect_files(read_change_files(spark, root)))
+    assert {(r.path, r.status) for r in found.collect()} == {
+        ("cards/a b.json", "ok"), ("cards/5%25.json", "empty"), ("cards/bad.json", "malformed")}
+    assert found.count() == 3

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans.analytics import spend_segments, unusual_movements
 from ledgerline.plans.daily import daily_summary, write_ledger_days
 from ledgerline.plans.ledger import account_ledger
+from ledgerline.plans.state import upsert_current_state
 from ledgerline.sources import grouped_table
 from ledgerline.sources.sinks import new_run_id, run_path
 from ledgerline.sources.tables import read_logs
@@ -105,3 +106,21 @@ def test_break_from_a_constant_history_is_flagged(spark):
         "card_used_diff long, balance_diff long, account_type string",
     )
     assert [r.transaction_time for r in unusual_movements(ledger).where("flagged").collect()] == [20_000]
+
+
+def test_full_run_owns_every_stored_day_and_may_be_empty(spark, data_dir):
+    full = account_ledger(read_logs(spark, os.path.join(data_dir, "odd")))
+    root = tempfile.mkdtemp(prefix="days-")
+    assert daily_summary(write_ledger_days(full.limit(0), root)).count() == 0
+    assert daily_summary(write_ledger_days(full, root)).count() > 1
+    day = full.agg(F.min("transaction_time")).first()[0]
+    few = full.where(F.col("transaction_time") == day)
+    assert daily_summary(write_ledger_days(few, root)).count() == 1
+
+
+def test_current_state_keeps_ids_that_a_batch_lacks(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    schema = "id string, status string"
+    upsert_current_state(spark.createDataFrame([("a", "open"), ("b", "open")], schema), root)
+    found = upsert_current_state(spark.createDataFrame([("b", "closed")], schema), root)
+    assert sorted(map(tuple, found.collect())) == [("a", "open"), ("b", "closed")]
