@@ -13,15 +13,16 @@ pairs inside a group of copies:
    text's 5-grams than a link needs cannot hold a partner; only groups that pass this bound are
    opened, and the text is compared with the members.
 
-A text of a group that is close to its first member is tied to it beforehand, and such a star
-need not be searched for links within itself. Each task reports the links that connect its texts,
-not all that it finds. Popular passages are no trouble: 5-grams that many texts share are
-looked up last.
+Texts that have their least or greatest 5-gram in common, in either of two orders, are compared
+with the first of them beforehand. All texts that these links connect form a star, which need not
+be searched for links within itself. Each task reports the links that connect its texts, not all
+that it finds. Popular passages are no trouble: 5-grams that many texts share are looked up last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -160,20 +161,28 @@ def _close(sets: DataFrame) -> DataFrame:
         F.array_min("known.shingle").alias("kin")).checkpoint()
 
 
+def _hub_links(close: DataFrame) -> DataFrame:
+    """(a, b) links between texts and the first text that has the same least, or greatest, 5-gram."""
+    # Copies of one text mostly agree in one of these; hashing again gives a second order.
+    turned = F.transform("shingles", lambda x: F.xxhash64(x))
+    links = []
+    for kin in (F.array_min("shingles"), F.array_max("shingles"), F.array_min(turned), F.array_max(turned)):
+        keyed = close.select("doc_id", "n", "shingles", kin.alias("key"))
+        hubs = keyed.groupBy(F.col("key").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        hubs = hubs.join(close.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs")), "hub")
+        alike = _similar(F.size(F.array_intersect("shingles", "hubs")), F.col("n"), F.col("m"))
+        links.append(keyed.join(hubs, (F.col("key") == F.col("of")) & (F.col("doc_id") != F.col("hub"))).where(alike).select(
+            F.col("doc_id").alias("a"), F.col("hub").alias("b")).checkpoint())
+    return reduce(DataFrame.union, links)
+
+
 def similar_links(sets: DataFrame) -> DataFrame:
     """(a, b) links among ``sets`` (doc_id, shingles), all different, that connect every component."""
     close = _close(sets)
-    tied = close.withColumn("star", F.lit(None).cast("long"))
-    for kin in (F.array_min("shingles"), F.array_max("shingles")):  # copies of one text mostly agree in either
-        keyed = tied.withColumn("key", kin)
-        hubs = keyed.groupBy(F.col("key").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-        hubs = hubs.join(tied.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs"),
-                                     F.coalesce("star", "doc_id").alias("its")), "hub")
-        alike = _similar(F.size(F.array_intersect("shingles", "hubs")), F.col("n"), F.col("m"))
-        tied = keyed.join(hubs, F.col("key") == F.col("of"), "left").withColumn(
-            "star", F.when(F.col("star").isNull() & alike, F.col("its")).otherwise(F.col("star"))
-        ).select(close.columns + ["star"]).checkpoint()
-    tied = tied.withColumn("kin", F.when(F.col("star").isNull(), F.col("kin")).otherwise(F.lit(0)))
+    ties = _hub_links(close)
+    stars = component_labels(ties).select(F.col("node"), F.col("component").alias("star"))
+    tied = close.join(stars, F.col("doc_id") == F.col("node"), "left").drop("node").withColumn(
+        "kin", F.when(F.col("star").isNull(), F.col("kin")).otherwise(F.lit(0))).checkpoint()
 
     parts = tied.groupBy("kin", "star").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts")).select(
         F.col("kin").alias("k"), F.col("star").alias("s"), "parts")
@@ -194,7 +203,7 @@ def similar_links(sets: DataFrame) -> DataFrame:
     columns = ["group", "slice", "doc_id", "n", "shingles"]
     # New aliases keep the two sides apart, which both descend from the same table.
     found = queries.select([F.col(c).alias(c) for c in columns]).groupBy("group", "slice").cogroup(members.select(columns).groupBy("group", "slice"))
-    return found.applyInPandas(_opened, "a long, b long").union(tied.where("star < doc_id").select("doc_id", "star"))
+    return found.applyInPandas(_opened, "a long, b long").union(ties)
 
 
 def _hopeful(documents: DataFrame, signed: DataFrame) -> DataFrame:
