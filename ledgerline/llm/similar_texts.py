@@ -22,7 +22,6 @@ that it finds. Popular passages are no trouble: 5-grams that many texts share ar
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -165,15 +164,16 @@ def _hub_links(close: DataFrame) -> DataFrame:
     """(a, b) links between texts and the first text that has the same least, or greatest, 5-gram."""
     # Copies of one text mostly agree in one of these; hashing again gives a second order.
     turned = F.transform("shingles", lambda x: F.xxhash64(x))
-    links = []
-    for kin in (F.array_min("shingles"), F.array_max("shingles"), F.array_min(turned), F.array_max(turned)):
-        keyed = close.select("doc_id", "n", "shingles", kin.alias("key"))
-        hubs = keyed.groupBy(F.col("key").alias("of")).agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-        hubs = hubs.join(close.select(F.col("doc_id").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("hubs")), "hub")
-        alike = _similar(F.size(F.array_intersect("shingles", "hubs")), F.col("n"), F.col("m"))
-        links.append(keyed.join(hubs, (F.col("key") == F.col("of")) & (F.col("doc_id") != F.col("hub"))).where(alike).select(
-            F.col("doc_id").alias("a"), F.col("hub").alias("b")).checkpoint())
-    return reduce(DataFrame.union, links)
+    ends = F.array(F.array_min("shingles"), F.array_max("shingles"), F.array_min(turned), F.array_max(turned))
+    keyed = close.select("doc_id", F.posexplode(ends).alias("end", "key"))
+    hubs = keyed.groupBy(F.col("end").alias("at"), F.col("key").alias("of")).agg(F.min("doc_id").alias("b"))
+    met = (F.col("end") == F.col("at")) & (F.col("key") == F.col("of")) & (F.col("doc_id") != F.col("b"))
+    # Only ids until here: a text that has one hub by several ends is compared with it once.
+    pairs = keyed.join(hubs, met).select(F.col("doc_id").alias("a"), "b").distinct()
+    texts = close.select(F.col("doc_id").alias("a"), "n", "shingles")
+    others = close.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("shingles").alias("hubs"))
+    alike = _similar(F.size(F.array_intersect("shingles", "hubs")), F.col("n"), F.col("m"))
+    return pairs.join(texts, "a").join(others, "b").where(alike).select("a", "b").checkpoint()
 
 
 def similar_links(sets: DataFrame) -> DataFrame:
