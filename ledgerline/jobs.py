@@ -267,7 +267,7 @@ def customer_overview(spark: SparkSession, tables_root: str) -> DataFrame:
         products.account_product_links(logs),
         state.savings_current_state(logs.savings),
         state.card_current_state(logs.cards),
-        ledger.account_ledger(logs),
+        ledger.ledger_row_counts(logs),
     )
 
 

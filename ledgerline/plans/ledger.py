@@ -195,12 +195,11 @@ def export_ledger(ledger_with_type: DataFrame, out_root: str, single_file: bool
     return read_csv_output(spark, out_root, LEDGER_SCHEMA_DDL)
 
 
-def hot_accounts(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Accounts with more than ``hot_rows`` ledger rows, found without building the ledger.
+def ledger_row_counts(logs: Logs) -> DataFrame:
+    """(accountId, ledger_rows) of every account in the ledger, found without building it.
 
-    An account's ledger rows are the sum over its products of (measure updates x matches);
-    this is a join of two product-level tables, so per-account scans over the ledger can
-    spread only these accounts over time buckets.
+    An account's ledger rows are the sum over its products of (measure updates x matches), so
+    a join of two product-level tables is enough.
     """
     frames = []
     for spec in PRODUCTS:
@@ -211,14 +210,12 @@ def hot_accounts(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
         owners = product_owners(logs.accounts, products, spec).select("accountId", "bank_acc_id", "matches")
         frames.append(
             owners.join(counts, "bank_acc_id").select(
-                "accountId", (F.col("_u") * F.col("matches")).alias("_rows")
+                "accountId", (F.col("_u") * F.col("matches")).alias("ledger_rows")
             )
         )
-    return (
-        frames[0]
-        .unionByName(frames[1])
-        .groupBy("accountId")
-        .agg(F.sum("_rows").alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
-        .select("accountId")
-    )
+    return frames[0].unionByName(frames[1]).groupBy("accountId").agg(F.sum("ledger_rows").alias("ledger_rows"))
+
+
+def hot_accounts(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Accounts with more than ``hot_rows`` ledger rows: the ones whose scans are cut into time buckets."""
+    return ledger_row_counts(logs).where(F.col("ledger_rows") > hot_rows).select("accountId")

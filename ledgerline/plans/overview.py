@@ -13,9 +13,12 @@ def customer_overview(
     links: DataFrame,
     savings_state: DataFrame,
     card_state: DataFrame,
-    ledger: DataFrame,
+    ledger_rows: DataFrame,
 ) -> DataFrame:
-    """Accounts with a create, their products, total savings, total card debt and ledger rows."""
+    """Accounts with a create, their products, total savings, total card debt and ledger rows.
+
+    ``ledger_rows`` holds the count per account (see ``ledger.ledger_row_counts``).
+    """
     accounts = account_state.where(F.col("created_ts").isNotNull()).select(
         F.col("id").alias("accountId"), "name", "email"
     )
@@ -36,12 +39,11 @@ def customer_overview(
 
     sav = owned(SAVINGS.label, savings_state, "balance", "savings_products", "total_balance")
     crd = owned(CARD.label, card_state, "credit_used", "cards", "total_credit_used")
-    rows = ledger.groupBy("accountId").agg(F.count(F.lit(1)).alias("ledger_rows"))
     zero = F.lit(0).cast("long")
     return (
         accounts.join(sav, "accountId", "left")
         .join(crd, "accountId", "left")
-        .join(rows, "accountId", "left")
+        .join(ledger_rows, "accountId", "left")
         .select(
             "accountId",
             "name",

@@ -48,22 +48,28 @@ def _all_null(struct_col: str, df: DataFrame) -> F.Column:
 def _quality_counts(name: str, log: DataFrame) -> DataFrame:
     key = LOG_KEYS[name]
     op = F.col("op")
-    counts = log.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(op == "c", 1)).alias("creates"),
-        F.count(F.when(op == "u", 1)).alias("updates"),
-        F.count(F.when(op.isNull() | ~op.isin("c", "u"), 1)).alias("other_ops"),
-        F.count(F.when(delay_ms() > LATE_AFTER_MS, 1)).alias("late"),
-        F.count(F.when((op == "u") & _all_null("set", log), 1)).alias("empty_updates"),
-        F.count(F.when((op == "c") & F.col(f"data.{key}").isNull(), 1)).alias("keyless_creates"),
-    )
-    distinct_rows = log.distinct().select(F.count(F.lit(1))).scalar()
-    distinct_events = log.drop("received_at").distinct().select(F.count(F.lit(1))).scalar()
-    counts = counts.select(
-        "*",
-        (F.col("rows") - distinct_rows).alias("repeated_rows"),
-        (F.col("rows") - distinct_events).alias("redelivered"),
+    # One row per event, with what its deliveries add up to: every check is a sum over these.
+    arrivals = F.countDistinct("received_at") + F.max(F.col("received_at").isNull().cast("int"))
+    events = log.groupBy("id", "op", "ts", "data", "set").agg(
+        F.count(F.lit(1)).alias("copies"),
+        arrivals.alias("arrivals"),
+        F.count(F.when(delay_ms() > LATE_AFTER_MS, 1)).alias("late_copies"),
     )
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    counts = events.agg(
+        F.sum("copies").alias("rows"),
+        rows_where(op == "c").alias("creates"),
+        rows_where(op == "u").alias("updates"),
+        rows_where(op.isNull() | ~op.isin("c", "u")).alias("other_ops"),
+        F.sum("late_copies").alias("late"),
+        rows_where((op == "u") & _all_null("set", log)).alias("empty_updates"),
+        rows_where((op == "c") & F.col(f"data.{key}").isNull()).alias("keyless_creates"),
+        F.sum(F.col("copies") - F.col("arrivals")).alias("repeated_rows"),
+        F.sum(F.col("copies") - 1).alias("redelivered"),
+    ).na.fill(0)
     stacked = ", ".join(f"'{c}', `{c}`" for c in CHECKS)
     return counts.select(
         F.lit(name).alias("log"),
