@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from ledgerline.sources.files import inspect_files, read_change_files, read_multiline_json, validation
+from ledgerline.sources.files import inspect_files, quarantine, read_change_files, read_multiline_json, validation
 
 GOOD_CARD = '{\n  "id": "crd_1",\n  "op": "c",\n  "ts": 1000,\n  "data": {"card_id": "CD1", "credit_used": 0}\n}'
 GOOD_UPDATE = '{"id": "crd_1", "op": "u", "ts": 2000, "set": {"credit_used": 150}}'
@@ -64,3 +64,13 @@ def test_landing_names_and_bytes_that_need_care(spark):
     assert {(r.path, r.status) for r in found.collect()} == {
         ("cards/a b.json", "ok"), ("cards/5%25.json", "empty"), ("cards/bad.json", "malformed")}
     assert found.count() == 3
+
+
+def test_events_without_id_or_time_are_quarantined(spark):
+    root = _landing({
+        "cards/1.json": GOOD_CARD,
+        "cards/2.json": '{"op": "u", "ts": 2000, "set": {"credit_used": 150}}',
+        "cards/3.json": '{"id": "crd_1", "op": "u", "ts": null, "set": {"credit_used": 150}}',
+    })
+    bad = quarantine(inspect_files(read_change_files(spark, root)))
+    assert {(r.path, r.reason) for r in bad.collect()} == {("cards/2.json", "incomplete"), ("cards/3.json", "incomplete")}
