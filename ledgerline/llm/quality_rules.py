@@ -2,13 +2,17 @@
 
 Two kinds of evidence decide whether a document is worth training on. The base rules look at
 one text: how many words it has and how many of them stand in passages that the text repeats.
-The line rule looks across documents: a normalised line that a large share of a host's distinct
-texts contain (menus, banners, cookie notes) is boilerplate. Such lines are removed, and a
-document that loses most of its characters that way is rejected.
+The line rule looks across documents: a normalised line that a large share of a host's
+different texts contain (menus, banners, cookie notes) is boilerplate. Such lines are removed, and a document
+that loses most of its characters that way is rejected.
 
-All of it is built-in Spark expressions. The base rules never leave the row. The line rule
-shuffles one hash per line, pre-aggregated per host before the shuffle, so a line that stands in
-a third of all documents costs no more than any other.
+Copies of a text repeat all its lines, which says nothing about the lines. So a family of exact
+or near copies counts about once: texts that share a part of their signature, made of the least
+hashes of their 4-word passages, count as the member with the least key.
+
+All of it is built-in Spark expressions, and each text is read once. The line rule shuffles
+hashes only. Lines are first counted by rows, pre-aggregated per host before the shuffle; only
+those that could be boilerplate are then counted by families.
 """
 
 from __future__ import annotations
@@ -19,14 +23,23 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import words
 
 WINDOW = 8  # words in a repeated passage
+LEAST = 64  # hashes of 4-word passages that stand for a text
+BANDS, ROWS = 8, 3  # near copies share one band at least; a band is ROWS least hashes
 SYMBOLS = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
+def _signature(hashes: Column) -> Column:
+    """One hash for each band. Texts that share most of their passages have one in common."""
+    first = lambda seed: F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, F.lit(seed))))
+    least = [first(seed) for seed in range(BANDS * ROWS)]
+    return F.array(*[F.xxhash64("host", F.lit(b), *least[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)])
+
+
 def _with_repeats(df: DataFrame) -> DataFrame:
     """Replaces ``_words`` by ``n_repeat_words``: words in 8-word windows that it holds twice or more.
 
-    The hash of a window is built by doubling (2, 4, 8 words), three cheap passes instead of
+    Adds ``signature`` too, made from the 4-word windows that come up on the way. The hash of a window is built by doubling (2, 4, 8 words), three cheap passes instead of
     one that gathers eight words for each position.
     """
     kept = [c for c in df.columns if c != "_words"]
@@ -34,6 +47,10 @@ def _with_repeats(df: DataFrame) -> DataFrame:
     for width in (1, 2, 4):
         later = F.slice("_h", width + 1, F.size("_h"))
         df = df.withColumn("_h", F.zip_with("_h", later, lambda a, b: F.xxhash64(a, b)))
+        if width == 2:
+            df = df.withColumn("_least", F.slice(F.sort_array(F.array_distinct("_h")), 1, LEAST))
+            df = df.select(*kept, "_h", _signature(F.col("_least")).alias("signature"))
+            kept.append("signature")
     df = df.withColumn("_h", F.slice("_h", F.lit(1), F.greatest(F.size("_h") - (WINDOW - 1), F.lit(0))))
     repeats = F.size(F.array_distinct("_h")) < F.size("_h")
     placed = F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
@@ -64,36 +81,63 @@ def line_key(line: Column) -> Column:
 
 
 def base_measures(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of each text."""
-    df = documents.select("doc_id", "text", words(F.col("text")).alias("_words"), _lines(F.col("text")).alias("_lines"))
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of each text.
+
+    And what the line rule needs: row (a number), host, text_key (hash of host and text),
+    line_keys, line_chars and signature.
+    """
+    df = documents.select(
+        "doc_id", "text", F.col("source").alias("host"), words(F.col("text")).alias("_words"), _lines(F.col("text")).alias("_lines"))
     return _with_repeats(df.select(
         "doc_id",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.monotonically_increasing_id().alias("row"),
+        "host",
+        F.xxhash64("host", "text").alias("text_key"),
+        F.transform("_lines", line_key).alias("line_keys"),
+        F.transform("_lines", lambda x: F.length(x)).alias("line_chars"),
         "_words",
     ))
 
 
-def common_lines(documents: DataFrame, line_share: float, least_documents: int) -> DataFrame:
+def _families(texts: DataFrame) -> DataFrame:
+    """(member, family) of the ``texts`` (text_key, signature) that have near copies among them."""
+    bands = texts.select("text_key", F.explode("signature").alias("band")).distinct()
+    shared = bands.groupBy(F.col("band").alias("of")).agg(F.min("text_key").alias("family"), F.max("text_key").alias("last"))
+    shared = shared.where("family < last").select("of", "family")
+    return bands.join(shared, F.col("band") == F.col("of")).groupBy(F.col("text_key").alias("member")).agg(F.min("family").alias("family"))
+
+
+def common_lines(base: DataFrame, line_share: float, least_documents: int) -> DataFrame:
     """(doc_id, lines, share): a document's boilerplate lines, and their share of its characters.
 
-    A line is boilerplate when more than ``line_share`` of the host's documents hold it, and
-    more than ``least_documents``. Documents without such lines are left out.
+    ``base`` are the base measures. A line is boilerplate when more than ``line_share``
+    of the host's different texts hold it, and more than ``least_documents``; a family of copies counts as one. Documents without
+    such lines are left out.
     """
-    df = documents.select("doc_id", F.col("source").alias("host"), _lines(F.col("text")).alias("lines"))
-    keys = df.select("host", F.explode(F.array_distinct(F.transform("lines", line_key))).alias("line"))
-    seen = keys.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least_documents)
-    hosts = df.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("all"))
-    common = seen.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > F.col("all") * line_share)
-    common = common.select(F.col("host").alias("of"), F.col("line").alias("common"))
-    size = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + F.length(x))
-    each = df.select("doc_id", "host", size.alias("size"), F.explode("lines").alias("x")).select(
-        "doc_id", "host", "size", line_key(F.col("x")).alias("line"), F.length("x").alias("n"))
-    hit = each.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    return hit.groupBy("doc_id").agg(
-        F.collect_set("line").alias("lines"), (F.sum("n") / F.max("size")).alias("share"))
+    keys = base.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
+    often = keys.groupBy(F.col("host").alias("of"), F.col("line").alias("often")).agg(F.count(F.lit(1)).alias("n"))
+    often = often.where(F.col("n") > least_documents).drop("n")
+    each = base.select("row", "host", F.explode(F.arrays_zip("line_keys", "line_chars")).alias("x")).select(
+        "row", "host", F.col("x.line_keys").alias("line"), F.col("x.line_chars").alias("chars"))
+    hit = each.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")))
+    hit = hit.groupBy("row").agg(F.collect_list(F.struct("line", "chars")).alias("hits"))
+    size = F.aggregate("line_chars", F.lit(0).cast("long"), lambda a, x: a + x)
+    hit = hit.join(base.select("row", "doc_id", "host", "text_key", "signature", size.alias("size")), "row").checkpoint()
+
+    held = hit.select("host", "text_key", F.explode("hits.line").alias("line")).distinct()
+    held = held.join(_families(hit), F.col("text_key") == F.col("member"), "left")
+    held = held.select("host", "line", F.coalesce("family", "text_key").alias("family")).distinct()
+    common = held.groupBy(F.col("host").alias("of"), F.col("line").alias("common")).agg(F.count(F.lit(1)).alias("n"))
+    hosts = base.groupBy(F.col("host").alias("at")).agg(F.count_distinct("text_key").alias("all"))
+    common = common.where(F.col("n") > least_documents).join(hosts, F.col("of").eqNullSafe(F.col("at")))
+    common = common.where(F.col("n") > F.col("all") * line_share).select("of", "common")
+    lost = hit.select("doc_id", "host", "size", F.explode("hits").alias("x")).select("doc_id", "host", "size", "x.*")
+    lost = lost.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
+    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), (F.sum("chars") / F.max("size")).alias("share"))
 
 
 def judge_documents(
@@ -116,12 +160,13 @@ def judge_documents(
     """
     # Kept as rows: a filter on the result would otherwise work out each measure many times over.
     base = base_measures(documents).checkpoint()
-    common = common_lines(documents, line_share, least_documents).select(
+    common = common_lines(base, line_share, least_documents).select(
         F.col("doc_id").alias("of"), F.col("lines").alias("common_lines"), F.col("share").alias("removed_share"))
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     return (
-        base.join(common, F.col("doc_id") == F.col("of"), "left").drop("of")
+        base.drop("row", "host", "text_key", "line_keys", "line_chars", "signature")
+        .join(common, F.col("doc_id") == F.col("of"), "left").drop("of")
         .withColumn("removed_share", F.coalesce("removed_share", F.lit(0.0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= most_removed))
@@ -137,4 +182,4 @@ def without_lines(text: Column, keys: Column) -> Column:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """The quality measures and verdict of every document."""
     judged = judge_documents(spark.read.parquet(f"{tables}/documents.parquet"))
-    return judged.drop("common_lines")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_share", "base_failed", "kept")

@@ -52,6 +52,19 @@ def test_boilerplate_lines_reject_what_holds_little_else(spark):
     assert cut.first()[0] == own(0)
 
 
+def test_a_family_of_copies_is_no_boilerplate(spark):
+    """Exact copies, and near copies with a changed word in some lines, beside a banner on unrelated texts."""
+    rng = np.random.default_rng(2)
+    line = lambda: " ".join(f"w{k}" for k in rng.integers(0, 5000, 12))
+    text = [line() for _ in range(20)]
+    near = lambda i: "\n".join(x + f" c{i}" if rng.random() < 0.1 else x for x in text)
+    rows = [(i, PROSE + "\n" + "\n".join(text[:5]), "a") for i in range(300)] + [(i, near(i), "b") for i in range(300, 900)]
+    rows += [(i, "home news contact\n" + "\n".join(line() for _ in range(4)), "b") for i in range(900, 940)]
+    rows += [(i, line() + "\n" + line(), "b") for i in range(940, 1500)]
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept for r in got)
+
+
 def _components(rows):
     sets = {r.doc_id: set(similar_texts.shingles(r.text).tolist()) for r in rows}
     label = {i: i for i in sets}
