@@ -2,8 +2,8 @@
 
 Two kinds of evidence decide whether a document is worth training on. The base rules look at
 one text: how many words it has and how many of them stand in passages that the text repeats.
-The line rule looks across documents: a normalised line that a large share of a host's
-different texts contain (menus, banners, cookie notes) is boilerplate. Such lines are removed, and a document
+The line rule looks across documents: a normalised line that many different texts of a host
+contain (menus, banners, cookie notes) is boilerplate. Such lines are removed, and a document
 that loses most of its characters that way is rejected.
 
 Copies of a text repeat all its lines, which says nothing about the lines. So a family of exact
@@ -111,11 +111,11 @@ def _families(texts: DataFrame) -> DataFrame:
     return bands.join(shared, F.col("band") == F.col("of")).groupBy(F.col("text_key").alias("member")).agg(F.min("family").alias("family"))
 
 
-def common_lines(base: DataFrame, line_share: float, least_documents: int) -> DataFrame:
+def common_lines(base: DataFrame, least_documents: int) -> DataFrame:
     """(doc_id, lines, share): a document's boilerplate lines, and their share of its characters.
 
-    ``base`` are the base measures. A line is boilerplate when more than ``line_share``
-    of the host's different texts hold it, and more than ``least_documents``; a family of copies counts as one. Documents without
+    ``base`` are the base measures. A line is boilerplate when more than ``least_documents``
+    different texts of the host hold it; a family of copies counts as one. Documents without
     such lines are left out.
     """
     keys = base.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
@@ -132,9 +132,7 @@ def common_lines(base: DataFrame, line_share: float, least_documents: int) -> Da
     held = held.join(_families(hit), F.col("text_key") == F.col("member"), "left")
     held = held.select("host", "line", F.coalesce("family", "text_key").alias("family")).distinct()
     common = held.groupBy(F.col("host").alias("of"), F.col("line").alias("common")).agg(F.count(F.lit(1)).alias("n"))
-    hosts = base.groupBy(F.col("host").alias("at")).agg(F.count_distinct("text_key").alias("all"))
-    common = common.where(F.col("n") > least_documents).join(hosts, F.col("of").eqNullSafe(F.col("at")))
-    common = common.where(F.col("n") > F.col("all") * line_share).select("of", "common")
+    common = common.where(F.col("n") > least_documents)
     lost = hit.select("doc_id", "host", "size", F.explode("hits").alias("x")).select("doc_id", "host", "size", "x.*")
     lost = lost.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), (F.sum("chars") / F.max("size")).alias("share"))
@@ -144,7 +142,6 @@ def judge_documents(
     documents: DataFrame,
     least_words: int = 20,
     most_repeated_percent: int = 30,
-    line_share: float = 0.1,
     least_documents: int = 20,
     most_removed: float = 0.5,
 ) -> DataFrame:
@@ -160,7 +157,7 @@ def judge_documents(
     """
     # Kept as rows: a filter on the result would otherwise work out each measure many times over.
     base = base_measures(documents).checkpoint()
-    common = common_lines(base, line_share, least_documents).select(
+    common = common_lines(base, least_documents).select(
         F.col("doc_id").alias("of"), F.col("lines").alias("common_lines"), F.col("share").alias("removed_share"))
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))

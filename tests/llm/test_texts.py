@@ -63,6 +63,14 @@ def test_a_family_of_copies_is_no_boilerplate(spark):
     rows += [(i, line() + "\n" + line(), "b") for i in range(940, 1500)]
     got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(r.kept for r in got)
+    assert {r.doc_id for r in got if r.common_lines} == set(range(900, 940))
+
+
+def test_the_limit_for_boilerplate_does_not_grow_with_the_host(spark):
+    own = lambda i: " ".join(f"t{i}x{k}" for k in range(30))
+    rows = [(i, ("subscribe to our letter\n" if i < 30 else "") + own(i), "a") for i in range(1000)]
+    got = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.where("common_lines is not null").collect()} == set(range(30))
 
 
 def _components(rows):
