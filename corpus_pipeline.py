@@ -26,8 +26,9 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects short, repetitive and boilerplate documents, and removes boilerplate lines from the others."""
-    kept = judge_documents(docs).where("kept").select(F.col("doc_id").alias("of"), "common_lines").dropDuplicates(["of"])
-    df = docs.join(kept, F.col("doc_id") == F.col("of")).withColumn("text", without_lines(F.col("text"), F.col("common_lines")))
+    kept = judge_documents(docs).where("kept").select(F.col("doc_id").alias("of"), "text_key", "common_lines").dropDuplicates(["of", "text_key"])
+    same = (F.col("doc_id") == F.col("of")) & (F.xxhash64("source", "text") == F.col("text_key"))
+    df = docs.join(kept, same).withColumn("text", without_lines(F.col("text"), F.col("common_lines")))
     return df.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -112,11 +112,11 @@ def _families(texts: DataFrame) -> DataFrame:
 
 
 def common_lines(base: DataFrame, least_documents: int) -> DataFrame:
-    """(doc_id, lines, share): a document's boilerplate lines, and their share of its characters.
+    """(row, lines, share): a row's boilerplate lines, and their share of its characters.
 
     ``base`` are the base measures. A line is boilerplate when more than ``least_documents``
-    different texts of the host hold it; a family of copies counts as one. Documents without
-    such lines are left out.
+    different texts of the host hold it; a family of copies counts as one. Rows without such
+    lines are left out.
     """
     keys = base.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
     often = keys.groupBy(F.col("host").alias("of"), F.col("line").alias("often")).agg(F.count(F.lit(1)).alias("n"))
@@ -126,16 +126,16 @@ def common_lines(base: DataFrame, least_documents: int) -> DataFrame:
     hit = each.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")))
     hit = hit.groupBy("row").agg(F.collect_list(F.struct("line", "chars")).alias("hits"))
     size = F.aggregate("line_chars", F.lit(0).cast("long"), lambda a, x: a + x)
-    hit = hit.join(base.select("row", "doc_id", "host", "text_key", "signature", size.alias("size")), "row").checkpoint()
+    hit = hit.join(base.select("row", "host", "text_key", "signature", size.alias("size")), "row").checkpoint()
 
     held = hit.select("host", "text_key", F.explode("hits.line").alias("line")).distinct()
     held = held.join(_families(hit), F.col("text_key") == F.col("member"), "left")
     held = held.select("host", "line", F.coalesce("family", "text_key").alias("family")).distinct()
     common = held.groupBy(F.col("host").alias("of"), F.col("line").alias("common")).agg(F.count(F.lit(1)).alias("n"))
     common = common.where(F.col("n") > least_documents)
-    lost = hit.select("doc_id", "host", "size", F.explode("hits").alias("x")).select("doc_id", "host", "size", "x.*")
+    lost = hit.select("row", "host", "size", F.explode("hits").alias("x")).select("row", "host", "size", "x.*")
     lost = lost.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), (F.sum("chars") / F.max("size")).alias("share"))
+    return lost.groupBy("row").agg(F.collect_set("line").alias("lines"), (F.sum("chars") / F.max("size")).alias("share"))
 
 
 def judge_documents(
@@ -150,20 +150,21 @@ def judge_documents(
     ``base_failed``: under ``least_words`` words, or more than ``most_repeated_percent`` of them
     in repeated passages. ``kept``: passes that, and boilerplate lines are at most
     ``most_removed`` of its characters. ``common_lines``: keys of the lines to remove.
+    ``text_key``: hash of source and text, which tells rows with one doc_id apart.
 
     A null or empty text has no words and fails. A null source is a host of its own. Other
-    columns are ignored. Rows that share a doc_id are judged by the boilerplate of them all.
-    An empty table gives an empty result.
+    columns are ignored. Rows that share a doc_id are judged each by its own text. An empty
+    table gives an empty result.
     """
     # Kept as rows: a filter on the result would otherwise work out each measure many times over.
     base = base_measures(documents).checkpoint()
     common = common_lines(base, least_documents).select(
-        F.col("doc_id").alias("of"), F.col("lines").alias("common_lines"), F.col("share").alias("removed_share"))
+        F.col("row").alias("of"), F.col("lines").alias("common_lines"), F.col("share").alias("removed_share"))
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     return (
-        base.drop("row", "host", "text_key", "line_keys", "line_chars", "signature")
-        .join(common, F.col("doc_id") == F.col("of"), "left").drop("of")
+        base.drop("host", "line_keys", "line_chars", "signature")
+        .join(common, F.col("row") == F.col("of"), "left").drop("row", "of")
         .withColumn("removed_share", F.coalesce("removed_share", F.lit(0.0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= most_removed))

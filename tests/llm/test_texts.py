@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import classifier, language, licenses, mixing, packing, quality_rules, similar_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n long, size long"
@@ -73,6 +74,18 @@ def test_the_limit_for_boilerplate_does_not_grow_with_the_host(spark):
     assert {r.doc_id for r in got.where("common_lines is not null").collect()} == set(range(30))
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    banner = " ".join(f"menu{k}" for k in range(24))
+    own = lambda i: " ".join(f"t{i}x{k}" for k in range(40))
+    rows = [(i, f"{banner}\n{own(i)}", "a") for i in range(30)]
+    rows += [rows[0], rows[0], (1, banner + "\nshort", "a")]
+    table = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string")
+    got = quality_rules.judge_documents(table).collect()
+    assert len(got) == 33 and sum(r.kept for r in got) == 32 and len({r.removed_share for r in got if r.doc_id == 0}) == 1
+    left = corpus_pipeline.apply_quality_rules(spark, table, "").collect()
+    assert sorted(r.text for r in left) == sorted([own(i) for i in range(30)] + [own(0)] * 2)
+
+
 def _components(rows):
     sets = {r.doc_id: set(similar_texts.shingles(r.text).tolist()) for r in rows}
     label = {i: i for i in sets}
