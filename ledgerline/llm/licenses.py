@@ -1,9 +1,10 @@
-"""Finds software and content licences by their sentences.
+"""Finds software and content licences by their sentences, notices and tags.
 
-Each sentence of a text is normalised and looked up among the known licence sentences. What
-remains of the text is a short sequence of sentence identifiers, and a licence is a rule: the
-identifiers that must follow one another. Rules are tried in order, longer ones first, and a
-sentence counts for one licence only.
+A text is reduced to its words first, in lower case, so line ends, comment marks and list numbers
+do not matter. Two kinds of evidence are looked for in it. Licence texts are known by their
+sentences: a rule names the sentences that must follow one another, and a sentence counts for one
+licence only. Notices ("licensed under ...", "redistribute it under the terms of ...", SPDX tags)
+are known by the name and version of a licence after them.
 
 Everything happens inside the row with built-in functions; nothing is shuffled. Texts without
 any of the words that licence sentences use are passed over at once.
@@ -16,25 +17,18 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of public licence texts and notices, by identifier. A semicolon ends a sentence too.
+# Sentences of public licence texts, by identifier; those with changing names start after them.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "mit-name": "Released under the MIT License.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "may be used to endorse or promote products derived from this software without specific prior written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "apache-name": "Licensed under the Apache License, Version 2.0.",
-    "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License");',
-    "apache-comply": "you may not use this file except in compliance with the License.",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl3-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
-    "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
-    "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
-    "cc-by-name": "Licensed under CC BY 4.0.",
+    "isc-older": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
 }
 
@@ -43,20 +37,65 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("Apache-2.0", ["apache-notice", "apache-comply"]),
-    ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
-    ("Apache-2.0", ["apache-name"]),
-    ("GPL-3.0-or-later", ["gpl3-notice"]),
-    ("GPL-3.0-only", ["gpl3-name"]),
-    ("GPL-2.0-or-later", ["gpl2-terms", "gpl2-version"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
-    ("CC-BY-4.0", ["cc-by-name"]),
+    ("ISC", ["isc-older"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
-# Every known sentence has one of these.
-ANCHORS = r"(?i)licen[sc]e|copyright|permission|permitted|redistribut|rights reserved"
+# What leads to the name of a licence in a notice.
+NOTICE = (
+    r"(?<! not)(?<! not be) (?:(?:licensed|released|distributed|redistributed|published|available|provided|offered|modify it|subject)"
+    r" (?:under|to)(?: either of)?(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?|spdx license identifier) ")
+
+# Different ways to write a name, made equal one after another.
+SPELLINGS = [
+    (r"licence", "license"),
+    (r" gnu(?= )", ""),
+    (r" as published by the free software foundation", ""),
+    (r"(?: either)? (?:version|v) ?(?=\d)", " "),
+    (r"(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?", " or later"),
+]
+
+
+def _gnu(name: str, version: str) -> list[tuple[str, str]]:
+    short, words = name.lower(), {"GPL": "", "LGPL": "(?:lesser|library) ", "AGPL": "affero "}[name]
+    major, minor = version.split(".")
+    number = f"{major}(?: 0)?+" if minor == "0" else f"{major} {minor}"
+    pattern = rf"(?:{words}general public license|{short})(?: license)? ?v?{number}(?! \d)"
+    return [(f"{name}-{version}-or-later", pattern + " or later"), (f"{name}-{version}-only", pattern + "(?! or later)")]
+
+
+def _creative_commons(version: str) -> list[tuple[str, str]]:
+    more = {"NC": " (?:nc|non ?commercial)", "SA": " (?:sa|share ?alike)", "ND": " (?:nd|no ?deriv(?:ative)?s(?: works)?)"}
+    kinds = [["NC", "SA"], ["NC", "ND"], ["NC"], ["SA"], ["ND"], []]
+    return [("-".join(["CC-BY", *kind, version]),
+             "(?:cc|creative commons) (?:by|attribution)" + "".join(more[k] for k in kind) + "(?: license)? " + version.replace(".", " "))
+            for kind in kinds]
+
+
+# Licences by SPDX identifier, and the names that notices use for them.
+NAMES = [
+    ("BSD-3-Clause", r"bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd"),
+    ("BSD-2-Clause", r"bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd"),
+    ("MIT", r"mit|expat"),
+    ("Apache-2.0", r"apache(?: software)?(?: license)? 2(?: 0)?"),
+    ("ISC", r"isc"),
+    *_gnu("GPL", "3.0"), *_gnu("GPL", "2.0"), *_gnu("LGPL", "3.0"), *_gnu("LGPL", "2.1"), *_gnu("LGPL", "2.0"), *_gnu("AGPL", "3.0"),
+    ("MPL-2.0", r"(?:mozilla public license|mpl) 2(?: 0)?"),
+    ("MPL-1.1", r"(?:mozilla public license|mpl) 1 1"),
+    ("EPL-2.0", r"(?:eclipse public license|epl) 2(?: 0)?"),
+    ("EPL-1.0", r"(?:eclipse public license|epl) 1(?: 0)?"),
+    ("BSL-1.0", r"boost software license|bsl 1 0"),
+    ("Zlib", r"zlib"),
+    ("Unlicense", r"unlicense"),
+    *[x for version in ("4.0", "3.0", "2.5", "2.0") for x in _creative_commons(version)],
+    ("CC0-1.0", r"(?:creative commons )?cc0|creative commons zero"),
+]
+
+# Every known sentence and notice has one of these.
+ANCHORS = r"(?i)licen[sc]e|copyright|permission|permitted|redistribut|rights reserved|public domain|(?:released|distributed|published|available|provided|offered|subject)\s+(?:under|to)\s"
 
 
 def normalised(sentence: str) -> str:
@@ -64,37 +103,44 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
-def _identified(text: Column, separator: str) -> Column:
-    """The identifiers of the known sentences in a text that is cut at ``separator``, as |a|b|."""
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (normalised(sentence), name)])
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
-    names = F.transform(F.split(text, separator), lambda s: F.element_at(known, plain(s)))
-    return F.concat(F.lit("|"), F.array_join(F.array_compact(names), "|"), F.lit("|"))
+def _quoted(words: Column) -> Column:
+    """The licences whose rules the known sentences in ``words`` meet, as |a|b|, among other identifiers."""
+    for name, sentence in sorted(SENTENCES.items(), key=lambda x: -len(x[1])):
+        words = F.replace(words, F.lit(f" {normalised(sentence)} "), F.lit(f" |{name}| "))
+    found = F.concat(F.lit("|"), F.array_join(F.regexp_extract_all(words, F.lit(r"\|([^|]+)\|"), F.lit(1)), "|"), F.lit("|"))
+    for licence, names in RULES:
+        found = F.replace(found, F.lit("|" + "|".join(names) + "|"), F.lit(f"|{licence}|"))
+    return found
 
 
-def _matched(sequence: Column) -> Column:
-    """The licences whose rules the sequence meets, in the order of the rules."""
-    found = []
-    for licence, names in RULES:
-        wanted = "|" + "|".join(names) + "|"
-        found.append(F.when(F.contains(sequence, F.lit(wanted)), licence))
-        sequence = F.replace(sequence, F.lit(wanted), F.lit("|"))
-    return F.array_compact(F.array(*found))
+def _notices(words: Column) -> Column:
+    """The words after each notice in ``words``, with = before them."""
+    marked = F.regexp_replace(words, NOTICE, " = ")
+    after = F.array_join(F.regexp_extract_all(marked, F.lit(r"= (?:[^= ]+ ){1,30}"), F.lit(0)), "")
+    for spelling, plain in SPELLINGS:
+        after = F.regexp_replace(after, spelling, plain)
+    return after
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
     """The licences named or quoted in each row of ``documents`` (doc_id, text).
 
     One row for each row: doc_id and licenses, an array without repeats, empty if there are none
-    or the text is null. A sentence may be wrapped over lines, or be a line of its own after
-    text without a full stop. Other columns are ignored. An empty table gives an empty result.
+    or the text is null. Sentences may be wrapped over lines, stand in comments, or follow other
+    text without a full stop. A notice may name several licences, joined by "or" or "and". Other
+    columns are ignored. An empty table gives an empty result.
     """
-    hopeful = F.col("text").rlike(ANCHORS)
-    df = documents.select("doc_id", F.when(hopeful, F.col("text")).alias("text"))
-    df = df.select("doc_id", _identified(F.col("text"), r"(?<=[.;])\s+|\n\s*\n").alias("sentences"),
-                   _identified(F.col("text"), r"\n").alias("lines"))
-    both = F.array_union(_matched(F.col("sentences")), _matched(F.col("lines")))
-    return df.select("doc_id", F.coalesce(both, F.array().cast("array<string>")).alias("licenses"))
+    hopeful = F.when(F.col("text").rlike(ANCHORS), F.col("text"))
+    plain = F.regexp_replace(F.lower(F.regexp_replace(hopeful, r"(?<=\d)\+", " or later ")), r"[^\p{L}\p{N}]+", " ")
+    df = documents.select("doc_id", F.concat(F.lit(" "), plain, F.lit(" ")).alias("words"))
+    df = df.select("doc_id", _quoted(F.col("words")).alias("quoted"), _notices(F.col("words")).alias("notices"))
+    names, found = dict(NAMES), []
+    for licence in dict.fromkeys([*names, *dict(RULES)]):
+        here = F.contains("quoted", F.lit(f"|{licence}|"))
+        if licence in names:
+            here |= F.col("notices").rlike(rf"= (?:[^=]* (?:or|and) (?:the )?)?(?:{names[licence]}) ")
+        found.append(F.when(here, licence))
+    return df.select("doc_id", F.coalesce(F.array_compact(F.array(*found)), F.array().cast("array<string>")).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -179,6 +179,29 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert all(re.search(licenses.ANCHORS, s) or k in ("gpl2-version", "cc-by-nc-name", "cc-by-name", "gpl3-notice") for k, s in part.items())
 
 
+def test_licences_are_found_in_comments_collapsed_texts_and_notices(spark):
+    """The headers are made up for the test from public licence texts."""
+    part = licenses.SENTENCES
+    header = lambda mark, *parts: "\n".join(f"{mark} {x}".rstrip() for p in parts for x in (*re.findall(r".{1,70}(?: |$)", p), ""))
+    mit = ["Copyright (c) 2020 A. Body", part["mit-grant"], part["mit-notice"]]
+    bsd = ["Copyright 2020 A. Body", part["bsd-grant"], "1. " + part["bsd-source"], "2. " + part["bsd-binary"]]
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU %s General Public License as published by the Free Software Foundation; either version %s of the License, or (at your option) any later version."
+    wanted = {
+        header(" *", *mit): ["MIT"], " ".join(mit): ["MIT"], header("#", *bsd): ["BSD-2-Clause"], " ".join(bsd): ["BSD-2-Clause"],
+        header("//", *bsd, "3. Neither the name of A. Body nor the names of others " + part["bsd-endorse"]): ["BSD-3-Clause"],
+        "Licensed under the MIT License.": ["MIT"], "It is not licensed under the MIT License.": [],
+        header("#", gnu % ("Lesser", "2.1")): ["LGPL-2.1-or-later"], gnu % ("Affero", "3"): ["AGPL-3.0-or-later"], gnu % ("", "2"): ["GPL-2.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"], "Released under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "// SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"], "# SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file': ["Apache-2.0"],
+    }
+    got = dict(licenses.find_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect())
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.judge_documents, similar_texts.similar_texts, mixing.mix_documents, packing.pack_documents, licenses.find_licenses,
 ])
