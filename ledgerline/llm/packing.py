@@ -32,18 +32,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(path: str):
-    """A byte-level BPE vocabulary file as an encoder of plain text; no string is special to it."""
+    """A byte-level BPE vocabulary file as an encoder. The file's added tokens keep their ids inside a text."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, added = content["model"]["vocab"], {x["content"]: x["id"] for x in content["added_tokens"]}
     # The file writes each byte as a printable character: itself if it is one, else from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added and all(c in byte_of for c in token)}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def plan_group(lengths: list[int], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
@@ -114,7 +114,7 @@ def _pack(vocabulary: str):
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                texts.append(np.array([*encoder.encode_ordinary(text.as_py() or ""), END], "<u4"))
+                texts.append(np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END], "<u4"))
                 held += len(texts[-1])
                 if held >= GROUP_TOKENS:
                     yield packed()

@@ -145,6 +145,11 @@ def test_packing_holds_every_token_once_without_padding(documents):
         assert ids == encoder.encode_ordinary(row.text or "") + [0]
 
 
+def test_added_tokens_inside_a_text_keep_their_ids(spark):
+    rows = packing.pack_documents(spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")).collect()
+    assert np.frombuffer(b"".join(r.ids for r in sorted(rows, key=lambda r: r.start)), "<u4").tolist() == [64, 220, 50256, 275, 0]
+
+
 def test_language_spans_follow_the_text(spark):
     english, german = "the house and the water of this other thing ", "der garten und die strasse von einem schoenen haus "
     known = spark.createDataFrame([(1, english * 20, "en"), (2, german * 20, "de"), (3, None, "en")], "doc_id long, text string, lang string")
