@@ -5,7 +5,8 @@ the tree best bin first: a priority queue holds the branches not yet taken, and
 nearest centre is taken next, so leaves come up in order of promise. How many leaves a search
 visits is not fixed by hand. It is widened until the wanted recall is reached: the exact
 neighbours of some calibration queries are found by comparing them with all vectors, and the
-visits needed to meet the wanted share of them are used for all searches.
+visits needed to meet the wanted share of them are used for all searches. A search whose leaves
+hold too few vectors by then goes on until they hold enough.
 
 Searches and vectors meet in a join on the leaf. A leaf with very many vectors (thousands of
 equal ones, say) is dealt out in slices, and each slice returns only its best.
@@ -90,13 +91,20 @@ def leaf_of(nodes: list, vectors: np.ndarray) -> np.ndarray:
     return leaf
 
 
-def leaves_by_promise(nodes: list, vector: np.ndarray, most: int | None = None) -> list[int]:
-    """The leaves in the order in which a best-bin-first search visits them."""
-    queue, found = [(0.0, 0, 0)], []
-    while queue and (most is None or len(found) < most):
+def leaves_by_promise(
+    nodes: list, vector: np.ndarray, visits: int | None = None, sizes: dict[int, int] | None = None, least: int = 0
+) -> list[int]:
+    """The leaves in the order in which a best-bin-first search visits them.
+
+    All of them, or the first ``visits`` and as many more as it takes to hold ``least`` vectors
+    by the ``sizes`` of the leaves.
+    """
+    queue, found, held = [(0.0, 0, 0)], [], 0
+    while queue and (visits is None or len(found) < visits or held < least):
         _, _, node = heapq.heappop(queue)
         if node < 0:
             found.append(-1 - node)
+            held += sizes.get(-1 - node, 0) if sizes else 0
             continue
         centres, to = nodes[node]
         for distance, target in zip(((centres - vector) ** 2).sum(axis=1), to):
@@ -144,8 +152,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance. Ties go to the
     smaller vec_id. A query is never its own neighbour. Vectors that are null or all zero, or
     have a null or non-finite component, take no part; all others must have one length. With
-    fewer than ``k`` other vectors, all are found if their leaves are visited. An empty table
-    gives an empty result.
+    fewer than ``k`` other vectors, all are found. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     vectors = vectors.where(usable(F.col("vector"))).select("vec_id", F.col("vector").cast("array<double>"), is_query.alias("asks"))
@@ -170,9 +177,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
         needed.append(order[row["query_id"]][row["leaf"]] + 1)
     visits = int(np.quantile(needed, recall, method="higher")) if needed else None
 
+    sizes = spark.sparkContext.broadcast({r["leaf"]: r["count"] for r in filed_vectors.groupBy("leaf").count().collect()})
+
     @F.pandas_udf("array<long>")
     def visited(own: pd.Series) -> pd.Series:
-        return pd.Series([leaves_by_promise(tree.value, np.array(v, float), visits) for v in own])
+        return pd.Series([leaves_by_promise(tree.value, np.array(v, float), visits, sizes.value, k + 1) for v in own])
 
     counts = filed_vectors.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices"))
     counts = F.broadcast(counts)  # a row for each leaf, of which the sample's size allows few

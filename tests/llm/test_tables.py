@@ -43,6 +43,13 @@ def test_neighbours_are_found_and_odd_vectors_left_out(spark):
     assert neighbours.search(vectors.where("false"), F.lit(True)).count() == 0
 
 
+def test_a_query_alone_in_its_leaf_finds_enough_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "fit_tree", lambda vectors: [(np.array([[0.5], [10.0], [20.0]]), [-1, -2, -3])])
+    points = [(0, [0.5])] + [(i, [10.0 if i < 300 else 20.0]) for i in range(1, 600)]
+    got = neighbours.search(spark.createDataFrame(points, "vec_id long, vector array<double>"), F.col("vec_id") == 0)
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     """The turns are made up for the test."""
     tools = {"add": {"a": ("integer", True), "b": ("number", False)}}
