@@ -211,5 +211,8 @@ def sorted_ledger(logs: Logs) -> DataFrame:
 
 
 def single_partition_ledger(logs: Logs) -> DataFrame:
-    """The sorted ledger collapsed into one partition (one output file) without a shuffle."""
-    return sorted_ledger(logs).coalesce(1)
+    """The sorted ledger collapsed into one partition (one output file) without a shuffle.
+
+    It is checkpointed first, so the sort runs in parallel and the one task only streams its rows.
+    """
+    return sorted_ledger(logs).checkpoint().coalesce(1)

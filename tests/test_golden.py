@@ -3,6 +3,7 @@ import tempfile
 from ledgerline.plans.ledger import account_ledger, card_ledger, export_ledger, savings_ledger, sort_ledger
 from ledgerline.operators.changelog import keyed_creates, link_events, updates
 from ledgerline.operators.links import product_owners
+from ledgerline.plans.steps import single_partition_ledger
 from ledgerline.schemas import CARD, SAVINGS
 from tests.events import GOLDEN_LEDGER, golden_logs
 
@@ -13,6 +14,12 @@ def test_golden_ledger_rows_and_order(spark):
     assert rows == GOLDEN_LEDGER
 
 
+def test_single_partition_ledger_is_sorted_before_it_is_gathered(spark):
+    ledger = single_partition_ledger(golden_logs(spark))
+    assert [tuple(r) for r in ledger.drop("account_type").collect()] == GOLDEN_LEDGER
+    assert ledger.rdd.getNumPartitions() == 1 and "Sort" not in ledger._jdf.queryExecution().executedPlan().toString()
+
+
 def test_golden_intermediate_counts(spark):
     logs = golden_logs(spark)
     assert [updates(df).count() for df in (logs.accounts, logs.cards, logs.savings)] == [6, 7, 7]
