@@ -122,14 +122,21 @@ def _shards(rows):
 
 
 def test_shards_are_even_and_keep_groups_together(spark, documents):
-    rows = sharding.balanced_shards(documents.withColumn("key", F.xxhash64("text")), 7).collect()
+    linked = F.when(F.col("doc_id") % 50 % 5 < 3, F.xxhash64("text"))  # the others have no key
+    rows = sharding.balanced_shards(documents.withColumn("key", linked), 7).collect()
     sizes = _shards(rows)
     assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert sorted((str(r.doc_id), r.n) for r in rows) == sorted((str(r.doc_id), r.n) for r in documents.collect())
     where = collections.defaultdict(set)
     for r in rows:
         where[r.key].add(r.shard)
-    assert all(len(s) == 1 for s in where.values())
+    assert all(len(s) == 1 for key, s in where.items() if key is not None) and len(where) > 30
+
+
+def test_shards_full_of_pairs_cut_hardly_any(spark):
+    rows = sharding.balanced_shards(spark.range(2000).selectExpr("id", "id div 2 as key"), 8).collect()
+    assert set(_shards(rows).values()) == {250}
+    assert len({(r.key, r.shard) for r in rows}) <= 1000 + 8
 
 
 def test_a_group_larger_than_a_shard_takes_as_few_as_it_can(spark):
