@@ -24,19 +24,20 @@ WIDTH = 8  # hashes in a run
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-RUN = "run string, up string, place int, hashes string"
+RUN = "run string, up string, place int, hashes binary"
 
+# Hashes are kept as 32 bytes each, and are hashed again as hexadecimal text.
 CLIMB = """
 WITH RECURSIVE climb (leaf, step, up, place, folded, beside) AS (
-    SELECT leaf, 0, up, place, now, '' FROM {leaves}
+    SELECT leaf, 0, up, place, unhex(now), X'' FROM {leaves}
     UNION ALL
     SELECT c.leaf, c.step + 1, r.up, r.place,
-           sha2(concat(substr(r.hashes, 1, 64 * c.place), c.folded, substr(r.hashes, 64 * c.place + 65)), 256),
-           concat(substr(r.hashes, 1, 64 * c.place), substr(r.hashes, 64 * c.place + 65))
+           unhex(sha2(lower(hex(concat(substr(r.hashes, 1, 32 * c.place), c.folded, substr(r.hashes, 32 * c.place + 33)))), 256)),
+           concat(substr(r.hashes, 1, 32 * c.place), substr(r.hashes, 32 * c.place + 33))
     FROM climb c JOIN {runs} r ON c.up = r.run
 )
-SELECT leaf, max_by(folded, step) AS folded_root,
-       sha2(array_join(transform(sort_array(collect_list(struct(step, beside))), x -> x.beside), ''), 256) AS proof_sha256
+SELECT leaf, lower(hex(max_by(folded, step))) AS folded_root,
+       sha2(array_join(transform(sort_array(collect_list(struct(step, beside))), x -> lower(hex(x.beside))), ''), 256) AS proof_sha256
 FROM climb GROUP BY leaf
 """
 
@@ -73,7 +74,7 @@ def _tree(nodes: DataFrame, sizes: dict[int, int], links: dict[int, tuple[str, i
             F.when(last, F.col("top_up")).otherwise(_run_id(F.col("tree"), level + 1, F.expr(f"at div {WIDTH}"))).alias("up"),
             F.when(last, F.col("top_place")).otherwise(F.expr(f"at % {WIDTH}")).cast("int").alias("place"),
         ).checkpoint()
-        rows = run.select("run", "up", "place", "hashes")
+        rows = run.select("run", "up", "place", F.unhex("hashes").alias("hashes"))
         runs = rows if runs is None else runs.union(rows)
         nodes = run.select("tree", "at", F.sha2("hashes", 256).alias("hash"))
         level += 1

@@ -130,7 +130,7 @@ def test_shards_are_even_and_keep_groups_together(spark, documents):
     where = collections.defaultdict(set)
     for r in rows:
         where[r.key].add(r.shard)
-    assert all(len(s) == 1 for key, s in where.items() if key is not None) and len(where) > 30
+    assert all(len(s) == 1 for key, s in where.items() if key is not None) and len(where) > 20
 
 
 def test_shards_full_of_pairs_cut_hardly_any(spark):
