@@ -7,10 +7,11 @@ eight neighbours, with a link to the run that holds their own hash.
 
 A recursive query checks documents. Each climbs from its leaf to the root along those links: at
 every run it folds its hash into those of its neighbours, and adds them to its proof. A document
-whose text has changed since arrives at another root.
+whose text has changed since arrives at another root. Leaves of one run have the same way up and
+the same neighbours there, so they climb together, in one row with a hash for each.
 
-The recursion holds a few short columns per document and level, about log8 of the number of
-documents. Only one row for each language passes through the driver.
+There are about log8 of the number of documents levels. Only one row for each language passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -28,17 +29,17 @@ RUN = "run string, up string, place int, hashes binary"
 
 # Hashes are kept as 32 bytes each, and are hashed again as hexadecimal text.
 CLIMB = """
-WITH RECURSIVE climb (leaf, step, up, place, folded, beside) AS (
-    SELECT leaf, 0, up, place, unhex(now), X'' FROM {leaves}
+WITH RECURSIVE climb (run, step, up, place, folded, beside) AS (
+    SELECT run, 0, up, place, folded, X'' FROM {leaves}
     UNION ALL
-    SELECT c.leaf, c.step + 1, r.up, r.place,
-           unhex(sha2(lower(hex(concat(substr(r.hashes, 1, 32 * c.place), c.folded, substr(r.hashes, 32 * c.place + 33)))), 256)),
+    SELECT c.run, c.step + 1, r.up, r.place,
+           transform(c.folded, x -> unhex(sha2(lower(hex(concat(substr(r.hashes, 1, 32 * c.place), x, substr(r.hashes, 32 * c.place + 33)))), 256))),
            concat(substr(r.hashes, 1, 32 * c.place), substr(r.hashes, 32 * c.place + 33))
     FROM climb c JOIN {runs} r ON c.up = r.run
 )
-SELECT leaf, lower(hex(max_by(folded, step))) AS folded_root,
-       sha2(array_join(transform(sort_array(collect_list(struct(step, beside))), x -> lower(hex(x.beside))), ''), 256) AS proof_sha256
-FROM climb GROUP BY leaf
+SELECT run, max_by(folded, step) AS folded,
+       array_join(transform(sort_array(collect_list(struct(step, beside))), x -> lower(hex(x.beside))), '') AS above
+FROM climb GROUP BY run
 """
 
 
@@ -103,34 +104,50 @@ def verified_documents(documents: DataFrame, now: Column) -> DataFrame:
         return leaves.select("doc_id", *[F.col("hash").alias(c) for c in ("leaf", "subroot", "root", "proof_sha256", "folded_root")], F.lit(True).alias("verified"))
     trees = F.broadcast(spark.createDataFrame([(i, x) for i, x in enumerate(langs)], "tree int, of string"))
     leaves = leaves.join(trees, F.col("lang").eqNullSafe(F.col("of"))).drop("lang", "of")
-    leaves = numbered(leaves, "tree", ["doc_id", "hash", "now"], "at").withColumn(
-        "leaf", F.concat_ws("/", "tree", "at")).checkpoint()
-
-    above = len(langs)  # the tree over all languages
-    links = {i: (f"{above}/0/{i // WIDTH}", i % WIDTH) for i in range(len(langs))} if len(langs) > 1 else {}
-    runs, subroots = _tree(leaves, {i: counts[x] for i, x in enumerate(langs)}, links)
+    leaves = numbered(leaves, "tree", ["doc_id", "hash", "now"], "at")
+    first = leaves.groupBy("tree", F.expr(f"at div {WIDTH}").alias("at")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("at").alias("i"), "doc_id", F.unhex("hash").alias("hash"), F.unhex("now").alias("now")))).alias("leaves"))
+    first = first.withColumn("run", F.concat_ws("/", "tree", "at")).checkpoint()
+
+    lone = F.col("tree").isin([i for i, x in enumerate(langs) if counts[x] == 1])  # such a leaf is its language's hash
+    text = lambda hashes: F.array_join(F.transform(hashes, lambda x: F.lower(F.hex(x))), "")
+    own = text(F.col("leaves.hash"))
+    others = lambda i: (F.substring(own, F.lit(1), 64 * i), F.substring(own, 64 * i + 65, F.length(own)))
+    fold = lambda x, i: F.when(lone, x["now"]).otherwise(F.unhex(F.sha2(F.concat(others(i)[0], F.lower(F.hex(x["now"])), others(i)[1]), 256)))
+    nodes = first.select("tree", "at", F.when(lone, own).otherwise(F.sha2(own, 256)).alias("hash"))
+
+    top = len(langs)  # the tree over all languages
+    links = {i: (f"{top}/0/{i // WIDTH}", i % WIDTH) for i in range(len(langs))} if len(langs) > 1 else {}
+    sizes = {i: -(-counts[x] // WIDTH) for i, x in enumerate(langs)}
+    runs, subroots = _tree(nodes, sizes, links)
     subroots = subroots.checkpoint()
-    top_runs, root = _tree(subroots.select(F.lit(above).alias("tree"), F.col("tree").alias("at"), "hash"), {above: len(langs)}, {})
-    parts = [x for x in (runs, top_runs) if x is not None] or [spark.createDataFrame([], RUN)]
-    runs = parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
+    top_runs, root = _tree(subroots.select(F.lit(top).alias("tree"), F.col("tree").alias("at"), "hash"), {top: len(langs)}, {})
     root = root.first()["hash"]
-
-    one = F.col("tree").isin([i for i, x in enumerate(langs) if counts[x] == 1])  # a lone leaf is its language's hash
-    names = spark.createDataFrame([(i, *links.get(i, (None, None))) for i in range(len(langs))], "of int, top_up string, top_place int")
-    start = leaves.join(F.broadcast(names), F.col("tree") == F.col("of")).select(
-        "leaf", "now",
-        F.when(one, F.col("top_up")).otherwise(_run_id(F.col("tree"), 0, F.expr(f"at div {WIDTH}"))).alias("up"),
-        F.when(one, F.col("top_place")).otherwise(F.expr(f"at % {WIDTH}")).cast("int").alias("place"))
+    stored = spark.createDataFrame([], RUN)
+    for more in (runs, top_runs):
+        stored = stored if more is None else stored.union(more)
+
+    single = F.col("tree").isin([i for i, n in sizes.items() if n == 1])
+    names = spark.createDataFrame([(i, *links.get(i, (None, None))) for i in sizes], "of int, top_up string, top_place int")
+    start = first.join(F.broadcast(names), F.col("tree") == F.col("of")).select(
+        "run", F.transform("leaves", fold).alias("folded"),
+        F.when(single, F.col("top_up")).otherwise(_run_id(F.col("tree"), 0, F.expr(f"at div {WIDTH}"))).alias("up"),
+        F.when(single, F.col("top_place")).otherwise(F.expr(f"at % {WIDTH}")).cast("int").alias("place"))
     limit = spark.conf.get(ROW_LIMIT)
-    spark.conf.set(ROW_LIMIT, "-1")  # a row for each document and level
+    spark.conf.set(ROW_LIMIT, "-1")  # a row for each run of leaves and level
     try:
-        climbed = spark.sql(CLIMB, leaves=start, runs=runs).checkpoint()
+        climbed = spark.sql(CLIMB, leaves=start, runs=stored).checkpoint()
     finally:
         spark.conf.set(ROW_LIMIT, limit)
+
     subroots = F.broadcast(subroots.select(F.col("tree").alias("of"), F.col("hash").alias("subroot")))
-    return leaves.withColumnRenamed("hash", "own").join(climbed, "leaf").join(subroots, F.col("tree") == F.col("of")).select(
-        "doc_id", F.col("own").alias("leaf"), "subroot", F.lit(root).alias("root"), "proof_sha256", "folded_root",
-        (F.col("folded_root") == F.lit(root)).alias("verified"))
+    proof = lambda i: F.sha2(F.concat(*others(i), F.col("above")), 256)
+    found = F.transform("leaves", lambda x, i: F.struct(
+        x["doc_id"].alias("doc_id"), F.lower(F.hex(x["hash"])).alias("leaf"), proof(i).alias("proof_sha256"),
+        F.lower(F.hex(F.get("folded", i))).alias("folded_root")))
+    return first.join(climbed, "run").join(subroots, F.col("tree") == F.col("of")).select("subroot", F.explode(found).alias("x")).select(
+        "x.doc_id", "x.leaf", "subroot", F.lit(root).alias("root"), "x.proof_sha256", "x.folded_root",
+        (F.col("x.folded_root") == F.lit(root)).alias("verified"))
 
 
 def tampering_report(spark: SparkSession, tables: str) -> DataFrame:
