@@ -18,13 +18,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import words
+from ledgerline.llm.text import BLANKS, words
 
 BUCKET = 4096
 SHARD_SLOTS = 16_384
+SHARDS_A_TASK = 8
+WORD_AND_BLANKS = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
 def target_sizes(sizes: Sequence[float], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -144,6 +146,8 @@ def mix_blocks(
         shards.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .withColumn("slot", F.coalesce(F.sum("n").over(within), F.lit(0)))
         .where("n > 0")
+        # Stated, since a few rows that become many slots look like little work.
+        .repartition(max(1, -(-slots // (SHARD_SLOTS * SHARDS_A_TASK))), "shard", "number")
     )
     known = spark.createDataFrame([(s["number"], s["blocks"]) for s in sources], "number int, blocks long")
 
@@ -185,19 +189,37 @@ def mix_documents(
     )
 
 
+def _joined(parts: Column) -> Column:
+    """Sorted (start, end) parts as unbroken stretches."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], part["end"]).alias("end"))
+        return F.when(last["end"] >= part["start"], F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(
+            F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+
+
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixed corpus, with the columns doc_id, text, lang, source and n_chars.
 
-    A document has one row for each pass in which the mix takes some of it. A row that takes
-    all of it keeps the text as it is; otherwise the text is the taken words, joined by blanks.
+    A document has a row for each unbroken stretch that the mix takes of it in one pass. The text
+    of a row is cut from the document as it stands, blanks and line breaks included; a row that
+    takes all of it keeps the text as it is. Texts without words are never taken. Other columns are
+    ignored. Rows that share a doc_id each give all stretches that were drawn for any of them. An
+    empty table gives an empty result.
     """
+    documents = documents.select("doc_id", "text", "lang", "source")
     sized = documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
     mixed, _ = mix_blocks(sized, weights, share, most)
     parts = mixed.groupBy(F.col("doc_id").alias("id"), "pass").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("parts"), F.sum("length").alias("n"))
-    df = documents.join(parts, F.col("doc_id") == F.col("id")).withColumn("_words", words(F.col("text")))
-    cut = F.flatten(F.transform("parts", lambda p: F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["length"].cast("int"))))
-    text = F.when(F.col("n") >= F.size("_words"), F.col("text")).otherwise(F.array_join(cut, " "))
+        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("parts"))
+    stretches = parts.select("id", F.explode(_joined(F.col("parts"))).alias("x")).select("id", "x.*")
+    df = documents.join(stretches, F.col("doc_id") == F.col("id"))
+    spaced = F.regexp_extract_all("text", F.lit(WORD_AND_BLANKS), F.lit(0))
+    cut = F.array_join(F.slice(spaced, (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int")), "")
+    whole = (F.col("start") == 0) & (F.col("end") >= F.size(spaced))
+    text = F.when(whole, F.col("text")).otherwise(F.regexp_replace(cut, BLANKS + "$", ""))
     return df.select("doc_id", text.alias("text"), "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
 
 

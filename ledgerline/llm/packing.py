@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ GROUP_TOKENS = 1_000_000
 QUADRATIC = 1 / 4096  # tokens of a document at which attention costs as much as all the rest
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPACES = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"  # what \s means there
+LONG_RUN = 10_000
+
 
 def load_encoder(path: str):
     """A byte-level BPE vocabulary file as an encoder. The file's added tokens keep their ids inside a text."""
@@ -46,6 +50,22 @@ def load_encoder(path: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(encoder, text: str) -> list[int]:
+    """The ids of a text. A very long run of blanks, too much for the split pattern, is cut as the pattern would.
+
+    Such a run is one piece, but for its last character if a word follows.
+    """
+    ids: list[int] = []
+    at = 0
+    for run in re.finditer(f"{SPACES}{{{LONG_RUN},}}", text):
+        ends = run.end() == len(text) or any(text.startswith(token, run.end()) for token in encoder.special_tokens_set)
+        stop = run.end() if ends else run.end() - 1
+        ids += encoder.encode(text[at:run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start():stop])
+        at = stop
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
 def plan_group(lengths: list[int], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
     """Places documents of these lengths: (document, start, length, sequence, offset) for each piece."""
     whole = [(d, start) for d, n in enumerate(lengths) for start in range(0, n - length + 1, length)]
@@ -114,7 +134,7 @@ def _pack(vocabulary: str):
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                texts.append(np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END], "<u4"))
+                texts.append(np.array([*token_ids(encoder, text.as_py() or ""), END], "<u4"))
                 held += len(texts[-1])
                 if held >= GROUP_TOKENS:
                     yield packed()

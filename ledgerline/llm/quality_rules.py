@@ -3,8 +3,9 @@
 Two kinds of evidence decide whether a document is worth training on. The base rules look at
 one text: how many words it has and how many of them stand in passages that the text repeats.
 The line rule looks across documents: a normalised line that many different texts of a host
-contain (menus, banners, cookie notes) is boilerplate. Such lines are removed, and a document
-that loses most of its characters that way is rejected.
+contain (menus, banners, cookie notes) is boilerplate where it stands with others of its kind at
+the head or the tail of a text. Such lines are removed, and a document that loses most of its
+characters that way is rejected. Program code shares lines by nature, so it keeps them all.
 
 Copies of a text repeat all its lines, which says nothing about the lines. So a family of exact
 or near copies counts about once: texts that share a part of their signature, made of the least
@@ -27,6 +28,9 @@ LEAST = 64  # hashes of 4-word passages that stand for a text
 BANDS, ROWS = 8, 3  # near copies share one band at least; a band is ROWS least hashes
 SYMBOLS = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
+# A line of code: it ends in an opening bracket, colon or semicolon, or holds an assignment, comparison or call.
+CODE_LINE = r"[;:{}(\[]\s*$|\s[-+*/%&|^<>=!:]?=\s|[-=]>|\w\([^()]*\)"
+CODE_SHARE = 0.4  # of its lines, from which on a text is code
 
 
 def _signature(hashes: Column) -> Column:
@@ -75,6 +79,20 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(HAS_WORD))
 
 
+def is_code(lines: Column) -> Column:
+    """Whether many of the lines of a text look like program code."""
+    return F.size(F.filter(lines, lambda x: x.rlike(CODE_LINE))) >= CODE_SHARE * F.greatest(F.size(lines), F.lit(1))
+
+
+def _own_lines(common: Column) -> tuple[Column, Column]:
+    """How many lines stand before a text's own ones, and how many these are, by a flag for each common line."""
+    before = F.array_position(common, False) - 1
+    after = F.array_position(F.reverse(common), False) - 1
+    all_common = before < 0
+    return (F.when(all_common, F.size(common)).otherwise(before).cast("int"),
+            F.when(all_common, 0).otherwise(F.size(common) - before - after).cast("int"))
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without regard to case and surrounding blanks."""
     return F.xxhash64(F.lower(F.trim(line)))
@@ -88,6 +106,7 @@ def base_measures(documents: DataFrame) -> DataFrame:
     """
     df = documents.select(
         "doc_id", "text", F.col("source").alias("host"), words(F.col("text")).alias("_words"), _lines(F.col("text")).alias("_lines"))
+    judged = F.when(is_code(F.col("_lines")), F.array().cast("array<string>")).otherwise(F.col("_lines"))
     return _with_repeats(df.select(
         "doc_id",
         F.size("_words").cast("long").alias("n_words"),
@@ -97,8 +116,8 @@ def base_measures(documents: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         "host",
         F.xxhash64("host", "text").alias("text_key"),
-        F.transform("_lines", line_key).alias("line_keys"),
-        F.transform("_lines", lambda x: F.length(x)).alias("line_chars"),
+        F.transform(judged, line_key).alias("line_keys"),
+        F.transform(judged, lambda x: F.length(x)).alias("line_chars"),
         "_words",
     ))
 
@@ -112,11 +131,12 @@ def _families(texts: DataFrame) -> DataFrame:
 
 
 def common_lines(base: DataFrame, least_documents: int) -> DataFrame:
-    """(row, lines, share): a row's boilerplate lines, and their share of its characters.
+    """(row, lines, share): a row's common lines, and the share of its characters that boilerplate has.
 
-    ``base`` are the base measures. A line is boilerplate when more than ``least_documents``
-    different texts of the host hold it; a family of copies counts as one. Rows without such
-    lines are left out.
+    ``base`` are the base measures. A line is common when more than ``least_documents`` different
+    texts of the host hold it; a family of copies counts as one. It is boilerplate when no other
+    line stands between it and the head or the tail of the text. Rows without such lines are left
+    out, and so is program code.
     """
     keys = base.select("host", F.explode(F.array_distinct("line_keys")).alias("line"))
     often = keys.groupBy(F.col("host").alias("of"), F.col("line").alias("often")).agg(F.count(F.lit(1)).alias("n"))
@@ -125,17 +145,20 @@ def common_lines(base: DataFrame, least_documents: int) -> DataFrame:
         "row", "host", F.col("x.line_keys").alias("line"), F.col("x.line_chars").alias("chars"))
     hit = each.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")))
     hit = hit.groupBy("row").agg(F.collect_list(F.struct("line", "chars")).alias("hits"))
-    size = F.aggregate("line_chars", F.lit(0).cast("long"), lambda a, x: a + x)
-    hit = hit.join(base.select("row", "host", "text_key", "signature", size.alias("size")), "row").checkpoint()
+    hit = hit.join(base.select("row", "host", "text_key", "signature", "line_keys", "line_chars"), "row").checkpoint()
 
     held = hit.select("host", "text_key", F.explode("hits.line").alias("line")).distinct()
     held = held.join(_families(hit), F.col("text_key") == F.col("member"), "left")
     held = held.select("host", "line", F.coalesce("family", "text_key").alias("family")).distinct()
     common = held.groupBy(F.col("host").alias("of"), F.col("line").alias("common")).agg(F.count(F.lit(1)).alias("n"))
     common = common.where(F.col("n") > least_documents)
-    lost = hit.select("row", "host", "size", F.explode("hits").alias("x")).select("row", "host", "size", "x.*")
+    lost = hit.select("row", "host", F.explode("hits.line").alias("line"))
     lost = lost.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    return lost.groupBy("row").agg(F.collect_set("line").alias("lines"), (F.sum("chars") / F.max("size")).alias("share"))
+    lost = lost.groupBy("row").agg(F.collect_set("line").alias("lines")).join(hit.select("row", "line_keys", "line_chars"), "row")
+    before, own = _own_lines(F.transform("line_keys", lambda k: F.array_contains("lines", k)))
+    size = lambda chars: F.aggregate(chars, F.lit(0).cast("long"), lambda a, x: a + x)
+    kept = size(F.slice("line_chars", before + 1, own))
+    return lost.select("row", "lines", (1 - kept / size(F.col("line_chars"))).alias("share")).where("share > 0")
 
 
 def judge_documents(
@@ -149,7 +172,7 @@ def judge_documents(
 
     ``base_failed``: under ``least_words`` words, or more than ``most_repeated_percent`` of them
     in repeated passages. ``kept``: passes that, and boilerplate lines are at most
-    ``most_removed`` of its characters. ``common_lines``: keys of the lines to remove.
+    ``most_removed`` of its characters. ``common_lines``: keys of the lines to remove at its head and tail.
     ``text_key``: hash of source and text, which tells rows with one doc_id apart.
 
     A null or empty text has no words and fails. A null source is a host of its own. Other
@@ -172,9 +195,10 @@ def judge_documents(
 
 
 def without_lines(text: Column, keys: Column) -> Column:
-    """The text without the lines whose keys are in the array ``keys``; unchanged if that is null."""
-    rest = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(keys, line_key(x)))
-    return F.when(keys.isNull(), text).otherwise(F.array_join(rest, "\n"))
+    """The text without the lines at its head and tail whose keys are in the array ``keys``; unchanged if that is null."""
+    lines = F.split(text, "\n")
+    before, own = _own_lines(F.transform(lines, lambda x: ~x.rlike(HAS_WORD) | F.array_contains(keys, line_key(x))))
+    return F.when(keys.isNull(), text).otherwise(F.array_join(F.slice(lines, before + 1, own), "\n"))
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

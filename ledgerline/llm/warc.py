@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import work_dir
 
 RANGE = 16 << 20
+RANGES_A_TASK = 4
 HEADER = 1 << 16  # bytes to read ahead for a header; more are read if it is longer
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", re.IGNORECASE)
@@ -130,8 +131,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with _opened(path) as file:
                 size = file.size()
                 while at < min(end, size):
-                    head, block = _header(file, file.read_at(4096, at), 0, at)
-                    to = _next(head, block)
+                    found = _header(file, file.read_at(4096, at), 0, at)
+                    to = found and _next(*found)
+                    if not to or to > size:  # damaged, or cut off
+                        break
+                    head, block = found
                     fields = [x.partition(b":") for x in head.split(b"\r\n")[1:] if x]
                     yield pa.record_batch({
                         "path": pa.array([path], pa.string()),
@@ -147,11 +151,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the WARC files in ``folder``: path, offset, header (lower-case names) and block.
 
     Text inside a payload that looks like a record is never taken for one. An empty file has
-    no records. The files must be uncompressed.
+    no records. A damaged or cut-off file gives its whole records up to that place. The files must
+    be uncompressed.
     """
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE).cast("long"))).alias("start"))
-    links = ranges.repartition("path", "start").mapInArrow(_candidates, "path string, at long, to long").checkpoint()
+    tasks = -(-ranges.count() // RANGES_A_TASK)  # stated, since a list of ranges looks like little work
+    links = ranges.repartition(max(1, tasks), "path", "start").mapInArrow(_candidates, "path string, at long, to long").checkpoint()
     reached = files.select("path", F.lit(0).cast("long").alias("at")).checkpoint()
     jumps, known = links, reached.count()
     while True:
@@ -161,7 +167,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             break
         longer = jumps.select("path", F.col("at").alias("from"), F.col("to").alias("at")).join(jumps, ["path", "at"])
         jumps = longer.select("path", F.col("from").alias("at"), "to").checkpoint()
-    return reached.repartition("path", "at").mapInArrow(
+    return reached.repartition(max(1, tasks), "path", "at").mapInArrow(
         _records, "path string, offset long, header map<string,string>, block binary")
 
 

@@ -25,6 +25,15 @@ def test_archives_come_back_and_ignore_records_inside_payloads(spark, monkeypatc
         assert got[40].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_cut_off_archives_give_their_whole_records(spark, tmp_path):
+    record = lambda i, body: f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x-page:{i}>\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
+    two = record(1, "a\r\n\r\nb") + record(2, "c\r\n\r\nd")
+    for name, rest in {"body": record(3, "e" * 50)[:-30], "header": "WARC/1.1\r\nWARC-Ty", "length": "WARC/1.1\r\nWARC-Type: response\r\n\r\nxx\r\n\r\n", "whole": ""}.items():
+        (tmp_path / name).write_bytes((two + rest).encode())
+    got = warc.archived_pages(warc.read_archives(spark, str(tmp_path))).collect()
+    assert sorted(r.page_id for r in got) == [1] * 4 + [2] * 4
+
+
 def test_neighbours_are_found_and_odd_vectors_left_out(spark):
     rng = np.random.default_rng(3)
     points = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 8)) + 6 * rng.integers(0, 3, (1500, 1)))]

@@ -67,6 +67,17 @@ def test_a_family_of_copies_is_no_boilerplate(spark):
     assert {r.doc_id for r in got if r.common_lines} == set(range(900, 940))
 
 
+def test_program_code_keeps_its_lines(spark):
+    """Forty small programs with lines in common, and as many pages under one banner with a footer."""
+    program = lambda i: f"import os\n\ndef f{i}(items):\n    total = {i}\n    for item in items:\n        total += item\n    return total\n\nif __name__ == '__main__':\n    print(f{i}(os.environ))  # " + " ".join(f"n{i}x{k}" for k in range(20))
+    own = lambda i: "\n".join(" ".join(f"t{i}x{k}y{n}" for k in range(9)) for n in range(4))
+    page = lambda i: f"we use cookies\n\naccept all\n{own(i)}\nwe use cookies\n{own(i + 100)}\nall rights reserved\n"
+    rows = [(i, program(i), "en", "a") for i in range(40)] + [(i, page(i), "en", "a") for i in range(40, 80)]
+    table = spark.createDataFrame([(*r, 0, 0, 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long, of long, common_lines long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.apply_quality_rules(spark, table, "").collect()}
+    assert got == {i: program(i) if i < 40 else f"{own(i)}\nwe use cookies\n{own(i + 100)}" for i in range(80)}
+
+
 def test_the_limit_for_boilerplate_does_not_grow_with_the_host(spark):
     own = lambda i: " ".join(f"t{i}x{k}" for k in range(30))
     rows = [(i, ("subscribe to our letter\n" if i < 30 else "") + own(i), "a") for i in range(1000)]
@@ -116,6 +127,28 @@ def test_mix_meets_targets_and_repeats(documents):
     assert all(abs(taken[s] - t) <= 256 for s, t in target.items())
 
 
+def test_mixed_texts_are_cut_as_they_stand(spark):
+    """Every text of the mix is found in its document, with the blanks between its words."""
+    rng = np.random.default_rng(4)
+    text = lambda i: "".join(f"w{i}x{k}" + ("\n", " ", "\t ", "\r\n")[rng.integers(4)] for k in range(rng.integers(1, 1500)))
+    rows = [(i, text(i), "en", f"s{i % 3}", 0, 1, 2, 3) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, id long, n long, parts long")
+    mixed = mixing.mixed_documents(documents).collect()
+    taken = {r.doc_id: r.taken for r in mixing.mix_documents(documents).collect()}
+    found = collections.Counter()
+    for r in mixed:
+        assert r.text in rows[r.doc_id][1] and r.n_chars == len(r.text)
+        found[r.doc_id] += len(r.text.split())
+    assert found == {i: n for i, n in taken.items() if n} and any(r.text != rows[r.doc_id][1] for r in mixed)
+
+
+def test_the_slots_of_the_mix_are_dealt_to_several_tasks(spark):
+    sized = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(1000).cast("long").alias("size"))
+    mixed, _ = mixing.mix_blocks(sized, (1,), 1.5, 2.0, block_words=100)
+    assert mixed.select(F.sum("length")).first()[0] == pytest.approx(60_000_000, rel=0.01)
+    assert "REPARTITION_BY_NUM" in mixed._jdf.queryExecution().toString()
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     assert mixing.target_sizes([10, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx([20, 196.667, 98.333], abs=0.01)
     assert mixing.target_sizes([], [], 1.5, 2) == [] and mixing.target_sizes([0, 0], [1, 1], 1.5, 2) == [0, 0]
@@ -150,6 +183,35 @@ def test_added_tokens_inside_a_text_keep_their_ids(spark):
     assert np.frombuffer(b"".join(r.ids for r in sorted(rows, key=lambda r: r.start)), "<u4").tolist() == [64, 220, 50256, 275, 0]
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 2_000_000, " \u00a0\t" * 10_000, "a" * 200_000])
+def test_long_runs_are_encoded_like_the_tokenizers_library_does(run):
+    from tokenizers import Tokenizer
+
+    path = __import__("os").environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
+    encoder, library = packing.load_encoder(path), Tokenizer.from_file(path)
+    for text in (run, f"one{run}two", f"{run}<|endoftext|> {run}."):
+        assert packing.token_ids(encoder, text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_the_pipeline_takes_raw_documents_to_sequences(spark, tmp_path):
+    """Clean texts, copies, junk and odd rows, all made up for the test."""
+    rng = np.random.default_rng(8)
+    clean = lambda: " ".join(f"word{k}" for k in rng.integers(0, 3000, 120))
+    rows = [(i, clean()) for i in range(300)] + [(i, "| # $ " * 60) for i in range(300, 400)]
+    rows += [(400 + i, rows[i][1]) for i in range(20)] + [(500, None), (501, ""), (502, rows[3][1].replace(" ", " " * 30_000, 1))]
+    table = spark.createDataFrame([(*r, "en", f"s{r[0] % 2}", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 300), 0) for i in range(0, 400, 2)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in packed}
+    assert len(ids & set(range(300))) > 280 and not ids - set(range(300))
+    places = collections.defaultdict(list)
+    for r in packed:
+        places[r.sequence_id].append((r.offset, r.length))
+    assert all(sum(n for _, n in x) == max(o + n for o, n in x) <= 1024 for x in places.values())
+
+
 def test_language_spans_follow_the_text(spark):
     english, german = "the house and the water of this other thing ", "der garten und die strasse von einem schoenen haus "
     known = spark.createDataFrame([(1, english * 20, "en"), (2, german * 20, "de"), (3, None, "en")], "doc_id long, text string, lang string")
