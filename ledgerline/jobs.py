@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -547,3 +548,69 @@ def sink_csv_overwrite(spark: SparkSession, tables_root: str) -> DataFrame:
     """The ledger written as CSV part files in parallel (no single-file collapse), read back."""
     led = ledger.account_ledger(_logs(spark, tables_root), with_type=True)
     return ledger.export_ledger(led, _out(spark, "sink_csv_overwrite", tables_root), single_file=False)
+
+
+# --- handing data on, and taking it back ------------------------------------------------
+
+
+def ledger_csv_export(spark: SparkSession, tables_root: str, earlier: str = DEFAULT_CUT) -> DataFrame:
+    """One known folder with the latest ledger as plain CSV: first as of ``earlier``, then with all events in its place."""
+    logs, folder = _logs(spark, tables_root), _out(spark, "ledger_csv_export", tables_root)
+    ledger.publish_ledger(ledger.account_ledger(logs.received_by(earlier), with_type=True), folder)
+    return ledger.publish_ledger(ledger.account_ledger(logs, with_type=True), folder)
+
+
+def pseudonymised_change_logs(spark: SparkSession, tables_root: str, secret: str = "test-secret") -> DataFrame:
+    """Masked copies of the three logs are written, then listed from what was written."""
+    from ledgerline.plans.privacy import log_payloads, pseudonymised
+    from ledgerline.sources.sinks import read_parquet_output, write_parquet
+
+    copies = []
+    for name, log in _logs(spark, tables_root).by_name().items():
+        root = _out(spark, "pseudonymised_change_logs", tables_root) + f"/{name}"
+        write_parquet(pseudonymised(log, secret), root)
+        copies.append(read_parquet_output(spark, root))
+    return log_payloads(Logs(*copies))
+
+
+def erase_account_data(spark: SparkSession, tables_root: str, accounts: tuple[str, ...] = ("acc_005deece66d1",)) -> DataFrame:
+    """What is left of stored copies of the logs, and of a stored ledger, once ``accounts`` are erased from them."""
+    from ledgerline.plans.privacy import erase_accounts, log_payloads
+
+    store = _out(spark, "erase_account_data", tables_root) + f"/{uuid.uuid4().hex}"
+    logs = _logs(spark, tables_root)
+    folders = {name: f"{store}/{name}" for name in logs.by_name()}
+    for name, log in logs.by_name().items():
+        log.write.parquet(folders[name])
+    ledger.account_ledger(logs).write.parquet(f"{store}/ledger")
+    erase_accounts(spark, folders, f"{store}/ledger", list(accounts))
+    return log_payloads(Logs(*[spark.read.parquet(folder) for folder in folders.values()]))
+
+
+def redelivered_files(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.landing import redelivered_files
+    from ledgerline.sources.tables import read_table
+
+    return redelivered_files(read_table(spark, tables_root, "log_files"))
+
+
+# --- planning ---------------------------------------------------------------------------
+
+
+def card_spend_forecast(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.forecast import card_spend_forecast
+
+    return card_spend_forecast(_logs(spark, tables_root).cards)
+
+
+def account_retention_cohorts(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.engagement import retention_cohorts
+
+    logs = _logs(spark, tables_root)
+    return retention_cohorts(logs, ledger.account_ledger(logs))
+
+
+def link_churn_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    from ledgerline.plans.engagement import link_churn_monthly
+
+    return link_churn_monthly(_logs(spark, tables_root).accounts)

@@ -3,11 +3,12 @@ file-to-file ledger job (JSON files in, one CSV out, bad files quarantined)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.ledger import account_ledger, export_ledger
 from ledgerline.sources import files
+from ledgerline.sources.inferred import read_inferred_logs
 from ledgerline.sources.sinks import read_parquet_output, write_parquet
 
 
@@ -51,3 +52,44 @@ def ledger_job(
     write_parquet(files.quarantine(inspected), f"{work_root}/quarantine")
     logs = files.loadable_events(inspected)
     return export_ledger(account_ledger(logs, with_type=True), out_root)
+
+
+def event_fingerprint(body: Column) -> Column:
+    """Hash of the event in a file's first JSON object; null if there is none.
+
+    Files that say the same of id, op, ts, data and set have the same one: the order of fields, white
+    space between them and other top-level fields don't count, and null is as good as absent.
+    """
+    event = F.from_json(body, "event variant", {"singleVariantColumn": "event"})["event"]
+    part = lambda name: F.try_variant_get(event, F.lit(f"$.{name}"), "variant")
+
+    def section(name: str) -> Column:
+        fields = F.map_filter(F.try_variant_get(event, F.lit(f"$.{name}"), "map<string,variant>"), lambda _, x: ~F.is_variant_null(x))
+        entries = F.transform(F.map_entries(fields), lambda x: F.struct(x["key"], F.to_json(x["value"])))
+        return F.coalesce(F.to_json(F.array_sort(entries)), F.to_json(part(name)))
+
+    content = F.struct(*[F.nullif(F.to_json(part(n)), F.lit("null")).alias(n) for n in ("id", "op", "ts")],
+                       *[F.nullif(section(n), F.lit("null")).alias(n) for n in ("data", "set")])
+    return F.when(F.schema_of_variant(event).startswith("OBJECT"), F.sha2(F.to_json(content), 256))
+
+
+def redelivered_files(files: DataFrame) -> DataFrame:
+    """Files (path, body, received_at) that deliver an event again: path, first_path and delay_ms.
+
+    The first file of an event is the one that arrived earliest, then the one with the lesser path.
+    Only the first is grouped, so an event that very many files carry stays spread out.
+    """
+    known = files.select("path", F.unix_millis("received_at").alias("ms"), "received_at", event_fingerprint(F.col("body")).alias("event"))
+    known = known.where("event is not null").checkpoint()
+    first = known.groupBy("event").agg(F.min(F.struct("received_at", "path", "ms")).alias("first"))
+    return known.join(first, "event").where("path <> first.path").select(
+        "path", F.col("first.path").alias("first_path"), (F.col("ms") - F.col("first.ms")).alias("delay_ms"))
+
+
+def inferred_ledger(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The account ledger from raw change files whose fields and types are those found in the files.
+
+    Fractions in amounts are kept, so the movements are doubles. Files that don't parse count for nothing.
+    """
+    ledger = account_ledger(read_inferred_logs(spark, landing_root))
+    return ledger.withColumns({c: F.col(c).cast("double") for c in ("card_used_diff", "balance_diff")})

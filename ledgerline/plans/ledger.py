@@ -195,6 +195,14 @@ def export_ledger(ledger_with_type: DataFrame, out_root: str, single_file: bool
     return read_csv_output(spark, out_root, LEDGER_SCHEMA_DDL)
 
 
+def publish_ledger(ledger_with_type: DataFrame, folder: str) -> DataFrame:
+    """Puts the sorted ledger into ``folder`` as ledger.csv, in place of the last one, and reads the folder back."""
+    from ledgerline.sources.sinks import publish_csv, read_csv
+
+    publish_csv(sort_ledger(ledger_with_type), folder, "ledger.csv")
+    return read_csv(ledger_with_type.sparkSession, folder, LEDGER_SCHEMA_DDL)
+
+
 def ledger_row_counts(logs: Logs) -> DataFrame:
     """(accountId, ledger_rows) of every account in the ledger, found without building it.
 

@@ -25,6 +25,12 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# Every text value comes back as it was: outer blanks, quotes (doubled), line breaks and '' (quoted) included.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "nullValue": None, "emptyValue": '""',
+}
+
 
 def new_run_id() -> str:
     """Sortable, unique run id: nanosecond clock then a random suffix."""
@@ -80,17 +86,22 @@ def write_csv(
     run_id = run_id or new_run_id()
     path = run_path(root, run_id)
     out = df.checkpoint(eager=True).coalesce(1) if single_file else df
-    out.write.option("header", True).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
     commit_run(spark, root, run_id, note="csv")
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV files written with ``CSV_OPTIONS``."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": True}).csv(path)
+
+
 def read_csv_output(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The latest committed CSV output under ``root``."""
     run_id = latest_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed output under {root}")
-    return spark.read.schema(schema).option("header", True).csv(run_path(root, run_id))
+    return read_csv(spark, run_path(root, run_id), schema)
 
 
 def write_parquet(df: DataFrame, root: str, run_id: str | None = None) -> str:
@@ -156,3 +167,51 @@ def read_partitions(
         "left_semi",
     )
     return keep.drop("run")
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """Hadoop's classes, and its handle on the file system that holds ``path``."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    return fs, fs.FileContext.getFileContext(fs.Path(path).toUri(), conf)
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the data files that a writer left directly in ``folder``."""
+    fs, context = _hadoop(spark, folder)
+    found = context.util().listStatus(fs.Path(folder))
+    return [s.getPath().toString() for s in found if s.getPath().getName().startswith("part-")]
+
+
+def replace_file(spark: SparkSession, new: str, target: str) -> None:
+    """Moves the file ``new`` to ``target`` in one step. Readers see the old content or the new."""
+    fs, context = _hadoop(spark, target)
+    mode = getattr(fs, "Options$Rename")
+    modes = spark.sparkContext._gateway.new_array(mode, 1)
+    modes[0] = mode.OVERWRITE
+    context.rename(fs.Path(new), fs.Path(target), modes)
+
+
+def staging_folder(folder: str) -> str:
+    """A new folder inside ``folder`` that readers of ``folder`` skip."""
+    return f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+
+
+def drop_staging(spark: SparkSession, staging: str) -> None:
+    """Removes a folder that this run got from ``staging_folder``."""
+    fs, context = _hadoop(spark, staging)
+    context.delete(fs.Path(staging), True)
+
+
+def publish_csv(df: DataFrame, folder: str, name: str) -> str:
+    """Writes ``df`` as the single CSV file ``name`` in ``folder``, in place of the one before; returns its path.
+
+    For programs that know only the folder. The file is written beside it first and then takes its
+    place in one step, so a run that fails leaves the last one as it was. Rows keep their order.
+    """
+    spark, staging = df.sparkSession, staging_folder(folder)
+    df.checkpoint(eager=True).coalesce(1).write.options(**CSV_OPTIONS).csv(staging)
+    target = f"{folder.rstrip('/')}/{name}"
+    replace_file(spark, part_files(spark, staging)[0], target)
+    drop_staging(spark, staging)
+    return target
