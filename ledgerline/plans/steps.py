@@ -19,8 +19,8 @@ from ledgerline.operators.changelog import (
     measure_updates,
     updates,
 )
-from ledgerline.operators.scan import previous_value
-from ledgerline.operators.series import expand_copies
+from ledgerline.operators.scan import BUCKET, DEFAULT_BUCKET_MS, DEFAULT_HOT_ROWS, previous_value, spread_over_buckets
+from ledgerline.operators.series import expand_copies, hot_products, measure_points
 from ledgerline.operators.links import product_owners
 from ledgerline.plans.ledger import account_ledger, sort_ledger
 from ledgerline.schemas import PRODUCTS, ProductSpec
@@ -120,26 +120,46 @@ def resolved_links(logs: Logs, spec: ProductSpec) -> DataFrame:
     )
 
 
-def attributed_updates(logs: Logs, spec: ProductSpec) -> DataFrame:
-    """Each measure update repeated for every (link, create) match of its product."""
-    owners = product_owners(logs.accounts, logs.product(spec), spec).select(
-        "bank_acc_id", "accountId", "matches"
+def attributed_updates(
+    logs: Logs,
+    spec: ProductSpec,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    keep_bucket: bool = False,
+) -> DataFrame:
+    """Each measure update repeated for every (link, create) match of its product.
+
+    Updates of products with more than ``hot_rows`` of them are spread over time buckets, and the
+    owners are repeated for each bucket. ``keep_bucket`` keeps the bucket column for a scan on the
+    same partitioning.
+    """
+    products = logs.product(spec)
+    owners = product_owners(logs.accounts, products, spec).select("bank_acc_id", "accountId", "matches")
+    owners_by_bucket = spread_over_buckets(
+        owners,
+        measure_updates(products, spec),
+        ["bank_acc_id"],
+        "ts",
+        bucket_ms,
+        hot_products(products, spec, hot_rows),
     )
-    rows = measure_updates(logs.product(spec), spec).join(owners, "bank_acc_id", "inner")
+    rows = measure_points(products, spec, bucket_ms, hot_rows).join(owners_by_bucket, ["bank_acc_id", BUCKET], "inner")
     return expand_copies(rows, "matches").select(
-        "accountId", "bank_acc_id", F.col("ts").alias("transaction_time"), "value"
+        "accountId", "bank_acc_id", F.col("ts").alias("transaction_time"), "value", *([BUCKET] if keep_bucket else [])
     )
 
 
-def with_previous(logs: Logs) -> DataFrame:
-    """Attributed updates with the previous value in (ts, value, owner) order per product,
-    found with the skew-safe scan."""
+def with_previous(logs: Logs, bucket_ms: int = DEFAULT_BUCKET_MS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Attributed updates with the previous value in (ts, value, owner) order per product.
+
+    The scan runs where the updates met their owners; only hot products are cut into buckets.
+    """
     frames = []
     for s in PRODUCTS:
-        rows = attributed_updates(logs, s).withColumn("account_type", F.lit(s.label))
+        rows = attributed_updates(logs, s, bucket_ms, hot_rows, keep_bucket=True)
         frames.append(
             previous_value(
-                rows,
+                rows.withColumn("account_type", F.lit(s.label)),
                 ["bank_acc_id"],
                 ["transaction_time", "value", "accountId"],
                 "value",

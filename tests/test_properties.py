@@ -86,6 +86,21 @@ def test_hot_product_path_matches_reference_sql(spark, data_dir):
     assert spark_rows(account_ledger(logs, hot_rows=5, bucket_ms=60_000)) == expected
 
 
+def test_hot_product_path_of_the_single_steps(spark, data_dir):
+    from ledgerline.plans.sql import reference_sql
+    from ledgerline.plans.steps import attributed_updates, with_previous
+    from ledgerline.schemas import CARD, SAVINGS
+    from tests.compare import duckdb_rows, spark_rows
+
+    root = os.path.join(data_dir, "odd")
+    logs, sql = read_logs(spark, root), reference_sql()
+    for hot_rows in (5, 1_000_000):
+        assert spark_rows(attributed_updates(logs, SAVINGS, hot_rows=hot_rows)) == duckdb_rows(sql["attribute_savings_updates"], root)
+        assert spark_rows(attributed_updates(logs, CARD, hot_rows=hot_rows)) == duckdb_rows(sql["attribute_card_updates"], root)
+        previous = with_previous(logs, bucket_ms=3_600_000, hot_rows=hot_rows)
+        assert spark_rows(previous.select(*jobs.previous_value(spark, root).columns)) == duckdb_rows(sql["previous_value"], root)
+
+
 def test_hot_product_path_of_time_bounded_ledger(spark, data_dir):
     from ledgerline.plans.ownership import time_bounded_ledger
     from ledgerline.plans.sql import reference_sql
