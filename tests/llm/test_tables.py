@@ -77,3 +77,52 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert '"arguments":{"a":2,"b":1.5}' in next(r.json for r in first if r.call_id == "x")
     assert json.loads(first[0].json) == {"content": "hi", "role": "user"}
     assert [r.level for r in rows if r.conv_id == 2 and r.part == 2] == list(range(40))
+
+
+def test_calls_with_several_needs_come_in_topological_order(spark):
+    """Levels and ready turns against a plain walk over a sorted graph, with circles and missing calls."""
+    rng = np.random.default_rng(3)
+    needs = {}
+    for conv in range(12):
+        for k in range(25):
+            needs[conv, k] = sorted({int(x) for x in rng.integers(0, k, rng.integers(0, 4))}) if k else []
+    needs[3, 4] = [9]
+    needs[3, 9] = [4, 1]
+    needs[5, 6] = [6]
+    needs[7, 2] = [0, 99]
+    turn = {key: int(rng.integers(0, 9)) for key in needs}
+    rows = [(c, turn[c, k], str(k), [str(n) for n in after] + [None] * (k % 2)) for (c, k), after in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, needs array<string>")
+    got = {(r.conv_id, int(r.call_id)): (r.ready_turn, r.level) for r in tool_calls.ordered_calls(calls).collect()}
+
+    def plain(conv, call, above=()):
+        if call in above or (conv, call) not in needs:
+            return None, None
+        before = [plain(conv, n, (*above, call)) for n in needs[conv, call]]
+        if (None, None) in before:
+            return None, None
+        return max([turn[conv, call], *(t for t, _ in before)]), max([0, *(n + 1 for _, n in before)])
+
+    assert got == {key: plain(*key) for key in needs}
+    assert sum(level is None for _, level in got.values()) > 3 and max(level or 0 for _, level in got.values()) > 4
+    assert tool_calls.ordered_calls(calls.where("false")).count() == 0
+
+
+def test_nested_arguments_and_allowed_values_are_checked(spark):
+    place = {"properties": {"city": ("string", True), "floor": ("integer", False)}}
+    tools = {"visit": {"places": ({"items": place}, True), "pace": ({"enum": ["slow", 2]}, False)}, "stop": {}}
+    wanted = {
+        '{"places": [{"city": "Bonn"}, {"city": "Köln", "floor": 3}], "pace": "slow"}': None,
+        '{"places": [], "pace": 2}': None,
+        '{"places": null}': "missing parameter: places",
+        '{"places": {"city": "Bonn"}}': "wrong type: places",
+        '{"places": ["Bonn"]}': "wrong type: places[]",
+        '{"places": [{"city": "Bonn"}, {"floor": 3}]}': "missing parameter: places[].city",
+        '{"places": [{"city": "Bonn", "floor": "3"}]}': "wrong type: places[].floor",
+        '{"places": [{"city": "Bonn", "b": 1, "a": 1}]}': "unknown parameter: places[].a, places[].b",
+        '{"places": [], "pace": "2"}': "value not allowed: pace",
+        '[1]': "not a JSON object",
+    }
+    calls = spark.createDataFrame([("visit", x) for x in wanted] + [("stop", "{}"), ("stop", '{"a": 1}'), ("go", "{}")], "name string, arguments string")
+    got = calls.select("arguments", tool_calls.argument_problem(F.col("name"), F.col("arguments"), tools)).collect()
+    assert [r[1] for r in got] == [*wanted.values(), None, "unknown parameter: a", "unknown tool"]
