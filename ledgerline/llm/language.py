@@ -6,13 +6,16 @@ a Viterbi pass then finds the best sequence of languages, where each switch cost
 penalty. A passage in another language so becomes a span of its own, and single odd words do
 not. The language with the most letters names the text.
 
-Counting and labelling are vectorised per Arrow batch, in parts of bounded size. The model is
-one table of ``BUCKETS`` numbers per language, whatever the size of the corpus.
+Counting and labelling are vectorised per Arrow batch, in parts of bounded size. Long texts are
+labelled in pieces that overlap, so the words at an edge are judged with what surrounds them. The
+model is one table of ``BUCKETS`` numbers per language, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,14 @@ from ledgerline.llm.text import slices
 
 BUCKETS = 1 << 15
 PART_BYTES = 2_000_000
+# Letters, blanks and marks that are labelled together, and how many around them are looked at.
+PIECE = 20_000
+OVERLAP = 1_000
+PIECES_AT_ONCE = 100
 SWITCH_PENALTY = 15.0
 LEAST_SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
+BETWEEN_WORDS = re.compile(r"[\W\d_]")
 
 # First and last code point of the main letter ranges of each script.
 SCRIPTS = {
@@ -60,8 +68,8 @@ def _letter_table() -> np.ndarray:
 def _letters(texts: list[str], table: np.ndarray):
     """All letters of the texts in one row.
 
-    Returns their trigram buckets and scripts, the index of each word's first letter, and the
-    text that each word belongs to.
+    Returns their trigram buckets and scripts, the index of each word's first letter, the text
+    that each word belongs to and where in it the word starts.
     """
     lowered = [t.lower() for t in texts]
     points = np.frombuffer(("\n" + "\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"), "<u4")
@@ -73,8 +81,33 @@ def _letters(texts: list[str], table: np.ndarray):
     code = (code ^ code >> np.uint32(13)) * np.uint32(0x27D4EB2F) >> np.uint32(17)
     at = np.flatnonzero(script[1:-1])
     first = np.flatnonzero(script[at] == 0)
-    ends = np.cumsum([len(t) + 1 for t in lowered])
-    return code[at], script[at + 1], first, np.searchsorted(ends, at[first], side="right")
+    ends = np.cumsum([0] + [len(t) + 1 for t in lowered])
+    text = np.searchsorted(ends[1:], at[first], side="right")
+    return code[at], script[at + 1], first, text, at[first] - ends[text]
+
+
+def _pieces(text: str) -> Iterator[tuple[str, int, int]]:
+    """Cuts a text between words: each piece with what surrounds it, and where it starts and ends in that.
+
+    A run of more than ``PIECE`` letters is cut as well, so that no piece can grow.
+    """
+    def gap(after: int) -> int:
+        found = BETWEEN_WORDS.search(text, after, after + PIECE) if after < len(text) else None
+        return found.start() if found else min(after + PIECE, len(text))
+
+    start = 0
+    while start < len(text):
+        end = gap(start + PIECE)
+        before = min(gap(start - OVERLAP), start) if start > OVERLAP else 0
+        after = gap(end + OVERLAP)
+        yield text[before:after], start - before, end - before
+        start = end
+
+
+def _some(pieces: Iterator) -> Iterator[list]:
+    """Pieces in groups of bounded size."""
+    while group := list(islice(pieces, PIECES_AT_ONCE)):
+        yield group
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +117,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, 0, PART_BYTES):
             texts, langs = part.column(0).to_pylist(), part.column(1).to_pylist()
             for lang in set(langs):
-                code, script, _, _ = _letters([t for t, k in zip(texts, langs) if k == lang], table)
                 own = counts.setdefault(lang, np.zeros(width, np.int64))
-                own[:BUCKETS] += np.bincount(code, minlength=BUCKETS)
-                own[BUCKETS:] += np.bincount(script, minlength=width - BUCKETS)
+                for group in _some(p[a:b] for t, k in zip(texts, langs) if k == lang for p, a, b in _pieces(t.lower())):
+                    code, script, *_ = _letters(group, table)
+                    own[:BUCKETS] += np.bincount(code, minlength=BUCKETS)
+                    own[BUCKETS:] += np.bincount(script, minlength=width - BUCKETS)
     for lang, own in counts.items():
         used = np.flatnonzero(own)
         yield pa.record_batch({"lang": pa.array([lang] * len(used)), "bucket": pa.array(used, pa.int32()), "n": own[used]})
@@ -137,27 +171,42 @@ def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarra
     return path
 
 
+def _word_languages(pieces: list[tuple[str, int, int]], model: tuple, penalty: float, table: np.ndarray):
+    """For each word that starts inside its piece: the piece, the language and the letters."""
+    _, scores, scripts = model
+    code, script, first, piece, start = _letters([p for p, _, _ in pieces], table)
+    if not len(first):
+        return first, first, first
+    word = np.add.reduceat(scores[:, code], first, axis=1)
+    fits = scripts[:, script[first]]
+    path = best_path(np.where(fits | ~fits.any(axis=0), word, word - 1000), piece, penalty)
+    begin, end = np.array([p[1:] for p in pieces]).T
+    own = (start >= begin[piece]) & (start < end[piece])
+    return piece[own], path[own], np.diff(np.append(first, len(code)))[own]
+
+
 def _label(model, penalty: float):
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _letter_table()
-        langs, scores, scripts = model.value
+        langs = model.value[0]
         for batch in batches:
             for part in slices(batch, 1, PART_BYTES):
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                code, script, first, text = _letters(texts, table)
+                texts = [(t or "").lower() for t in part.column(1).to_pylist()]
                 spans: list[list[dict]] = [[] for _ in texts]
+                words = np.zeros(len(texts), np.int64)
                 letters = np.zeros((len(texts), max(len(langs), 1)), np.int64)
-                if len(first) and langs:
-                    size = np.diff(np.append(first, len(code)))
-                    word = np.add.reduceat(scores[:, code], first, axis=1)
-                    fits = scripts[:, script[first]]
-                    word = np.where(fits | ~fits.any(axis=0), word, word - 1000)
-                    path = best_path(word, text, penalty)
+                for group in _some((i, piece) for i, text in enumerate(texts) if langs for piece in _pieces(text)):
+                    of, held = zip(*group)
+                    piece, path, size = _word_languages(held, model.value, penalty, table)
+                    text = np.array(of)[piece]
                     np.add.at(letters, (text, path), size)
                     turn = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-                    begin = np.searchsorted(text, text[turn])
-                    for t, k, a, n in zip(text[turn], path[turn], turn - begin, np.diff(np.append(turn, len(path)))):
-                        spans[t].append({"lang": langs[k], "word": int(a), "words": int(n)})
+                    for t, k, n in zip(text[turn], path[turn], np.diff(np.append(turn, len(path)))):
+                        if spans[t] and spans[t][-1]["lang"] == langs[k]:
+                            spans[t][-1]["words"] += int(n)
+                        else:
+                            spans[t].append({"lang": langs[k], "word": int(words[t]), "words": int(n)})
+                        words[t] += n
                 total, most = letters.sum(axis=1), letters.argmax(axis=1)
                 yield pa.record_batch({
                     "doc_id": part.column(0),
@@ -174,7 +223,7 @@ def label_languages(documents: DataFrame, model: tuple, penalty: float = SWITCH_
 
     One row for each row: doc_id, lang_pred, score (the share of the letters that are in that
     language, 0 to 1) and spans (lang, number of the first word, words; a word is a run of
-    letters). A text that is null or has no letter, or a model that has learned nothing, gives
+    letters, and one of more than ``PIECE`` letters may count as several). A text that is null or has no letter, or a model that has learned nothing, gives
     ``und``, score 0 and no spans. Other columns are ignored. An empty table gives an empty
     result.
     """

@@ -121,21 +121,21 @@ def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFra
     part (0 message, 1 call, 2 result), json and problem; sorted by the columns up to part, a
     conversation reads in order.
 
-    A call with a problem (arguments that do not fit, no result, or needs that cannot be met)
-    has no json, and neither has its result. A call id that repeats within a conversation counts
+    A call with a problem (arguments that do not fit, no result, or a need for itself, for a call
+    that does not exist or for one with a problem) has no json, and neither has its result. A call id that repeats within a conversation counts
     once, with the least row; so does its result. Results without a call are left out. Null texts
     give messages without content. Empty tables give no rows.
     """
     once = calls.where("call_id is not null").groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("turn", "name", "arguments", "needs")).alias("x")).select("conv_id", "call_id", "x.*").checkpoint()
+        F.min(F.struct("turn", "name", "arguments", "needs")).alias("x")).select("conv_id", "call_id", "x.*")
     answered = results.groupBy("conv_id", "call_id").agg(F.min(F.struct(F.coalesce("content", F.lit("")).alias("content")))["content"].alias("content"))
-    linked = ordered_calls(once).join(answered, ["conv_id", "call_id"], "left")
-    problem = F.coalesce(
+    checked = once.join(answered, ["conv_id", "call_id"], "left").withColumn("own_problem", F.coalesce(
         argument_problem(F.col("name"), F.col("arguments"), tools),
-        F.when(F.col("level").isNull(), "needs a call that cannot come before"),
         F.when(F.col("content").isNull(), "no result"),
-    )
-    linked = linked.withColumn("problem", problem)
+    )).checkpoint()
+    order = ordered_calls(checked.where("own_problem is null").select("conv_id", "call_id", "turn", "needs"))
+    linked = checked.join(order.drop("turn", "needs"), ["conv_id", "call_id"], "left").withColumn(
+        "problem", F.coalesce("own_problem", F.when(F.col("level").isNull(), "needs a call that is missing, wrong or needs it in turn")))
     call = F.to_json(F.struct(F.lit("assistant").alias("role"), F.array(F.struct(
         F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name")).alias("tool_calls")))
     result = F.to_json(F.struct("content", F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")))

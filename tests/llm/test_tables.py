@@ -126,3 +126,17 @@ def test_nested_arguments_and_allowed_values_are_checked(spark):
     calls = spark.createDataFrame([("visit", x) for x in wanted] + [("stop", "{}"), ("stop", '{"a": 1}'), ("go", "{}")], "name string, arguments string")
     got = calls.select("arguments", tool_calls.argument_problem(F.col("name"), F.col("arguments"), tools)).collect()
     assert [r[1] for r in got] == [*wanted.values(), None, "unknown parameter: a", "unknown tool"]
+
+
+def test_calls_that_need_a_wrong_call_are_left_out_too(spark):
+    """The calls are made up for the test."""
+    tools = {"add": {"a": ("integer", True)}}
+    rows = [(1, 1, "a", "add", '{"a": "x"}', None), (1, 2, "b", "add", '{"a": 1}', ["a"]), (1, 3, "c", "add", '{"a": 1}', ["d", "b"]),
+            (1, 3, "d", "add", '{"a": 1}', []), (1, 4, "e", "add", '{"a": 1}', ["d"]), (1, 5, "f", "add", '{"a": 1}', None)]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    results = calls.where("call_id <> 'f'").select("conv_id", "call_id", F.lit("done").alias("content"))
+    got = tool_calls.format_conversations(messages, calls, results, tools).where("part = 1").collect()
+    assert {r.call_id for r in got if r.json} == {"d", "e"}
+    assert {r.call_id: r.problem for r in got if r.problem and "need" not in r.problem} == {"a": "wrong type: a", "f": "no result"}
+    assert tool_calls.format_conversations(messages, calls.where("false"), results, tools).count() == 0

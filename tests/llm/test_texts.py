@@ -223,6 +223,26 @@ def test_language_spans_follow_the_text(spark):
     assert language.label_languages(mixed, language.learn_languages(known.where("false"))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_are_labelled_in_pieces_as_in_one(spark, monkeypatch):
+    """Made-up texts that change language every few hundred words, blanks and very long words included."""
+    english, german = "the house and the water of this other thing ", "der garten und die strasse von einem schoenen haus "
+    known = spark.createDataFrame([(1, english * 20, "en"), (2, german * 20, "de")], "doc_id long, text string, lang string")
+    model = language.learn_languages(known)
+    text = "".join(part * n for part, n in zip([english, german] * 6, [30, 41, 12, 7, 55, 23, 90, 31, 8, 64, 17, 5]))
+    texts = [text, text.replace(" ", " \u00b2 12 "), english, "\n" * 9_000 + text, "h" * 7_000, None]
+    class Shared:
+        value = model
+    import pyarrow as pa
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    whole = [r for b in language._label(Shared, language.SWITCH_PENALTY)([batch]) for r in b.to_pylist()]
+    monkeypatch.setattr(language, "PIECE", 700)
+    monkeypatch.setattr(language, "OVERLAP", 300)
+    monkeypatch.setattr(language, "PIECES_AT_ONCE", 3)
+    cut = [r for b in language._label(Shared, language.SWITCH_PENALTY)([batch]) for r in b.to_pylist()]
+    assert cut[:4] == whole[:4] and cut[5] == whole[5] and len(whole[0]["spans"]) == 12
+    assert cut[4]["lang_pred"] == whole[4]["lang_pred"] and sum(s["words"] for s in cut[4]["spans"]) >= 1
+
+
 def test_grades_tell_marked_texts_apart(spark):
     """The insult is made up for the test."""
     rng = np.random.default_rng(1)
