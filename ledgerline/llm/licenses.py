@@ -28,10 +28,38 @@ SENTENCES = {
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "isc-older": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "cc0-text": "hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
+    "gpl1-aim": "The license agreements of most software companies try to keep users at the mercy of those companies.",
+    "gpl2-aim": "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users.",
+    "gpl3-aim": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "agpl3-aim": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
+    "lgpl2-scope": "This license, the Library General Public License, applies to some specially designated Free Software Foundation software, and to any other libraries whose authors decide to use it.",
+    "lgpl21-scope": "This license, the Lesser General Public License, applies to some specially designated software packages--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+    "lgpl3-scope": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "apache2-title": "Apache License Version 2.0, January 2004",
+    "apache2-license": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.',
+    "mpl11-title": "Mozilla Public License Version 1.1",
+    "mpl-grant": "The Initial Developer hereby grants You a world-wide, royalty-free, non-exclusive license, subject to third party intellectual property claims:",
+    "mpl2-secondary": "that the Covered Software was made available under the terms of version 1.1 or earlier of the License, but not also under the terms of a Secondary License.",
+    "epl1-title": "Eclipse Public License - v 1.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl-terms": 'The accompanying program is provided under the terms of this Eclipse Public License ("Agreement").',
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software,',
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "ccpl-terms": 'is provided under the terms of this Creative Commons Public License ("CCPL" or "License").',
 }
 
+# Kinds of Creative Commons licences: the end of the identifier, and of the name in the licence text.
+CC_KINDS = {
+    "": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives",
+    "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+for _kind, _name in CC_KINDS.items():
+    SENTENCES[f"cc-by{_kind}-4-terms"] = f"bound by the terms and conditions of this Creative Commons Attribution{_name} 4.0 International Public License"
+    SENTENCES[f"cc-by{_kind}-3-title"] = f"Creative Commons Legal Code Attribution{_name.replace('atives', 's')} 3.0 Unported"
+
 # Licences by SPDX identifier where there is one, and the sentences that make them, in order.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
@@ -40,10 +68,34 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("ISC", ["isc-older"]),
     ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-text"]),
     ("Unlicense", ["unlicense"]),
+    ("GPL-1.0-only", ["gpl1-aim"]),
+    ("GPL-2.0-only", ["gpl2-aim"]),
+    ("GPL-3.0-only", ["gpl3-aim"]),
+    ("AGPL-3.0-only", ["agpl3-aim"]),
+    ("LGPL-2.0-only", ["lgpl2-scope"]),
+    ("LGPL-2.1-only", ["lgpl21-scope"]),
+    ("LGPL-3.0-only", ["lgpl3-scope"]),
+    ("Apache-2.0", ["apache2-title"]),
+    ("Apache-2.0", ["apache2-license"]),
+    ("MPL-1.1", ["mpl11-title", "mpl-grant"]),
+    ("MPL-2.0", ["mpl2-secondary"]),
+    ("EPL-1.0", ["epl1-title", "epl-terms"]),
+    ("EPL-2.0", ["epl2-title", "epl-terms"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    *[(f"CC-BY{kind}-4.0", [f"cc-by{kind}-4-terms"]) for kind in CC_KINDS],
+    *[(f"CC-BY{kind}-3.0", [f"cc-by{kind}-3-title", "ccpl-terms"]) for kind in CC_KINDS],
     ("all-rights-reserved", ["reserved"]),
 ]
 
+# A licence text may end with a notice for others to copy, which says nothing about the text itself.
+TEMPLATE = r"( how to apply these terms to your new (?:[^ ]+ ){1,200}?)modify it under the terms "
+
+# Where a notice ends: after a sentence, or after the line of a tag. Single letters ("v. 2") end none.
+NOTICE_END = r"(?i)(spdx-license-identifier[^\n]*)|(?<=[\p{L}\p{N})]{2})[.!?](?=\s|$)"
+
 # What leads to the name of a licence in a notice.
 NOTICE = (
     r"(?<! not)(?<! not be) (?:(?:licensed|released|distributed|redistributed|published|available|provided|offered|modify it|subject)"
@@ -114,9 +166,9 @@ def _quoted(words: Column) -> Column:
 
 
 def _notices(words: Column) -> Column:
-    """The words after each notice in ``words``, with = before them."""
-    marked = F.regexp_replace(words, NOTICE, " = ")
-    after = F.array_join(F.regexp_extract_all(marked, F.lit(r"= (?:[^= ]+ ){1,30}"), F.lit(0)), "")
+    """What follows each notice in ``words`` up to the end of the sentence, with = before it."""
+    marked = F.regexp_replace(F.regexp_replace(words, TEMPLATE, "$1"), NOTICE, " = ")
+    after = F.array_join(F.regexp_extract_all(marked, F.lit(r"= [^=\x1e]+"), F.lit(0)), "")
     for spelling, plain in SPELLINGS:
         after = F.regexp_replace(after, spelling, plain)
     return after
@@ -127,20 +179,23 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     One row for each row: doc_id and licenses, an array without repeats, empty if there are none
     or the text is null. Sentences may be wrapped over lines, stand in comments, or follow other
-    text without a full stop. A notice may name several licences, joined by "or" or "and". Other
-    columns are ignored. An empty table gives an empty result.
+    text without a full stop. A notice may name any number of licences in its sentence, joined by "or"
+    or "and". The full text of a GNU licence counts as that version only. ``all-rights-reserved`` is
+    given only where nothing else is found. Other columns are ignored. An empty table gives an empty result.
     """
     hopeful = F.when(F.col("text").rlike(ANCHORS), F.col("text"))
-    plain = F.regexp_replace(F.lower(F.regexp_replace(hopeful, r"(?<=\d)\+", " or later ")), r"[^\p{L}\p{N}]+", " ")
+    ended = F.regexp_replace(F.regexp_replace(hopeful, r"(?<=\d)\+", " or later "), NOTICE_END, "$1 \x1e ")
+    plain = F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}\x1e]+", " ")
     df = documents.select("doc_id", F.concat(F.lit(" "), plain, F.lit(" ")).alias("words"))
-    df = df.select("doc_id", _quoted(F.col("words")).alias("quoted"), _notices(F.col("words")).alias("notices"))
+    df = df.select("doc_id", _quoted(F.replace("words", F.lit(" \x1e"), F.lit(""))).alias("quoted"), _notices(F.col("words")).alias("notices"))
     names, found = dict(NAMES), []
     for licence in dict.fromkeys([*names, *dict(RULES)]):
         here = F.contains("quoted", F.lit(f"|{licence}|"))
         if licence in names:
             here |= F.col("notices").rlike(rf"= (?:[^=]* (?:or|and) (?:the )?)?(?:{names[licence]}) ")
         found.append(F.when(here, licence))
-    return df.select("doc_id", F.coalesce(F.array_compact(F.array(*found)), F.array().cast("array<string>")).alias("licenses"))
+    df = df.select("doc_id", F.array_compact(F.array(*found)).alias("licenses"))
+    return df.select("doc_id", F.when(F.size("licenses") > 1, F.array_remove("licenses", "all-rights-reserved")).otherwise(F.col("licenses")).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -289,6 +289,32 @@ def test_licences_are_found_in_comments_collapsed_texts_and_notices(spark):
     assert [got[i] for i in range(len(wanted))] == list(wanted.values())
 
 
+def test_full_licence_texts_are_known_by_their_opening(spark):
+    """Openings of public licence texts; what stands around them is made up for the test."""
+    part = licenses.SENTENCES
+    gnu = ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble\n\n" + part["gpl3-aim"] + "\n\nHow to Apply These Terms to Your New Programs\n\n"
+           "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n")
+    wanted = {
+        gnu: ["GPL-3.0-only"], gnu + "\nThe icons are released under the MIT License.": ["MIT", "GPL-3.0-only"],
+        "Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS": ["Apache-2.0"],
+        "Boost Software License - Version 1.0 - August 17th, 2003\n\n" + part["boost-grant"]: ["BSL-1.0"],
+        "This software is provided 'as-is', without any express or implied warranty.\n\n" + part["zlib-grant"]: ["Zlib"],
+        "Eclipse Public License - v 2.0\n\n    " + part["epl-terms"].upper(): ["EPL-2.0"], "Eclipse Public License - v 2.0": [],
+        "By exercising the Licensed Rights (defined below), You accept and agree to be\nbound by the terms and conditions of this Creative Commons "
+        "Attribution-ShareAlike 4.0 International Public\nLicense": ["CC-BY-SA-4.0"],
+        "Creative Commons Legal Code\n\nAttribution 3.0 Unported\n\nTHE WORK (AS DEFINED BELOW) IS PROVIDED UNDER THE TERMS OF THIS CREATIVE COMMONS PUBLIC LICENSE "
+        '("CCPL" OR "LICENSE").': ["CC-BY-3.0"],
+        "Copyright 2020 A. Body. All rights reserved.\n" + " ".join(part[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")): ["BSD-2-Clause"],
+        "Copyright 2020 A. Body. All rights reserved.": ["all-rights-reserved"],
+        "It is available under the terms of our partners, " + "of their partners, " * 60 + "and the MIT License.": ["MIT"],
+        "It is available under our own terms. People and MIT like it.": [],
+        "a. " * 300_000 + "license": [],
+    }
+    got = dict(licenses.find_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect())
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.judge_documents, similar_texts.similar_texts, mixing.mix_documents, packing.pack_documents, licenses.find_licenses,
 ])
