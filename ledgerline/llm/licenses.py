@@ -147,7 +147,7 @@ NAMES = [
 ]
 
 # Every known sentence and notice has one of these.
-ANCHORS = r"(?i)licen[sc]e|copyright|permission|permitted|redistribut|rights reserved|public domain|(?:released|distributed|published|available|provided|offered|subject)\s+(?:under|to)\s"
+ANCHORS = r"(?i)licen[sc]e|creative commons|copyright|permission|permitted|redistribut|rights reserved|public domain|(?:released|distributed|published|available|provided|offered|subject)\s+(?:under|to)\s"
 
 
 def normalised(sentence: str) -> str:
