@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,6 @@ PART_BYTES = 2_000_000
 # Letters, blanks and marks that are labelled together, and how many around them are looked at.
 PIECE = 20_000
 OVERLAP = 1_000
-PIECES_AT_ONCE = 100
 SWITCH_PENALTY = 15.0
 LEAST_SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
@@ -104,9 +102,16 @@ def _pieces(text: str) -> Iterator[tuple[str, int, int]]:
         start = end
 
 
-def _some(pieces: Iterator) -> Iterator[list]:
-    """Pieces in groups of bounded size."""
-    while group := list(islice(pieces, PIECES_AT_ONCE)):
+def _some(pieces: Iterator[tuple[int, tuple[str, int, int]]]) -> Iterator[list]:
+    """Numbered pieces in groups of about ``PART_BYTES`` characters."""
+    group, held = [], 0
+    for piece in pieces:
+        group.append(piece)
+        held += len(piece[1][0])
+        if held >= PART_BYTES:
+            yield group
+            group, held = [], 0
+    if group:
         yield group
 
 
@@ -118,8 +123,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts, langs = part.column(0).to_pylist(), part.column(1).to_pylist()
             for lang in set(langs):
                 own = counts.setdefault(lang, np.zeros(width, np.int64))
-                for group in _some(p[a:b] for t, k in zip(texts, langs) if k == lang for p, a, b in _pieces(t.lower())):
-                    code, script, *_ = _letters(group, table)
+                known = (t.lower() for t, k in zip(texts, langs) if k == lang)
+                for group in _some((i, piece) for i, text in enumerate(known) for piece in _pieces(text)):
+                    code, script, *_ = _letters([text[a:b] for _, (text, a, b) in group], table)
                     own[:BUCKETS] += np.bincount(code, minlength=BUCKETS)
                     own[BUCKETS:] += np.bincount(script, minlength=width - BUCKETS)
     for lang, own in counts.items():

@@ -237,7 +237,7 @@ def test_long_texts_are_labelled_in_pieces_as_in_one(spark, monkeypatch):
     whole = [r for b in language._label(Shared, language.SWITCH_PENALTY)([batch]) for r in b.to_pylist()]
     monkeypatch.setattr(language, "PIECE", 700)
     monkeypatch.setattr(language, "OVERLAP", 300)
-    monkeypatch.setattr(language, "PIECES_AT_ONCE", 3)
+    monkeypatch.setattr(language, "PART_BYTES", 3_000)
     cut = [r for b in language._label(Shared, language.SWITCH_PENALTY)([batch]) for r in b.to_pylist()]
     assert cut[:4] == whole[:4] and cut[5] == whole[5] and len(whole[0]["spans"]) == 12
     assert cut[4]["lang_pred"] == whole[4]["lang_pred"] and sum(s["words"] for s in cut[4]["spans"]) >= 1
