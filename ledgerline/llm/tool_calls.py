@@ -12,6 +12,7 @@ gathered into one task. All of it is built-in Spark functions.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,11 @@ def ordered_calls(calls: DataFrame) -> DataFrame:
         ["conv_id", "call_id"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _value_problem(value: Column, kind: str | dict, path: str) -> Column:
     """What is wrong with a variant that should be of ``kind``, or null."""
     found = F.schema_of_variant(value)
@@ -84,7 +90,10 @@ def _value_problem(value: Column, kind: str | dict, path: str) -> Column:
 
 def _object_problem(value: Column, parameters: dict, path: str = "") -> Column:
     """What is wrong with the members of a variant object, or null."""
-    members = F.try_variant_get(value, "$", "map<string,variant>")
+    return _once(F.try_variant_get(value, "$", "map<string,variant>"), lambda members: _member_problem(members, parameters, path))
+
+
+def _member_problem(members: Column, parameters: dict, path: str) -> Column:
     extra = F.array_except(F.map_keys(members), F.array(*map(F.lit, parameters)).cast("array<string>"))
     checks = [F.when(F.size(extra) > 0, F.concat(F.lit("unknown parameter: "), F.array_join(
         F.transform(F.array_sort(extra), lambda x: F.concat(F.lit(path), x)), ", ")))]
@@ -105,12 +114,11 @@ def argument_problem(name: Column, arguments: Column, tools: dict[str, dict[str,
     kind, or ``{"properties": parameters}`` for an object with parameters of its own. A JSON null
     counts as missing.
     """
-    parsed = F.try_parse_json(arguments)
-    return F.coalesce(
+    return _once(F.try_parse_json(arguments), lambda parsed: F.coalesce(
         F.when(name.isNull() | ~name.isin(*tools), "unknown tool"),
         F.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"), "not a JSON object"),
         *[F.when(name == tool, _object_problem(parsed, parameters)) for tool, parameters in tools.items()],
-    )
+    ))
 
 
 def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: dict) -> DataFrame:
