@@ -14,14 +14,17 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.plans import groups, ledger, overview, products, quality, reports, state
+from ledgerline.plans import customers, groups, ledger, overview, products, quality, reports, state
 from ledgerline.schemas import CARD, SAVINGS
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import Logs, read_logs
 
 # Arrival cut-off used by the as-of-arrival and restatement jobs unless given.
 DEFAULT_CUT = "2025-03-01 00:00:00"
+# Events before this time are pruned, if superseded, unless another is given.
+DEFAULT_PRUNE_CUT = "2025-04-01 00:00:00"
 # Display zone of the time-zone job unless given.
 DEFAULT_ZONE = "Asia/Singapore"
 
@@ -279,6 +282,18 @@ def ledger_with_owner_profile(spark: SparkSession, tables_root: str) -> DataFram
     )
 
 
+def account_daily_net_position(spark: SparkSession, tables_root: str) -> DataFrame:
+    return customers.daily_net_position(_logs(spark, tables_root))
+
+
+def single_customer_view(spark: SparkSession, tables_root: str) -> DataFrame:
+    return customers.single_customer_view(_logs(spark, tables_root))
+
+
+def account_joined_history(spark: SparkSession, tables_root: str) -> DataFrame:
+    return customers.joined_history(_logs(spark, tables_root))
+
+
 # --- graphs ----------------------------------------------------------------------------
 
 
@@ -446,8 +461,6 @@ def resolve_card_links(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def project_aliases(spark: SparkSession, tables_root: str) -> DataFrame:
     """Resolved links of both lines under the aliases accountId, id and ac_ts."""
-    from pyspark.sql import functions as F
-
     from ledgerline.plans.steps import resolved_links
 
     logs = _logs(spark, tables_root)
@@ -470,8 +483,6 @@ def attribute_card_updates(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def tag_account_type(spark: SparkSession, tables_root: str) -> DataFrame:
     """Attributed updates of both lines tagged saving_account or credit_card."""
-    from pyspark.sql import functions as F
-
     from ledgerline.plans.steps import attributed_updates
 
     logs = _logs(spark, tables_root)
@@ -522,8 +533,6 @@ def union_ledgers(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def sort_product_history(spark: SparkSession, tables_root: str) -> DataFrame:
     """Both lines' measure updates, each product's history in time order."""
-    from pyspark.sql import functions as F
-
     from ledgerline.plans.steps import product_history_sorted
 
     logs = _logs(spark, tables_root)
@@ -587,6 +596,31 @@ def erase_account_data(spark: SparkSession, tables_root: str, accounts: tuple[st
     return log_payloads(Logs(*[spark.read.parquet(folder) for folder in folders.values()]))
 
 
+def prune_change_logs(spark: SparkSession, tables_root: str, cut: str = DEFAULT_PRUNE_CUT) -> DataFrame:
+    """What is left of stored copies of the logs once their superseded events before ``cut`` are gone."""
+    from ledgerline.plans.privacy import log_payloads
+    from ledgerline.plans.storage import prune_log
+
+    store = _out(spark, "prune_change_logs", tables_root) + f"/{uuid.uuid4().hex}"
+    copies = []
+    for name, log in _logs(spark, tables_root).by_name().items():
+        log.write.parquet(f"{store}/{name}")
+        prune_log(spark, f"{store}/{name}", cut)
+        copies.append(spark.read.parquet(f"{store}/{name}"))
+    return log_payloads(Logs(*copies))
+
+
+def pack_landing_files(spark: SparkSession, tables_root: str, first_run: str = "2025-03-01 12:00:00") -> DataFrame:
+    """The landing files in one packed file per log and day: those landed by ``first_run``, then the rest in a second run."""
+    from ledgerline.plans.storage import pack_landing_files
+    from ledgerline.sources.tables import read_table, utc_instant
+
+    store = _out(spark, "pack_landing_files", tables_root) + f"/{uuid.uuid4().hex}"
+    files = read_table(spark, tables_root, "log_files")
+    pack_landing_files(files.where(F.col("received_at") <= utc_instant(first_run)), store)
+    return pack_landing_files(files, store)
+
+
 def redelivered_files(spark: SparkSession, tables_root: str) -> DataFrame:
     from ledgerline.plans.landing import redelivered_files
     from ledgerline.sources.tables import read_table

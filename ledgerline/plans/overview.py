@@ -5,7 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import CARD, SAVINGS
+from ledgerline.schemas import CARD, SAVINGS, ProductSpec
+
+
+def product_totals(
+    links: DataFrame, spec: ProductSpec, state: DataFrame, count_name: str, total_name: str, owner: str = "accountId"
+) -> DataFrame:
+    """Number of distinct products of one line that each ``owner`` has, and the sum of their current measure."""
+    return (
+        links.where(F.col("account_type") == spec.label)
+        .select(owner, "bank_acc_id")
+        .distinct()
+        .join(
+            state.select(F.col("id").alias("bank_acc_id"), F.col(spec.measure).alias("_m")),
+            "bank_acc_id",
+            "left",
+        )
+        .groupBy(owner)
+        .agg(F.count(F.lit(1)).alias(count_name), F.sum("_m").alias(total_name))
+    )
 
 
 def customer_overview(
@@ -23,22 +41,8 @@ def customer_overview(
         F.col("id").alias("accountId"), "name", "email"
     )
 
-    def owned(label: str, state: DataFrame, measure: str, count_name: str, total_name: str):
-        return (
-            links.where(F.col("account_type") == label)
-            .select("accountId", "bank_acc_id")
-            .distinct()
-            .join(
-                state.select(F.col("id").alias("bank_acc_id"), F.col(measure).alias("_m")),
-                "bank_acc_id",
-                "left",
-            )
-            .groupBy("accountId")
-            .agg(F.count(F.lit(1)).alias(count_name), F.sum("_m").alias(total_name))
-        )
-
-    sav = owned(SAVINGS.label, savings_state, "balance", "savings_products", "total_balance")
-    crd = owned(CARD.label, card_state, "credit_used", "cards", "total_credit_used")
+    sav = product_totals(links, SAVINGS, savings_state, "savings_products", "total_balance")
+    crd = product_totals(links, CARD, card_state, "cards", "total_credit_used")
     zero = F.lit(0).cast("long")
     return (
         accounts.join(sav, "accountId", "left")

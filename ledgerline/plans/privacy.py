@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.links import product_owners
 from ledgerline.plans.quality import payload_json
 from ledgerline.schemas import PRODUCTS
-from ledgerline.sources.sinks import drop_staging, part_files, replace_file, staging_folder
+from ledgerline.sources.sinks import write_numbered_files
 from ledgerline.sources.tables import Logs
 
 CLEAR_FIELDS = frozenset({"op", "status"})  # text that says nothing about a person
@@ -88,19 +88,9 @@ def erase_rows(spark: SparkSession, table: str, key: str, gone: DataFrame) -> in
     files = sorted(r["_file"] for r in hit.collect())
     if not files:
         return 0
-    staging = staging_folder(table)
     numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "_n int, _of string"))
     rest = spark.read.schema(stored.schema).parquet(*files).select("*", source.alias("_file")).join(gone, key, "left_anti")
-    rest = rest.join(numbers, F.col("_file") == F.col("_of")).drop("_file", "_of")
-    # One file for each old one, so that each can take the place of its own.
-    rest.repartition(len(files), "_n").write.option("maxRecordsPerFile", 0).partitionBy("_n").parquet(staging)
-    left = {r["_n"] for r in rest.select("_n").distinct().collect()}
-    for n, file in enumerate(files):
-        new = f"{staging}/_n={n}"
-        if n not in left:  # nothing is left of this file but its schema
-            stored.limit(0).coalesce(1).write.parquet(new)
-        replace_file(spark, part_files(spark, new)[0], file)
-    drop_staging(spark, staging)
+    write_numbered_files(rest.join(numbers, F.col("_file") == F.col("_of")).drop("_file", "_of"), "_n", files, table)
     return len(files)
 
 

@@ -203,6 +203,23 @@ def drop_staging(spark: SparkSession, staging: str) -> None:
     context.delete(fs.Path(staging), True)
 
 
+def write_numbered_files(rows: DataFrame, number: str, targets: list[str], folder: str) -> None:
+    """Writes the rows numbered n as the one Parquet file ``targets[n]`` in ``folder``, in place of what is there.
+
+    All files are written before the first takes its place, so ``rows`` may come from the files they
+    replace. A target without rows becomes an empty table.
+    """
+    spark, staging = rows.sparkSession, staging_folder(folder)
+    rows.repartition(len(targets), number).write.option("maxRecordsPerFile", 0).partitionBy(number).parquet(staging)
+    fs, context = _hadoop(spark, staging)
+    for n, target in enumerate(targets):
+        new = f"{staging}/{number}={n}"
+        if not context.util().exists(fs.Path(new)):
+            rows.drop(number).limit(0).coalesce(1).write.parquet(new)
+        replace_file(spark, part_files(spark, new)[0], target)
+    drop_staging(spark, staging)
+
+
 def publish_csv(df: DataFrame, folder: str, name: str) -> str:
     """Writes ``df`` as the single CSV file ``name`` in ``folder``, in place of the one before; returns its path.
 

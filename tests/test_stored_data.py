@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import jsonfile
 from ledgerline.functions.time import DAY_MS
-from ledgerline.plans import forecast, landing, ledger, privacy
+from ledgerline.plans import forecast, landing, ledger, privacy, state, storage
 from ledgerline.sources import inferred, sinks
 from ledgerline.sources.tables import Logs
 from ledgerline.streaming import landing as ingest
@@ -167,3 +167,49 @@ def test_forecasts_use_no_later_event_and_beat_the_last_month(spark):
     assert sum(abs(r.forecast - r.actual) for r in got.values()) < sum(abs(naive(c) - got[f"c{c}"].actual) for c in range(40))
     assert len(got) == 40 and all(r.forecast >= 0 for r in got.values())
     assert forecast.card_spend_forecast(cards.where("false")).count() == 0
+
+
+# --- pruning and packing -----------------------------------------------------------------
+
+
+def test_pruning_keeps_state_and_later_ledger_rows(spark, tmp_path):
+    cut = 1578654000000
+    logs = golden_logs(spark)
+    stored = {}
+    for name, log in logs.by_name().items():
+        stored[name] = str(tmp_path / name)
+        log.where(f"ts < {cut}").coalesce(1).write.parquet(stored[name])
+        log.where(f"ts >= {cut}").coalesce(1).write.mode("append").parquet(stored[name])
+    # Only the older file of a log with superseded rows is written anew.
+    assert [storage.prune_log(spark, folder, cut, hot_rows=2) for folder in stored.values()] == [0, 1, 1]
+    left = Logs(*[spark.read.parquet(folder) for folder in stored.values()])
+    assert left.cards.where("id = 'c1globalid' AND set.credit_used = 12000").count() == 0
+    later = f"transaction_time >= {cut}"
+    assert spark_rows(ledger.account_ledger(left).where(later)) == spark_rows(ledger.account_ledger(logs).where(later))
+    drop = ["events", "last_ts"]
+    assert spark_rows(state.account_current_state(left.accounts).drop(*drop)) == spark_rows(state.account_current_state(logs.accounts).drop(*drop))
+    assert spark_rows(state.card_current_state(left.cards)) == spark_rows(state.card_current_state(logs.cards))
+    assert [storage.prune_log(spark, folder, cut) for folder in stored.values()] == [0, 0, 0]
+
+
+def test_updates_tied_at_the_last_time_all_stay(spark):
+    cards = make_logs(spark, cards=[
+        card("k", "u", 1, credit_used=1), card("k", "u", 2, credit_used=2), card("k", "u", 2, credit_used=3), card("k", "u", 1, status="ACTIVE"),
+        card("k", "u", 3), card("k", "d", 3, credit_used=4), card("k", "u", 9, credit_used=5)]).cards
+    gone = storage.with_superseded(cards, 5).where("superseded").select("op", "ts", "set.credit_used", "set.status")
+    assert sorted(map(tuple, gone.collect()), key=str) == [("d", 3, 4, None), ("u", 1, 1, None), ("u", 3, None, None)]
+
+
+def test_landing_files_are_packed_once_each(spark, tmp_path):
+    store = str(tmp_path / "store")
+    files = spark.createDataFrame(
+        [(f"{log}/{n}.json", body, n * DAY_MS // 2) for log in ("cards", "accounts") for n, body in enumerate(["{}\r\n", "", None, " é "])],
+        "path string, body string, at long").select("path", "body", F.timestamp_millis("at").alias("received_at"))
+    storage.pack_landing_files(files.where("path LIKE '%0.json'"), store)
+    packed = storage.pack_landing_files(files, store)
+    first = spark_rows(packed)
+    assert spark_rows(packed.select("path", "body", "received_at")) == spark_rows(files)
+    names = {f"1970-01-0{d}-{log}.parquet" for d in (1, 2) for log in ("cards", "accounts")}
+    assert {r.packed_in for r in packed.select("packed_in").collect()} == names
+    assert {n for n in os.listdir(store) if n[0] not in "._"} == names
+    assert spark_rows(storage.pack_landing_files(files, store)) == first
