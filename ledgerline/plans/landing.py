@@ -12,9 +12,9 @@ from ledgerline.sources.inferred import read_inferred_logs
 from ledgerline.sources.sinks import read_parquet_output, write_parquet
 
 
-def _inspected(spark: SparkSession, landing_root: str, work_root: str) -> DataFrame:
+def _inspected(spark: SparkSession, landing_root: str, work_root: str, with_empty: bool = True) -> DataFrame:
     """Inspect every file once and keep the result as a written table (it is used twice)."""
-    inspected = files.inspect_files(files.read_change_files(spark, landing_root))
+    inspected = files.inspect_files(files.read_change_files(spark, landing_root, with_empty))
     root = f"{work_root}/inspected"
     write_parquet(inspected, root)
     return read_parquet_output(spark, root)
@@ -33,7 +33,7 @@ def validate_change_files(spark: SparkSession, landing_root: str, work_root: str
 
 def parse_change_files(spark: SparkSession, landing_root: str, work_root: str) -> DataFrame:
     """One row per readable file and payload field; typed event tables are written per log."""
-    inspected = _inspected(spark, landing_root, work_root)
+    inspected = _inspected(spark, landing_root, work_root, with_empty=False)
     for name, events in files.loadable_events(inspected).by_name().items():
         write_parquet(events, f"{work_root}/events/{name}")
     return files.parsed_fields(inspected)
@@ -41,7 +41,7 @@ def parse_change_files(spark: SparkSession, landing_root: str, work_root: str) -
 
 def scan_inferred_schema(spark: SparkSession, landing_root: str) -> DataFrame:
     """Each log's schema inferred from the files themselves, as the union of fields seen."""
-    return files.inferred_schema(files.inspect_files(files.read_change_files(spark, landing_root)))
+    return files.inferred_schema(files.inspect_files(files.read_change_files(spark, landing_root, with_empty=False)))
 
 
 def ledger_job(

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from ledgerline.plans.landing import scan_inferred_schema
 from ledgerline.sources.files import inspect_files, quarantine, read_change_files, read_multiline_json, validation
 
 GOOD_CARD = '{\n  "id": "crd_1",\n  "op": "c",\n  "ts": 1000,\n  "data": {"card_id": "CD1", "credit_used": 0}\n}'
@@ -74,3 +75,14 @@ def test_events_without_id_or_time_are_quarantined(spark):
     })
     bad = quarantine(inspect_files(read_change_files(spark, root)))
     assert {(r.path, r.reason) for r in bad.collect()} == {("cards/2.json", "incomplete"), ("cards/3.json", "incomplete")}
+
+
+@pytest.fixture(scope="module")
+def many_files():
+    return _landing({f"cards/{n}.json": GOOD_UPDATE for n in range(1500)} | {"cards/none.json": "", "cards/a/b/far.json": GOOD_CARD})
+
+
+def test_schema_scan_inspects_each_file_once(spark, many_files):
+    found = scan_inferred_schema(spark, many_files)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.field, r.spark_type) for r in found.collect()} >= {("ts", "bigint"), ("set.credit_used", "bigint"), ("data", "struct")}
