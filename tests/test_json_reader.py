@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from ledgerline.plans.landing import scan_inferred_schema
-from ledgerline.sources.files import inspect_files, quarantine, read_change_files, read_multiline_json, validation
+from ledgerline.sources.files import TASKS_PER_CORE, inspect_files, quarantine, read_change_files, read_multiline_json, validation
 
 GOOD_CARD = '{\n  "id": "crd_1",\n  "op": "c",\n  "ts": 1000,\n  "data": {"card_id": "CD1", "credit_used": 0}\n}'
 GOOD_UPDATE = '{"id": "crd_1", "op": "u", "ts": 2000, "set": {"credit_used": 150}}'
@@ -86,3 +86,9 @@ def test_schema_scan_inspects_each_file_once(spark, many_files):
     found = scan_inferred_schema(spark, many_files)
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert {(r.field, r.spark_type) for r in found.collect()} >= {("ts", "bigint"), ("set.credit_used", "bigint"), ("data", "struct")}
+
+
+def test_multiline_reader_lists_folders_not_files(spark, many_files):
+    found = read_multiline_json(spark, many_files)
+    assert found.rdd.getNumPartitions() <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert found.count() == 1500  # neither the empty file nor the one two folders down
