@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import FOLDER_LOGS, LOG_SCHEMAS, PRODUCTS
+from ledgerline.sources.files import in_few_tasks
 from ledgerline.sources.tables import Logs
 
 SECTIONS = ("data", "set")
@@ -35,8 +36,8 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], "event variant, received_at timestamp")
-    return files.select("event", F.col("_metadata.file_modification_time").alias("received_at")).where(
-        F.schema_of_variant("event").startswith("OBJECT"))
+    events = files.select("event", F.col("_metadata.file_modification_time").alias("received_at"))
+    return in_few_tasks(events).where(F.schema_of_variant("event").startswith("OBJECT"))
 
 
 def found_schema(events: DataFrame) -> T.StructType:
@@ -96,6 +97,6 @@ def read_inferred_logs(spark: SparkSession, landing_root: str) -> Logs:
     """The three logs below ``landing_root``, each with the fields and types that its files hold."""
     logs = {}
     for folder, log in FOLDER_LOGS.items():
-        events = read_events(spark, f"{landing_root.rstrip('/')}/{folder}")
+        events = read_events(spark, f"{landing_root.rstrip('/')}/{folder}").checkpoint()  # used several times
         logs[log] = typed_events(events, found_schema(events), log).where("id is not null and ts is not null")
     return Logs(logs["account_events"], logs["card_events"], logs["savings_events"])

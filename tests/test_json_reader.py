@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline.plans.landing import scan_inferred_schema
 from ledgerline.sources.files import TASKS_PER_CORE, inspect_files, quarantine, read_change_files, read_multiline_json, validation
+from ledgerline.sources.inferred import read_events
 
 GOOD_CARD = '{\n  "id": "crd_1",\n  "op": "c",\n  "ts": 1000,\n  "data": {"card_id": "CD1", "credit_used": 0}\n}'
 GOOD_UPDATE = '{"id": "crd_1", "op": "u", "ts": 2000, "set": {"credit_used": 150}}'
@@ -92,3 +93,16 @@ def test_multiline_reader_lists_folders_not_files(spark, many_files):
     found = read_multiline_json(spark, many_files)
     assert found.rdd.getNumPartitions() <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     assert found.count() == 1500  # neither the empty file nor the one two folders down
+
+
+@pytest.mark.parametrize("read", [lambda s, root: read_change_files(s, root, with_empty=False), read_events])
+def test_tasks_do_not_grow_with_the_number_of_files(spark, many_files, read):
+    found = read(spark, many_files)
+    assert found.rdd.getNumPartitions() <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert found.count() == 1501
+
+
+def test_empty_files_are_listed_without_a_second_scan(spark, many_files):
+    found = read_change_files(spark, many_files)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert [r.path for r in found.where("body = ''").collect()] == ["cards/none.json"] and found.count() == 1502
