@@ -92,8 +92,14 @@ def write_csv(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """CSV files written with ``CSV_OPTIONS``."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": True}).csv(path)
+    """CSV files written with ``CSV_OPTIONS``.
+
+    Large files are read by many tasks. Only where a value holds a line break, which shows in a line that
+    leaves a quote open, does one task read a whole file. So it does for blank lines, which may be values.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where((quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]*$")).isEmpty()
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": broken}).csv(path)
 
 
 def read_csv_output(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerline.streaming import landing as ingest
 from tests.compare import spark_rows
 from tests.events import GOLDEN_LEDGER, acc, card, golden_logs, make_logs, sav
 
-ODD_TEXTS = [" a ", "", 'a"b', "a,b", "x\ny", "x\r\ny", None, "\\", '"', '\\"', "ä漢", "#c", "\t", "null", '""']
+ODD_TEXTS = [" a ", "", 'a"b', "a,b", "x\ny", "x\r\ny", "x\ry", None, "\\", '"', '\\"', "ä漢", "#c", "\t", "null", '""']
 
 
 def _land(root, path, body):
@@ -42,6 +42,19 @@ def test_every_text_survives_the_csv(spark, tmp_path):
     assert [r.text for r in sinks.read_csv_output(spark, str(tmp_path), "n long, text string").orderBy("n").collect()] == ODD_TEXTS
 
 
+def test_a_large_csv_is_read_by_several_tasks(spark, tmp_path):
+    texts = [t for t in ODD_TEXTS if t is None or not {"\n", "\r"} & set(t)] * 2000
+    sinks.write_csv(spark.createDataFrame(list(enumerate(texts)), "n long, text string").orderBy("n"), str(tmp_path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = sinks.read_csv_output(spark, str(tmp_path), "n long, text string")
+        assert found.rdd.getNumPartitions() > 2
+        assert [tuple(r) for r in found.collect()] == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_published_folder_holds_the_latest_ledger_only(spark, tmp_path):
     logs = golden_logs(spark)
     early = Logs(*[df.where("ts < 1578400000000") for df in logs.by_name().values()])
