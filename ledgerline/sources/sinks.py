@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,6 +216,21 @@ def drop_staging(spark: SparkSession, staging: str) -> None:
     context.delete(fs.Path(staging), True)
 
 
+@contextmanager
+def open_files(spark: SparkSession, number: int = 8):
+    """Lets a task that writes several partitions keep so many files open at once.
+
+    It then writes rows as they come. Otherwise it would first sort all of its rows, in memory.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(number))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_numbered_files(rows: DataFrame, number: str, targets: list[str], folder: str) -> None:
     """Writes the rows numbered n as the one Parquet file ``targets[n]`` in ``folder``, in place of what is there.
 
@@ -222,7 +238,8 @@ def write_numbered_files(rows: DataFrame, number: str, targets: list[str], folde
     replace. A target without rows becomes an empty table.
     """
     spark, staging = rows.sparkSession, staging_folder(folder)
-    rows.repartition(len(targets), number).write.option("maxRecordsPerFile", 0).partitionBy(number).parquet(staging)
+    with open_files(spark):
+        rows.repartition(len(targets), number).write.option("maxRecordsPerFile", 0).partitionBy(number).parquet(staging)
     fs, context = _hadoop(spark, staging)
     for n, target in enumerate(targets):
         new = f"{staging}/{number}={n}"

@@ -55,6 +55,16 @@ def test_a_large_csv_is_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_files_are_rewritten_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    setting, rows, seen = "spark.sql.maxConcurrentOutputFileWriters", spark.range(2000).selectExpr("id", "cast(id % 2 as int) as n"), []
+    before, kind = spark.conf.get(setting), type(rows.write)
+    write = kind.parquet
+    monkeypatch.setattr(kind, "parquet", lambda self, *a, **b: (seen.append(int(spark.conf.get(setting))), write(self, *a, **b)))
+    sinks.write_numbered_files(rows, "n", [f"{tmp_path}/a.parquet", f"{tmp_path}/b.parquet"], str(tmp_path))
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert [spark.read.parquet(f"{tmp_path}/{f}.parquet").agg({"id": "sum"}).first()[0] for f in "ab"] == [999000, 1000000]
+
+
 def test_a_published_folder_holds_the_latest_ledger_only(spark, tmp_path):
     logs = golden_logs(spark)
     early = Logs(*[df.where("ts < 1578400000000") for df in logs.by_name().values()])
