@@ -1,26 +1,46 @@
 """Jobs over a raw landing folder of change files: validate, parse, infer schemas, and the
-file-to-file ledger job (JSON files in, one CSV out, bad files quarantined)."""
+file-to-file ledger job (JSON files in, one CSV out, bad files quarantined).
+
+Where very many files land, spread them over several landing folders, each with the folders of the
+logs in it, and give the jobs the list of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.ledger import account_ledger, export_ledger
 from ledgerline.sources import files
 from ledgerline.sources.inferred import read_inferred_logs
-from ledgerline.sources.sinks import read_parquet_output, write_parquet
+from ledgerline.sources.sinks import commit_run, new_run_id, read_parquet_output, run_path, write_parquet
+
+FOLDERS_AT_ONCE = 4
+
+
+def _inspected(spark: SparkSession, landing_root: str | Sequence[str], work_root: str, with_empty: bool = True) -> DataFrame:
+    """Inspect every file once and keep the result as a written table (it is used twice).
+
+    Spark's driver holds the names of all files that are read as one. Of several landing folders only
+    ``FOLDERS_AT_ONCE`` are read at a time, so it needs memory for these alone.
+    """
+    folders = [landing_root] if isinstance(landing_root, str) else list(landing_root)
+    root, run_id = f"{work_root}/inspected", new_run_id()
 
+    def inspect(number: int) -> None:
+        read = files.read_change_files(spark, folders[number], with_empty)
+        files.inspect_files(read).write.parquet(f"{run_path(root, run_id)}/folder={number}")
 
-def _inspected(spark: SparkSession, landing_root: str, work_root: str, with_empty: bool = True) -> DataFrame:
-    """Inspect every file once and keep the result as a written table (it is used twice)."""
-    inspected = files.inspect_files(files.read_change_files(spark, landing_root, with_empty))
-    root = f"{work_root}/inspected"
-    write_parquet(inspected, root)
-    return read_parquet_output(spark, root)
+    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(inspect), range(len(folders))))
+    commit_run(spark, root, run_id, note="parquet")
+    return read_parquet_output(spark, root).drop("folder")
 
 
-def validate_change_files(spark: SparkSession, landing_root: str, work_root: str) -> DataFrame:
+def validate_change_files(spark: SparkSession, landing_root: str | Sequence[str], work_root: str) -> DataFrame:
     """Classify every file; files not 'ok' go to the quarantine table, 'ok' files to loading."""
     inspected = _inspected(spark, landing_root, work_root)
     write_parquet(files.quarantine(inspected, "i.status"), f"{work_root}/quarantine")
@@ -31,7 +51,7 @@ def validate_change_files(spark: SparkSession, landing_root: str, work_root: str
     return files.validation(inspected)
 
 
-def parse_change_files(spark: SparkSession, landing_root: str, work_root: str) -> DataFrame:
+def parse_change_files(spark: SparkSession, landing_root: str | Sequence[str], work_root: str) -> DataFrame:
     """One row per readable file and payload field; typed event tables are written per log."""
     inspected = _inspected(spark, landing_root, work_root, with_empty=False)
     for name, events in files.loadable_events(inspected).by_name().items():
@@ -45,7 +65,7 @@ def scan_inferred_schema(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def ledger_job(
-    spark: SparkSession, landing_root: str, out_root: str, work_root: str
+    spark: SparkSession, landing_root: str | Sequence[str], out_root: str, work_root: str
 ) -> DataFrame:
     """Read the three folders of change files, quarantine bad files, export the ledger as CSV."""
     inspected = _inspected(spark, landing_root, work_root)
