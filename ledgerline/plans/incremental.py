@@ -1,18 +1,19 @@
 """Keeping the ledger current as change events arrive in batches.
 
-A ``LedgerStore`` under one root folder holds:
-
-* ``events/``   every batch's events, one group per batch (append-only runs),
-* ``ledger/``   the ledger, one group per product (all of a product's rows are replaced
-                together whenever anything about that product changes),
-* ``progress/`` one commit per finished batch, naming the batch or the arrival time it ends at.
-
-Applying a batch stores its events, finds the affected products (new measure updates, new
-keyed creates, and products whose key a new link event names), recomputes those products'
-ledger rows from all stored events with the same operators as the batch ledger, and replaces
-their groups. A late event therefore corrects rows already written. A batch id already in
-``progress/`` is skipped, so re-running a committed batch changes nothing, and a batch that
-died half-way is simply applied again (its runs were never committed, or are replaced).
+A ``LedgerStore`` under one root folder holds a run (a folder of Parquet files) per batch in each of:
+
+* ``events/``   the batch's events,
+* ``products/`` the products whose ledger rows the batch changes, from what time on, and the latest
+                value of each,
+* ``ledger/``   the new ledger rows of these products from that time on,
+* ``progress/`` one commit per finished batch, naming its run and the batch or the arrival time it ends at.
+
+Most events are later than all that is known of their product. Their movements follow from the batch and
+the product's latest value, so stored events are not read again. Only where an event comes late, or a
+create or link changes a product's owners, are its rows computed anew from all of its events. They take the
+place of the older ones from the late event on, or of all. A batch id already in ``progress/`` is
+skipped, so re-running a committed batch changes nothing, and a batch that died half-way is simply
+applied again: what it wrote was never committed, or is replaced.
 """
 
 from __future__ import annotations
@@ -24,21 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.time import friendly_date, utc_day
+from ledgerline.functions.time import FIRST_MS, friendly_date, time_or_first, utc_day
 from ledgerline.operators.changelog import keyed_creates, link_events, measure_updates
-from ledgerline.plans.ledger import product_movements
-from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, PRODUCTS, SAVINGS
-from ledgerline.sources import grouped_table
-from ledgerline.sources.sinks import commit_run, commits, new_run_id
+from ledgerline.plans.ledger import as_ledger, product_movements
+from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, PRODUCTS, SAVINGS, ProductSpec
+from ledgerline.sources.sinks import commit_run, commits, new_run_id, run_path
 from ledgerline.sources.tables import Logs, utc_millis
 
-BATCH = "_batch"
 CUT = "cut:"
-LEDGER_GROUP = ["account_type", "bank_acc_id"]
 LEDGER_ROW_SCHEMA = (
     "accountId string, bank_acc_id string, transaction_time bigint, friendly_date string, "
     "card_used_diff bigint, balance_diff bigint, account_type string"
 )
+PRODUCT_SCHEMA = (
+    "account_type string, bank_acc_id string, since bigint, redone boolean, "
+    "before struct<ts:bigint,value:bigint>, latest struct<ts:bigint,value:bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class LedgerStore:
     def ledger_root(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def products_root(self) -> str:
+        return f"{self.root}/products"
+
     @property
     def progress_root(self) -> str:
         return f"{self.root}/progress"
@@ -76,29 +82,42 @@ class LedgerStore:
     # --- events --------------------------------------------------------------------------
 
     def store_events(self, batch: Logs, batch_id: str) -> None:
-        # Naming the batch as a group that may be empty clears what a run that died has left of it.
-        group = self.spark.range(1).select(F.lit(batch_id).alias(BATCH))
+        """Store a batch's events, in place of those stored under the same id before."""
         for log, df in batch.by_name().items():
-            grouped_table.write_groups(
-                df.withColumn(BATCH, F.lit(batch_id)), self._events_root(log), [BATCH], empty_groups=group
-            )
+            run_id = new_run_id()
+            df.write.parquet(run_path(self._events_root(log), run_id))
+            commit_run(self.spark, self._events_root(log), run_id, note=batch_id)
 
-    def events(self) -> Logs:
+    def events(self, batch_id: str | None = None) -> Logs:
+        """All stored events, or those of one batch."""
         frames = {}
-        for log in LOG_SCHEMAS:
-            schema = T.StructType(LOG_SCHEMAS[log].fields + [T.StructField(BATCH, T.StringType())])
-            frames[log] = grouped_table.read_current(
-                self.spark, self._events_root(log), [BATCH], schema
-            ).drop(BATCH)
+        for log, schema in LOG_SCHEMAS.items():
+            runs = commits(self.spark, self._events_root(log)).groupBy("note").agg(F.max("run_id").alias("run_id"))
+            if batch_id is not None:
+                runs = runs.where(F.col("note") == batch_id)
+            frames[log] = _read_runs(self.spark, self._events_root(log), _ids(runs), schema).drop("run")
         return Logs(frames["account_events"], frames["card_events"], frames["savings_events"])
 
     # --- ledger --------------------------------------------------------------------------
 
-    def ledger(self) -> DataFrame:
-        """The ledger as of the last committed batch, with ``account_type``."""
-        return grouped_table.read_current(
-            self.spark, self.ledger_root, LEDGER_GROUP, LEDGER_ROW_SCHEMA
+    def _products(self, runs: list[str]) -> DataFrame:
+        return _read_runs(self.spark, self.products_root, runs, PRODUCT_SCHEMA)
+
+    def ledger(self, pending: str | None = None) -> DataFrame:
+        """The ledger as of the last committed batch, with ``account_type``.
+
+        ``pending`` is a run that is written but not committed yet, to be counted in.
+        """
+        runs = _ids(commits(self.spark, self.progress_root)) + ([pending] if pending else [])
+        rows = _read_runs(self.spark, self.ledger_root, runs, LEDGER_ROW_SCHEMA)
+        redone = self._products(runs).where("redone").select(
+            F.col("account_type").alias("_type"), F.col("bank_acc_id").alias("_id"), "since", F.col("run").alias("_run")
+        )
+        replaced = (
+            (F.col("account_type") == F.col("_type")) & (F.col("bank_acc_id") == F.col("_id"))
+            & (F.col("run") < F.col("_run")) & (time_or_first("transaction_time") >= F.col("since"))
         )
+        return rows.join(redone, replaced, "left_anti").drop("run")
 
     def apply(
         self,
@@ -106,47 +125,118 @@ class LedgerStore:
         batch_id: str,
         zone: str = "UTC",
         events_id: str | None = None,
-        before_commit: Callable[[DataFrame], None] | None = None,
+        before_commit: Callable[[str, DataFrame], None] | None = None,
     ) -> DataFrame | None:
-        """Apply one batch; returns the affected products (None if it was applied before).
+        """Apply one batch; returns the ledger rows it wrote (None if it was applied before).
 
         ``events_id`` names the batch's stored events if a retry may come under another
-        ``batch_id``. ``before_commit`` is called with the affected products once the ledger
-        is written: what it derives from the ledger is redone with the batch if a run dies.
+        ``batch_id``. ``before_commit`` is called with the run and its rows once they are
+        written: what it derives from the ledger is redone with the batch if a run dies.
         """
         if self.is_committed(batch_id):
             return None
-        self.store_events(batch, events_id or batch_id)
-        everything = self.events()
-        affected = affected_products(batch, everything)
-        affected = affected.checkpoint()
-        rows = recompute(everything, affected, zone)
-        rows = rows.checkpoint()
-        empty = affected.join(rows.select(*LEDGER_GROUP).distinct(), LEDGER_GROUP, "left_anti")
-        grouped_table.write_groups(rows, self.ledger_root, LEDGER_GROUP, empty_groups=empty)
+        events_id, run_id = events_id or batch_id, new_run_id()
+        self.store_events(batch, events_id)
+        new, everything = self.events(events_id), self.events()
+        earlier = self._products(_ids(commits(self.spark, self.progress_root)))
+        changed = changed_products(new, everything, earlier)
+        # Read back from a folder of their own, the redone products are known to be few: Spark broadcasts them.
+        changed.write.partitionBy("redone").parquet(run_path(self.products_root, run_id))
+        products = self._products([run_id])
+        new_ledger_rows(new, everything, products, zone).write.parquet(run_path(self.ledger_root, run_id))
+        rows = _read_runs(self.spark, self.ledger_root, [run_id], LEDGER_ROW_SCHEMA).drop("run")
         if before_commit is not None:
-            before_commit(affected)
-        commit_run(self.spark, self.progress_root, new_run_id(), note=batch_id)
-        return affected
+            before_commit(run_id, rows)
+        commit_run(self.spark, self.progress_root, run_id, note=batch_id)
+        return rows
 
 
-def affected_products(batch: Logs, everything: Logs) -> DataFrame:
-    """(account_type, bank_acc_id) of products whose ledger rows the batch may change."""
+def _ids(runs: DataFrame) -> list[str]:
+    """The run ids in commit records: one for each batch."""
+    return [r["run_id"] for r in runs.select("run_id").distinct().collect()]
+
+
+def _read_runs(spark: SparkSession, root: str, runs: list[str], schema: str | T.StructType) -> DataFrame:
+    """The rows of these runs, with the id of the run in ``run``; only their files are read."""
+    struct = spark.createDataFrame([], schema).schema
+    if not runs:
+        return spark.createDataFrame([], struct.add("run", "string"))
+    paths = [run_path(root, run) for run in runs]
+    full = T.StructType([*struct.fields, T.StructField("run", T.StringType())])
+    return spark.read.schema(full).option("basePath", f"{root}/runs").parquet(*paths)
+
+
+def changed_products(new: Logs, everything: Logs, earlier: DataFrame) -> DataFrame:
+    """The products whose ledger rows the events ``new`` change, with the columns of ``PRODUCT_SCHEMA``.
+
+    ``everything`` includes the new events; ``earlier`` is what this gave for the batches before.
+    """
     frames = []
     for spec in PRODUCTS:
-        new_products = batch.product(spec)
-        all_creates = keyed_creates(everything.product(spec), spec.key)
-        touched = measure_updates(new_products, spec).select("bank_acc_id").unionByName(
-            keyed_creates(new_products, spec.key).select("bank_acc_id")
-        )
-        new_links = link_events(batch.accounts, spec.key).select("link_value").distinct()
-        relinked = all_creates.join(
-            new_links, all_creates["key_value"] == new_links["link_value"], "left_semi"
-        ).select("bank_acc_id")
-        frames.append(
-            touched.unionByName(relinked).distinct().withColumn("account_type", F.lit(spec.label))
-        )
-    return frames[0].unionByName(frames[1]).select(*LEDGER_GROUP)
+        point = F.struct(time_or_first("ts").alias("ts"), "value")
+        none = F.lit(None).cast("struct<ts:bigint,value:bigint>")
+        facts = lambda first, last, before, owners: [
+            first.alias("first"), last.alias("last"), before.alias("before"), F.lit(owners).alias("owners_changed")]
+        updates = measure_updates(new.product(spec), spec).select("bank_acc_id", *facts(point, point, none, False))
+        known = earlier.where(F.col("account_type") == spec.label).select("bank_acc_id", *facts(none, none, F.col("latest"), False))
+        creates = keyed_creates(new.product(spec), spec.key).select("bank_acc_id")
+        links = link_events(new.accounts, spec.key).where("link_value <> ''").select(F.col("link_value").alias("key_value")).distinct()
+        linked = keyed_creates(everything.product(spec), spec.key).join(links, "key_value", "left_semi").select("bank_acc_id")
+        owned_anew = creates.unionByName(linked).select("bank_acc_id", *facts(none, none, none, True))
+        products = updates.unionByName(known).unionByName(owned_anew).where("bank_acc_id is not null").groupBy("bank_acc_id").agg(
+            F.min("first.ts").alias("first"), F.max("last").alias("last"), F.max("before").alias("before"),
+            F.max("owners_changed").alias("owners_changed"))
+        frames.append(products.where("first is not null or (owners_changed and before is not null)").select(
+            F.lit(spec.label).alias("account_type"),
+            "bank_acc_id",
+            F.when(F.col("owners_changed"), F.lit(FIRST_MS)).otherwise(F.col("first")).alias("since"),
+            F.expr("before is not null and (owners_changed or first <= before.ts)").alias("redone"),
+            "before",
+            F.greatest("last", "before").alias("latest"),
+        ))
+    return frames[0].unionByName(frames[1])
+
+
+def _ledger_events(products: DataFrame, spec: ProductSpec) -> DataFrame:
+    """A product log with only the two payload fields that the ledger needs."""
+    return products.select(
+        "id", "op", "ts",
+        F.struct(F.col(f"data.{spec.key}").alias(spec.key)).alias("data"),
+        F.struct(F.col(f"set.{spec.measure}").alias(spec.measure)).alias("set"),
+    )
+
+
+def latest_as_updates(points: DataFrame, spec: ProductSpec) -> DataFrame:
+    """The known value ``point`` (ts, value) of each ``bank_acc_id`` as an update, for later ones to be measured from."""
+    return points.select(
+        F.col("bank_acc_id").alias("id"), F.lit("u").alias("op"), F.col("point.ts").alias("ts"),
+        F.struct(F.lit(None).cast("string").alias(spec.key)).alias("data"),
+        F.struct(F.col("point.value").alias(spec.measure)).alias("set"),
+    )
+
+
+def movements_after(
+    everything: Logs, updates: DataFrame, points: DataFrame, spec: ProductSpec, since: DataFrame | None = None
+) -> DataFrame:
+    """Movements of the events ``updates``, measured from the ``points`` known before them; owners come from ``everything``."""
+    creates = everything.product(spec).where((F.col("op") == "c") & F.col(f"data.{spec.key}").isNotNull())
+    updates = updates.where((F.col("op") == "u") & F.col(f"set.{spec.measure}").isNotNull())
+    events = _ledger_events(creates, spec).unionByName(_ledger_events(updates, spec)).unionByName(latest_as_updates(points, spec))
+    return product_movements(everything.accounts, events, spec, since=since)
+
+
+def new_ledger_rows(new: Logs, everything: Logs, products: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Ledger rows (with account_type) of the changed ``products``, each from the time on that it changes."""
+    frames = []
+    for spec in PRODUCTS:
+        changed = products.where(F.col("account_type") == spec.label)
+        redone = changed.where("redone").select(F.col("bank_acc_id").alias("id"))
+        updates = everything.product(spec).join(redone, "id", "left_semi").unionByName(
+            new.product(spec).join(redone, "id", "left_anti"))
+        points = changed.where("not redone and before is not null").select("bank_acc_id", F.col("before").alias("point"))
+        movements = movements_after(everything, updates, points, spec, changed.select("bank_acc_id", "since"))
+        frames.append(as_ledger(movements, spec, zone))
+    return frames[0].unionByName(frames[1])
 
 
 def recompute(everything: Logs, affected: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -56,14 +56,14 @@ def start_account_ledger(
     """Keep the account ledger (and optionally the daily flow table) current from three feeds.
 
     Each micro-batch goes through ``LedgerStore.apply`` with the micro-batch id as batch id:
-    events are stored, affected products recomputed and their ledger groups replaced. With
-    ``with_daily_flow``, the one-day event-time windows touched by those products are
-    recomputed and replaced in ``{state_root}/daily``; nothing is dropped for lateness.
+    events are stored and the ledger rows that they add or change are written. With
+    ``with_daily_flow``, the one-day event-time windows of those rows are recomputed and
+    replaced in ``{state_root}/daily``; nothing is dropped for lateness.
     """
     store = LedgerStore(spark, f"{state_root}/store")
 
-    def refresh(affected: DataFrame) -> None:
-        _refresh_days(store, affected, f"{state_root}/daily")
+    def refresh(run_id: str, rows: DataFrame) -> None:
+        _refresh_days(store, run_id, rows, f"{state_root}/daily")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -81,21 +81,13 @@ def start_account_ledger(
     )
 
 
-def _refresh_days(store: LedgerStore, affected: DataFrame, daily_root: str) -> None:
-    """Recompute the daily flows of every day that any version of the affected rows touched."""
-    every_version = grouped_table.read_all(
-        store.spark, store.ledger_root, "accountId string, bank_acc_id string, transaction_time bigint, "
-        "friendly_date string, card_used_diff bigint, balance_diff bigint, account_type string",
-    )
-    days = (
-        every_version.join(affected, ["account_type", "bank_acc_id"], "left_semi")
-        .select(utc_day("transaction_time").alias("day"))
-        .distinct()
-        .checkpoint()
-    )
-    flows = daily_flows_for(store.ledger(), days)
-    empty = days.join(flows.select("day"), "day", "left_anti")
-    grouped_table.write_groups(flows, daily_root, DAILY_GROUP, empty_groups=empty)
+def _refresh_days(store: LedgerStore, run_id: str, rows: DataFrame, daily_root: str) -> None:
+    """Recompute the daily flows of every day that has a row among those of the run.
+
+    Rows are replaced by rows of the same time, so no other day changes.
+    """
+    days = rows.select(utc_day("transaction_time").alias("day")).where("day is not null").distinct().checkpoint()
+    grouped_table.write_groups(daily_flows_for(store.ledger(pending=run_id), F.broadcast(days)), daily_root, DAILY_GROUP)
 
 
 def ledger_table(spark: SparkSession, state_root: str) -> DataFrame:
