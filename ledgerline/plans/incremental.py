@@ -239,30 +239,6 @@ def new_ledger_rows(new: Logs, everything: Logs, products: DataFrame, zone: str
     return frames[0].unionByName(frames[1])
 
 
-def recompute(everything: Logs, affected: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Full ledger rows (with account_type) of the affected products, from all events."""
-    frames = []
-    zero = F.lit(0).cast("long")
-    for spec in PRODUCTS:
-        ids = affected.where(F.col("account_type") == spec.label).select(
-            F.col("bank_acc_id").alias("id")
-        )
-        products = everything.product(spec).join(ids, "id", "left_semi")
-        mv = product_movements(everything.accounts, products, spec)
-        frames.append(
-            mv.select(
-                "accountId",
-                "bank_acc_id",
-                "transaction_time",
-                friendly_date("transaction_time", zone).alias("friendly_date"),
-                (F.col("delta") if spec is CARD else zero).alias("card_used_diff"),
-                (F.col("delta") if spec is SAVINGS else zero).alias("balance_diff"),
-                "account_type",
-            )
-        )
-    return frames[0].unionByName(frames[1])
-
-
 def cut_id(end) -> str:
     """Id of the batch that ends at an arrival time; ids sort by time."""
     return f"{CUT}{utc_millis(end):015d}"

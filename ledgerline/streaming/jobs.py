@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.time import HOUR_MS, utc_day
+from ledgerline.functions.time import FIRST_MS, HOUR_MS, utc_day
 from ledgerline.operators.changelog import applied_events, measure_updates
 from ledgerline.operators.series import measure_history
 from ledgerline.operators.state import order_keyed
-from ledgerline.plans.incremental import LedgerStore, daily_flows_for, recompute
+from ledgerline.plans.incremental import LedgerStore, daily_flows_for, movements_after
+from ledgerline.plans.ledger import as_ledger
 from ledgerline.plans.state import CARD_STATE_FIELDS
-from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, SAVINGS
+from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, PRODUCTS
 from ledgerline.sources import grouped_table
 from ledgerline.sources.sinks import commit_run, commits, new_run_id
 from ledgerline.streaming.sources import read_log_stream, split_logs, union_logs
@@ -258,6 +259,7 @@ EMITTED_SCHEMA = (
     "accountId string, bank_acc_id string, transaction_time bigint, friendly_date string, "
     "card_used_diff bigint, balance_diff bigint, account_type string, _emission string"
 )
+LATEST_SCHEMA = "bank_acc_id string, point struct<ts:bigint,value:bigint>, account_type string, _emission string"
 
 
 def start_watermarked_ledger(
@@ -280,6 +282,7 @@ def start_watermarked_ledger(
     store = LedgerStore(spark, f"{state_root}/store")
     emitted = f"{state_root}/emitted"
     dropped = f"{state_root}/dropped"
+    latest = f"{state_root}/latest"
     marks = f"{state_root}/watermarks"
 
     def state():
@@ -314,16 +317,7 @@ def start_watermarked_ledger(
             seen_now = max((x for x in (seen, top) if x is not None), default=None)
             w_new = None if seen_now is None else seen_now - delay_ms
             if w_new is not None and (w_prev is None or w_new > w_prev):
-                everything = store.events()
-                low = F.lit(w_prev if w_prev is not None else -(2**62))
-                window = (F.col("ts") >= low) & (F.col("ts") < F.lit(w_new))
-                affected = _products_with_updates(everything, window).checkpoint()
-                rows = recompute(everything, affected).where(
-                    (F.col("transaction_time") >= low) & (F.col("transaction_time") < F.lit(w_new))
-                )
-                grouped_table.write_groups(
-                    rows.withColumn("_emission", F.lit(str(batch_id))), emitted, ["_emission"]
-                )
+                _emit(store, w_prev, w_new, str(batch_id), emitted, latest)
             marks_now = [m for m in (w_prev, w_new) if m is not None]
             mark = "" if not marks_now else str(max(marks_now))
             top_text = "" if seen_now is None else str(seen_now)
@@ -340,16 +334,26 @@ def start_watermarked_ledger(
     )
 
 
-def _products_with_updates(everything, window) -> DataFrame:
-    frames = []
-    for spec in (CARD, SAVINGS):
-        frames.append(
-            measure_updates(everything.product(spec).where(window), spec)
-            .select("bank_acc_id")
-            .distinct()
-            .withColumn("account_type", F.lit(spec.label))
-        )
-    return frames[0].unionByName(frames[1]).select("account_type", "bank_acc_id")
+def _emit(store: LedgerStore, low: int | None, high: int, emission: str, emitted: str, latest: str) -> None:
+    """Write the ledger rows with ``low`` <= time < ``high``.
+
+    All before ``low`` is final. Its last value of each product, kept in ``latest``, is all that is needed of it.
+    """
+    low, everything, ledgers, points = FIRST_MS if low is None else low, store.events(), [], []
+    if low == FIRST_MS:
+        known = store.spark.createDataFrame([], LATEST_SCHEMA)
+    else:
+        known = grouped_table.read_current(store.spark, latest, ["_emission"], LATEST_SCHEMA)
+    known = known.where(F.col("point.ts") < low)  # an emission that died may have left later ones
+    for spec in PRODUCTS:
+        updates = everything.product(spec).where((F.col("ts") >= low) & (F.col("ts") < high))
+        before = known.where(F.col("account_type") == spec.label).groupBy("bank_acc_id").agg(F.max("point").alias("point"))
+        rows = as_ledger(movements_after(everything, updates, before, spec), spec, "UTC")
+        ledgers.append(rows.where(F.col("transaction_time") >= low))
+        points.append(measure_updates(updates, spec).groupBy("bank_acc_id").agg(F.max(F.struct("ts", "value")).alias("point"))
+                      .withColumn("account_type", F.lit(spec.label)))
+    for rows, table in ((ledgers, emitted), (points, latest)):
+        grouped_table.write_groups(rows[0].unionByName(rows[1]).withColumn("_emission", F.lit(emission)), table, ["_emission"])
 
 
 def watermarked_ledger_table(spark: SparkSession, state_root: str) -> DataFrame:
