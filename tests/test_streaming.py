@@ -4,7 +4,9 @@ and the watermark."""
 import os
 import tempfile
 
+from ledgerline.functions.time import DAY_MS
 from ledgerline.schemas import LOG_SCHEMAS
+from ledgerline.sources import grouped_table
 from ledgerline.streaming import jobs as streaming
 from tests.events import acc, card, sav
 
@@ -78,3 +80,16 @@ def test_watermark_drops_late_events_and_emits_final_rows(spark):
     got = sorted((r.transaction_time, r.balance_diff) for r in streaming.watermarked_ledger_table(spark, state).collect())
     # Watermarks: 4000 after the first batch, 15000 after the second; rows below are final.
     assert got == [(3000, 100), (9000, 150)]
+
+
+def test_daily_flows_are_rewritten_only_for_days_that_change(spark):
+    root = tempfile.mkdtemp(prefix="stream-days-")
+    feeds, state = _feeds(os.path.join(root, "feeds")), os.path.join(root, "state")
+    _drop_file(spark, feeds["account_events"], "account_events", [acc(A, "u", 2000, savings_account_id="SV1")], 1)
+    _drop_file(spark, feeds["card_events"], "card_events", [card(C, "c", 1500, card_id="CD1")], 1)
+    _drop_file(spark, feeds["savings_events"], "savings_events",
+               [sav(S, "c", 1500, savings_account_id="SV1"), sav(S, "u", 3000, balance=100), sav(S, "u", DAY_MS, balance=250)], 1)
+    _drop_file(spark, feeds["savings_events"], "savings_events", [sav(S, "u", 2 * DAY_MS, balance=50)], 2)
+    _run(streaming.start_account_ledger(spark, feeds, state, max_files_per_trigger=1, with_daily_flow=True))
+    written = grouped_table.read_all(spark, f"{state}/daily", streaming.DAILY_SCHEMA).collect()
+    assert sorted((r.day.day, r.deposits, r.withdrawals) for r in written) == [(1, 100, 0), (2, 150, 0), (3, 0, 200)]
