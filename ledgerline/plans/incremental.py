@@ -140,7 +140,8 @@ class LedgerStore:
         new, everything = self.events(events_id), self.events()
         earlier = self._products(_ids(commits(self.spark, self.progress_root)))
         changed = changed_products(new, everything, earlier)
-        # Read back from a folder of their own, the redone products are known to be few: Spark broadcasts them.
+        # Readers that need only the redone products skip the other files. Read back, the size of a run is known,
+        # so Spark can broadcast a small one.
         changed.write.partitionBy("redone").parquet(run_path(self.products_root, run_id))
         products = self._products([run_id])
         new_ledger_rows(new, everything, products, zone).write.parquet(run_path(self.ledger_root, run_id))
