@@ -216,19 +216,34 @@ def drop_staging(spark: SparkSession, staging: str) -> None:
     context.delete(fs.Path(staging), True)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def open_files(spark: SparkSession, number: int = 8):
     """Lets a task that writes several partitions keep so many files open at once.
 
     It then writes rows as they come. Otherwise it would first sort all of its rows, in memory.
     """
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(number))
-    try:
+    with _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(number)):
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, size: str = "16m"):
+    """Lets a task that runs meanwhile take only so many bytes of shuffled rows.
+
+    Change events shrink well on their way. Sorted in memory, they take some forty times as much.
+    """
+    with _setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", size):
         yield
-    finally:
-        spark.conf.set(setting, before)
 
 
 def write_numbered_files(rows: DataFrame, number: str, targets: list[str], folder: str) -> None:

@@ -22,7 +22,7 @@ from ledgerline.plans.ledger import as_ledger
 from ledgerline.plans.state import CARD_STATE_FIELDS
 from ledgerline.schemas import CARD, LEDGER_COLUMNS, LOG_SCHEMAS, PRODUCTS
 from ledgerline.sources import grouped_table
-from ledgerline.sources.sinks import commit_run, commits, new_run_id
+from ledgerline.sources.sinks import commit_run, commits, new_run_id, small_tasks
 from ledgerline.streaming.sources import read_log_stream, split_logs, union_logs
 
 DAILY_GROUP = ["day"]
@@ -237,7 +237,8 @@ def start_card_spend_velocity(
         touched = (
             measure_updates(batch, CARD).select(F.col("bank_acc_id").alias("id")).distinct().checkpoint()
         )
-        windows = spend_windows(cards.join(touched, "id", "left_semi")).checkpoint()
+        with small_tasks(spark):
+            windows = spend_windows(cards.join(touched, "id", "left_semi")).checkpoint()
         empty = touched.select(F.col("id").alias("bank_acc_id")).join(
             windows.select("bank_acc_id"), "bank_acc_id", "left_anti"
         )

@@ -93,3 +93,14 @@ def test_daily_flows_are_rewritten_only_for_days_that_change(spark):
     _run(streaming.start_account_ledger(spark, feeds, state, max_files_per_trigger=1, with_daily_flow=True))
     written = grouped_table.read_all(spark, f"{state}/daily", streaming.DAILY_SCHEMA).collect()
     assert sorted((r.day.day, r.deposits, r.withdrawals) for r in written) == [(1, 100, 0), (2, 150, 0), (3, 0, 200)]
+
+
+def test_spend_windows_are_computed_by_small_tasks(spark, tmp_path, monkeypatch):
+    sizes, windows = [], streaming.spend_windows
+    size = lambda: spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    monkeypatch.setattr(streaming, "spend_windows", lambda cards: (sizes.append(size()), windows(cards))[1])
+    feed, state = str(tmp_path / "cards"), str(tmp_path / "state")
+    _drop_file(spark, feed, "card_events", [card(C, "u", 3_600_000 + n, credit_used=n) for n in range(1, 7)], 1)
+    _run(streaming.start_card_spend_velocity(spark, feed, state))
+    assert sizes == ["16m"] and size() != "16m"
+    assert {(r.purchases, r.spend) for r in streaming.card_spend_velocity_table(spark, state).collect()} == {(6, 6)}
