@@ -18,6 +18,7 @@ from ledgerline.plans.ownership import product_intervals
 from ledgerline.plans.products import account_product_links
 from ledgerline.plans.state import PROFILE_FIELDS
 from ledgerline.schemas import CARD, PRODUCTS, SAVINGS
+from ledgerline.sources.sinks import small_tasks
 from ledgerline.sources.tables import Logs
 
 
@@ -129,7 +130,18 @@ def _held_product(logs: Logs, spec, hot_rows: int) -> DataFrame:
     return rows.unionByName(ends.withColumn("shown", nothing))
 
 
-def joined_history(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+# Beyond so many changes, a task of the joined history gets no more than TASK_ROWS of them.
+MANY_ROWS = 4_000_000
+TASK_ROWS = 250_000
+
+
+def _partitions(changes: DataFrame, many_rows: int) -> int | None:
+    """Into how many parts to deal the changes; None leaves it to Spark, which goes by their size before they are sorted."""
+    rows = changes.count()
+    return max(rows // TASK_ROWS, int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if rows > many_rows else None
+
+
+def joined_history(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS, many_rows: int = MANY_ROWS) -> DataFrame:
     """Each customer's profile, savings account and card, as they stood together from change to change.
 
     The changes of the three are put on one time line per account, and each keeps its last value
@@ -147,9 +159,11 @@ def joined_history(logs: Logs, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
             (F.struct("ts", "shown") if name == mine else F.lit(None).cast(f"struct<ts:bigint,shown:{kinds[name]}>")).alias(name) for name in parts])
         for mine, df in parts.items()
     ]
-    changes = reduce(DataFrame.unionByName, lines).checkpoint()
-    hot = hot_keys(changes, ["accountId"], hot_rows)
-    points = bucketize(changes, ["accountId"], "ts", DEFAULT_BUCKET_MS, hot).groupBy("accountId", BUCKET, "ts").agg(
+    changed = reduce(DataFrame.unionByName, lines)
+    with small_tasks(changed.sparkSession):
+        changes = changed.checkpoint()
+    hot = hot_keys(changes, ["accountId"], min(hot_rows, TASK_ROWS))
+    points = bucketize(changes, ["accountId"], "ts", DEFAULT_BUCKET_MS, hot, _partitions(changes, many_rows)).groupBy("accountId", BUCKET, "ts").agg(
         *[F.max(name).alias(name) for name in parts])
     filled = running_max(points, ["accountId"], ["ts"], list(parts), [f"{name}_now" for name in parts], keep_bucket=True)
     columns = [*PROFILE_FIELDS, *SHOWN[SAVINGS.label], *SHOWN[CARD.label]]

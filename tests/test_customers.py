@@ -61,3 +61,10 @@ def test_joined_history_shows_the_card_only_while_it_is_held(spark):
 def test_joined_history_is_the_same_when_every_account_is_hot(spark):
     logs = golden_logs(spark)
     assert spark_rows(customers.joined_history(logs, hot_rows=1)) == spark_rows(customers.joined_history(logs))
+
+
+def test_joined_history_deals_many_changes_to_more_tasks(spark):
+    logs = golden_logs(spark)
+    assert customers._partitions(spark.range(3), many_rows=3) is None
+    assert customers._partitions(spark.range(100 * customers.TASK_ROWS), many_rows=3) == 100
+    assert spark_rows(customers.joined_history(logs, many_rows=0)) == spark_rows(customers.joined_history(logs))
