@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.changelog import is_create, is_update
 from ledgerline.operators.scan import BUCKET, DEFAULT_BUCKET_MS, DEFAULT_HOT_ROWS, bucketize, hot_keys, spread_over_buckets
 from ledgerline.schemas import PRODUCTS
-from ledgerline.sources.sinks import write_numbered_files
+from ledgerline.sources.sinks import small_tasks, write_numbered_files
 from ledgerline.sources.tables import utc_millis
 
 
@@ -50,11 +50,12 @@ def prune_log(spark: SparkSession, folder: str, cut, hot_rows: int = DEFAULT_HOT
     """
     log = spark.read.parquet(folder).withColumn("_file", F.col("_metadata.file_path"))
     marked = with_superseded(log, cut, hot_rows)
-    files = sorted(r["_file"] for r in marked.where("superseded").select("_file").distinct().collect())
-    if files:
-        numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "_n int, _of string"))
-        rest = marked.where(~F.col("superseded")).join(numbers, F.col("_file") == F.col("_of"))
-        write_numbered_files(rest.drop("_file", "_of", "superseded"), "_n", files, folder)
+    with small_tasks(spark):
+        files = sorted(r["_file"] for r in marked.where("superseded").select("_file").distinct().collect())
+        if files:
+            numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "_n int, _of string"))
+            rest = marked.where(~F.col("superseded")).join(numbers, F.col("_file") == F.col("_of"))
+            write_numbered_files(rest.drop("_file", "_of", "superseded"), "_n", files, folder)
     return len(files)
 
 

@@ -215,6 +215,31 @@ def test_pruning_keeps_state_and_later_ledger_rows(spark, tmp_path):
     assert [storage.prune_log(spark, folder, cut) for folder in stored.values()] == [0, 0, 0]
 
 
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def test_small_tasks_take_few_shuffled_rows_each(spark):
+    setting, before = "spark.sql.adaptive.coalescePartitions.parallelismFirst", spark.conf.get(TASK_SIZE)
+    rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"))
+    spark.conf.set(setting, "false")
+    try:
+        usual = rows.repartition("k").checkpoint().rdd.getNumPartitions()
+        with sinks.small_tasks(spark, "2m"):
+            small = rows.repartition("k").checkpoint().rdd.getNumPartitions()
+    finally:
+        spark.conf.set(setting, "true")
+    assert usual == 1 and small > 2 and spark.conf.get(TASK_SIZE) == before
+
+
+def test_logs_are_pruned_by_small_tasks(spark, tmp_path, monkeypatch):
+    sizes, write = [], storage.write_numbered_files
+    monkeypatch.setattr(storage, "write_numbered_files", lambda *args: (sizes.append(spark.conf.get(TASK_SIZE)), write(*args)))
+    log = make_logs(spark, [], [card("k", "u", ts, credit_used=ts) for ts in (1, 2, 3)]).cards
+    log.coalesce(1).write.parquet(str(tmp_path / "cards"))
+    assert storage.prune_log(spark, str(tmp_path / "cards"), 3) == 1
+    assert sizes == ["16m"] and spark.read.parquet(str(tmp_path / "cards")).count() == 2
+
+
 def test_updates_tied_at_the_last_time_all_stay(spark):
     cards = make_logs(spark, cards=[
         card("k", "u", 1, credit_used=1), card("k", "u", 2, credit_used=2), card("k", "u", 2, credit_used=3), card("k", "u", 1, status="ACTIVE"),
